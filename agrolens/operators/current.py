@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from agrolens.functions.time import epoch_to_iso
 from agrolens.operators.common import latest_by, next_in_order, salted_join
-from agrolens.sources.documents import parse_json
+from agrolens.sources.documents import with_parsed
 from agrolens.sources.schemas import CURRENT_BODY
 
 # Seconds a reading's observation may trail its request before it counts as stale.
@@ -24,8 +24,7 @@ def parse_readings(readings: DataFrame) -> DataFrame:
     A body is usable when it parses with a numeric `dt` and a `main` object;
     a call is accepted when it is usable and its status is 200 to 299.
     """
-    doc = parse_json("body", CURRENT_BODY)
-    df = readings.withColumn("_doc", doc)
+    df = with_parsed(readings, "body", CURRENT_BODY, "_doc")
     usable = F.coalesce(F.col("_doc.dt").isNotNull() & F.col("_doc.main").isNotNull(), F.lit(False))
     ok_status = F.coalesce(F.col("status").between(200, 299), F.lit(False))
     return df.select(

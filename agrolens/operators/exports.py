@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from agrolens.functions.time import parse_day
 from agrolens.operators.common import latest_by
-from agrolens.sources.documents import is_json_object, parse_json
+from agrolens.sources.documents import is_json_object, with_parsed
 from agrolens.sources.schemas import NDVI_COLLECTION
 
 
 def parse_exports(exports: DataFrame) -> DataFrame:
     """Export documents with the parsed collection and whether the body is valid JSON."""
-    df = exports.withColumn("doc", parse_json("body", NDVI_COLLECTION))
+    df = with_parsed(exports, "body", NDVI_COLLECTION)
     return df.withColumn("parses", is_json_object("body", "doc")).drop("body")
 
 

@@ -22,9 +22,23 @@ def write_parquet_layer(df: DataFrame, path: str, partition_by=()) -> None:
     w.parquet(path)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether anything is stored at `path`, on any Hadoop-compatible file system."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
 def write_partitions(df: DataFrame, path: str, partition_by, fmt: str = "parquet") -> None:
-    """Replace only the partitions of `path` that `df` holds; others stay untouched."""
-    w = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
+    """Replace only the partitions of `path` that `df` holds; others stay untouched.
+
+    Dynamic partition overwrite is only needed when `path` already holds
+    partitions; a first write into a new folder is a plain write, which
+    avoids committing every partition folder one by one.
+    """
+    w = df.write.mode("overwrite").partitionBy(*partition_by)
+    if path_exists(df.sparkSession, path):
+        w = w.option("partitionOverwriteMode", "dynamic")
     if fmt == "json":
         w.option("ignoreNullFields", "false").json(path)
     else:
@@ -75,13 +89,13 @@ def write_feature_collections(df: DataFrame, path: str, keys, properties, sort_b
 
 def read_if_exists(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
     """Read a Parquet table, or None when nothing is stored at `path` yet."""
+    if not path_exists(spark, path):
+        return None
     try:
         r = spark.read
         if schema is not None:
             r = r.schema(schema)
-        df = r.parquet(path)
-        df.schema  # resolves the file listing
-        return df
+        return r.parquet(path)
     except AnalysisException:
         return None
 

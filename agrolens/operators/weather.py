@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from agrolens.functions.text import city_from_landing_path, period_from_landing_path
 from agrolens.functions.time import hour_day, parse_day, parse_hour
 from agrolens.operators.common import latest_by
-from agrolens.sources.documents import is_json_object, parse_json
+from agrolens.sources.documents import is_json_object, with_parsed
 from agrolens.sources.schemas import ARCHIVE_BODY, CORRUPT
 
 # Arrays a landing needs, besides time, to give hourly records.
@@ -30,8 +30,9 @@ def parse_landings(landings: DataFrame) -> DataFrame:
         "landing_id", "path", "landed_at",
         city_from_landing_path("path").alias("city"),
         period["start_date"].alias("start_date"), period["end_date"].alias("end_date"),
-        "body", parse_json("body", ARCHIVE_BODY).alias("doc"),
+        "body",
     )
+    df = with_parsed(df, "body", ARCHIVE_BODY)
     df = df.withColumn("is_object", is_json_object("body", "doc")).drop("body")
     h = F.col("doc.hourly")
     n = F.size(h["time"])

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from agrolens.operators import current as cur
 from agrolens.operators import weather as w
 from agrolens.operators.common import latest_by
-from agrolens.operators.sinks import write_json_records
+from agrolens.operators.sinks import path_exists, write_json_records
 from agrolens.session import ensure_utc, run_dir
 from agrolens.sources.tables import read_table
 
@@ -51,17 +51,11 @@ def upsert_snapshot(spark: SparkSession, readings: DataFrame, path: str) -> Data
 
 
 def _read_snapshot(spark: SparkSession, path: str) -> DataFrame | None:
-    if not _exists(spark, path):
+    if not path_exists(spark, path):
         return None
     return spark.read.schema(SNAPSHOT_SCHEMA).json(path)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def current_weather_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep a current-conditions snapshot per farm from its latest accepted call (JSON, partitioned by city)."""
     readings = _readings(spark, data_dir)

@@ -22,6 +22,18 @@ def parse_json(body, schema: T.StructType) -> Column:
     return F.from_json(body, schema, _PARSE_OPTIONS)
 
 
+def with_parsed(df: DataFrame, body: str, schema: T.StructType, name: str = "doc") -> DataFrame:
+    """Add column `name`: `body` parsed with `schema`, evaluated exactly once per row.
+
+    Filters on parsed fields would otherwise be pushed below the projection
+    and re-parse the text once per reference. Producing the struct through a
+    one-element `inline` makes it a generator output that later filters and
+    projections read as a plain column.
+    """
+    parsed = F.struct(parse_json(body, schema).alias(name))
+    return df.select("*", F.inline(F.array(parsed)))
+
+
 def is_json_object(body, parsed) -> Column:
     """True when `body` is a valid JSON object.
 
