@@ -54,7 +54,9 @@ def clip_pixels(pixels: DataFrame, matches: DataFrame, radius_m: float = AREA_RA
     """
     m = matches.select("city", "scene_id", F.col("lat").alias("_flat"), F.col("lon").alias("_flon"))
     m = replicate_salts(m, salt_buckets)
-    p = salted(pixels, salt_buckets, "lat", "lon")
+    # Pixels are the largest table; never let a small file estimate turn
+    # them into the broadcast side.
+    p = salted(pixels, salt_buckets, "lat", "lon").hint("merge")
     j = p.join(m, ["scene_id", "_salt"])
     dlat = radius_m / 6371008.8 * 57.29577951308232 + 1e-6
     j = j.where(F.abs(F.col("lat") - F.col("_flat")) <= dlat)
