@@ -627,3 +627,19 @@ FROM landed"""
 LOCAL_TIF_SELECTION = """
 SELECT file_id, filename, coalesce(octet_length(content), 0) AS length FROM image_files
 WHERE source = 'local' AND suffix(filename, '.tif') AND NOT contains(filename, '/')"""
+
+# --- results of the streaming jobs -----------------------------------------------------------------
+
+CURRENT_WEATHER_HOURLY_STREAM = f"""
+WITH d AS (SELECT city, requested_at, status, body, min(reading_id) AS reading_id, 0.0 AS req_lat, 0.0 AS req_lon
+           FROM current_readings GROUP BY city, requested_at, status, body),
+{_calls('d')}
+SELECT city, date_trunc('hour', to_timestamp(dt) AT TIME ZONE 'UTC') AS hour_start, count(*) AS readings,
+       avg(temp_c) AS temp_mean, max(temp_c) AS temp_max, avg(pressure_hPa) AS pressure_mean
+FROM calls WHERE accepted GROUP BY 1, 2"""
+
+SCENE_STREAM_NDVI = f"""
+WITH {_MATCHES}{_stats('matches')}
+SELECT m.city, m.scene_id, strftime(m.acquired_at, '%Y-%m-%d') AS date, s.ndvi_mean,
+       coalesce(s.valid_pixels, 0) AS pixel_count
+FROM matches m LEFT JOIN stats s ON s.city = m.city AND s.scene_id = m.scene_id"""
