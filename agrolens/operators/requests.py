@@ -15,6 +15,10 @@ CURRENT_ENDPOINT = "https://current.example/data/2.5/weather"
 # Yearly archive periods, both ends inclusive.
 ARCHIVE_PERIODS = [("2023-01-01", "2023-12-31"), ("2024-01-01", "2024-12-31")]
 TILE_ZOOM = 12
+TILE_ENDPOINT = "https://tiles.example/wms"
+# Image layer, format and size of one map tile request.
+TILE_LAYER = "sentinel-2-l2a"
+TILE_SIZE = 512
 
 
 def periods_frame(spark: SparkSession, periods) -> DataFrame:
@@ -61,6 +65,17 @@ def tile_requests(farms: DataFrame, zoom: int = TILE_ZOOM) -> DataFrame:
     )
 
 
+def tile_fetch_requests(tiles: DataFrame, endpoint: str = TILE_ENDPOINT, size: int = TILE_SIZE) -> DataFrame:
+    """A WMS 1.3.0 GetMap URL for each planned tile: one JPEG of its box in metres (EPSG:3857)."""
+    bbox = F.concat_ws(",", *[F.format_string("%.2f", F.col(c)) for c in ["min_x", "min_y", "max_x", "max_y"]])
+    url = request_url(endpoint, [
+        ("SERVICE", F.lit("WMS")), ("VERSION", F.lit("1.3.0")), ("REQUEST", F.lit("GetMap")),
+        ("LAYERS", F.lit(TILE_LAYER)), ("FORMAT", F.lit("image/jpeg")), ("CRS", F.lit("EPSG:3857")),
+        ("BBOX", bbox), ("WIDTH", F.lit(str(size))), ("HEIGHT", F.lit(str(size))),
+    ])
+    return tiles.where(F.col("x").isNotNull()).select("city", "filename", url.alias("url"))
+
+
 def route_current(calls: DataFrame) -> DataFrame:
     """Current feed policy: status below 400 is kept; HTTP and transport errors are skipped."""
     return calls.withColumn(
