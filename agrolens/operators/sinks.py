@@ -81,6 +81,20 @@ def feature_collection_documents(df: DataFrame, keys, properties, sort_by) -> Da
     return g.select(*keys, F.to_json(doc, {"ignoreNullFields": "false"}).alias("document"))
 
 
+def write_collection_documents(grouped: DataFrame, features: str, path: str, keys, properties) -> None:
+    """Render already grouped, sorted feature arrays as one document per key group and write them.
+
+    `grouped` holds the keys and an array column `features` of structs that
+    carry the `properties` fields; only the groups written are replaced.
+    """
+    feats = F.transform(features, lambda f: F.struct(
+        F.lit("Feature").alias("type"), F.lit(None).cast("string").alias("geometry"),
+        F.struct(*[f[p].alias(p) for p in properties]).alias("properties")))
+    doc = F.struct(F.lit("FeatureCollection").alias("type"), feats.alias("features"))
+    docs = grouped.select(*keys, F.to_json(doc, {"ignoreNullFields": "false"}).alias("value"))
+    write_partitions(docs, path, list(keys), fmt="text")
+
+
 def write_feature_collections(df: DataFrame, path: str, keys, properties, sort_by) -> None:
     """Write one document per key group, replacing only the groups written."""
     docs = feature_collection_documents(df, keys, properties, sort_by)

@@ -45,20 +45,27 @@ def distinct_clipped(clipped: DataFrame) -> DataFrame:
     return d.withColumn("ndvi", normalized_difference("b8", "b4"))
 
 
-def zonal_stats(clipped: DataFrame) -> DataFrame:
+# Largest number of pixels one zonal reduction may use before it fails.
+MAX_PIXELS = 10**13
+
+
+def zonal_stats(clipped: DataFrame, max_pixels: int = MAX_PIXELS) -> DataFrame:
     """Per farm and scene: area pixels, valid pixels and min, max, mean NDVI.
 
     Pixel rows are made distinct first; the per-scene aggregate is combined
-    map-side, so a scene with a huge pixel count sends only partial sums.
+    map-side, so a scene with a huge pixel count sends only partial sums. A
+    reduction over more than `max_pixels` pixels fails the job.
     """
     d = distinct_clipped(clipped)
-    return d.groupBy("city", "scene_id").agg(
+    g = d.groupBy("city", "scene_id").agg(
         F.count("*").alias("area_pixels"),
         F.count("ndvi").alias("valid_pixels"),
         F.min("ndvi").alias("ndvi_min"),
         F.max("ndvi").alias("ndvi_max"),
         F.avg("ndvi").alias("ndvi_mean"),
     )
+    too_many = F.concat(F.lit("zonal reduction exceeds max_pixels: "), F.col("area_pixels").cast("string"))
+    return g.where(F.when(F.col("area_pixels") > max_pixels, F.raise_error(too_many)).otherwise(F.lit(True)))
 
 
 def ndvi_scene_series(scenes: DataFrame, pixels: DataFrame, sites: DataFrame, periods=NDVI_PERIODS,

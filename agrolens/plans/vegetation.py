@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from agrolens.functions.geo import AREA_RADIUS_M
 from agrolens.operators import vegetation as veg
-from agrolens.operators.sinks import write_feature_collections, write_missing_units
+from agrolens.operators.sinks import write_collection_documents, write_feature_collections, write_missing_units
 from agrolens.operators.sites import farm_areas
 from agrolens.operators.spatial import clip_pixels
 from agrolens.operators.spatial import scene_farm_matches as match_scenes
@@ -187,14 +187,21 @@ def pixel_coverage_approx(spark: SparkSession, data_dir: str, rsd: float = 0.01)
 
 
 def ndvi_collection_documents(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The NDVI series as one feature collection per farm and year, written as JSON documents."""
+    """The NDVI series as one feature collection per farm and year, written as JSON documents.
+
+    The grouped collections are stored once as Parquet (`out_dir`/collections)
+    and the JSON documents (`out_dir`/documents, one per city and year,
+    replacing only those written) are rendered from the stored table.
+    """
     s = _series(spark, data_dir).withColumn("year", F.substring("date", 1, 4).cast("int"))
     out_dir = out_dir or run_dir(spark, "ndvi_collection_documents")
-    write_feature_collections(s, out_dir, ["city", "year"], ["city", "date", "ndvi_mean"], ["date", "scene_id"])
-    feat = F.struct("date", "scene_id", "ndvi_mean")
+    feat = F.struct("date", "scene_id", "city", "ndvi_mean")
     g = s.groupBy("city", "year").agg(F.sort_array(F.collect_list(feat)).alias("_f"))
+    g.write.mode("overwrite").parquet(f"{out_dir}/collections")
+    stored = spark.read.parquet(f"{out_dir}/collections")
+    write_collection_documents(stored, "_f", f"{out_dir}/documents", ["city", "year"], ["city", "date", "ndvi_mean"])
     feats = F.transform("_f", lambda f: F.struct(f["date"].alias("date"), f["ndvi_mean"].alias("ndvi_mean")))
-    return g.select("city", "year", F.size("_f").alias("feature_count"), feats.alias("features"))
+    return stored.select("city", "year", F.size("_f").alias("feature_count"), feats.alias("features"))
 
 
 def monthly_cloud_by_city(spark: SparkSession, data_dir: str, clear_max: float = CLEAR_MAX_CLOUD) -> DataFrame:

@@ -80,11 +80,14 @@ def weather_archive_ingest(spark: SparkSession, data_dir: str, out_dir: str | No
     out_dir = out_dir or run_dir(spark, "weather_archive_ingest")
     latest = w.latest_landings(landings)
     land_archive_responses(_raw_documents(latest), f"{out_dir}/raw")
-    parsed = w.parse_landings(latest)
+    # Parsed once for both the quarantine and the records; lost blocks are
+    # recomputed from the scan.
+    parsed = w.parse_landings(latest).persist()
     write_parquet_layer(w.landing_quarantine(parsed), f"{out_dir}/quarantine")
     records = w.hourly_rows(parsed.where("valid")).select(*RECORD_COLUMNS)
     write_json_records(records.withColumn("year", F.substring("timestamp", 1, 4)), f"{out_dir}/records",
                        ["city", "year"])
+    parsed.unpersist()
     schema = ("city string, timestamp string, temperature double, humidity double, wind_speed double, "
               "precipitation double, year string")
     return spark.read.schema(schema).json(f"{out_dir}/records").select(*RECORD_COLUMNS)
