@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Default number of salt values a skewed join key is spread over.
-SALT_BUCKETS = 16
+# Target number of rows of one join key that a single task handles; keys
+# holding more are split into parts.
+ROWS_PER_TASK = 2_000_000
 
 
 def _cols(cols):
@@ -36,28 +37,39 @@ def cap_per_group(df: DataFrame, keys, order, n: int | None) -> DataFrame:
     return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= n).drop("_rn")
 
 
-def salted(df: DataFrame, buckets: int, *source) -> DataFrame:
-    """Add `_salt` in [0, buckets) from a hash of `source` columns."""
-    return df.withColumn("_salt", F.pmod(F.xxhash64(*_cols(source)), F.lit(buckets)).cast("int"))
+def hot_key_parts(big: DataFrame, keys, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+    """Keys of `big` holding more than `rows_per_task` rows, with how many parts to split each into.
 
-
-def replicate_salts(df: DataFrame, buckets: int) -> DataFrame:
-    """Repeat every row once per salt value, as `_salt`."""
-    return df.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))))
+    One aggregate over the key columns, combined map-side. Its size is
+    bounded by construction: the counts add up to the row total, so at most
+    total / rows_per_task keys qualify, which keeps broadcasting it safe.
+    """
+    counts = big.groupBy(*keys).agg(F.count("*").alias("_n"))
+    return counts.where(F.col("_n") > rows_per_task).select(
+        *keys, F.ceil(F.col("_n") / F.lit(rows_per_task)).cast("int").alias("_parts")
+    )
 
 
-def salted_join(big: DataFrame, small: DataFrame, on, how: str = "inner", buckets: int = SALT_BUCKETS,
-                salt_source=None) -> DataFrame:
+def salted_join(big: DataFrame, small: DataFrame, on, how: str = "inner", rows_per_task: int = ROWS_PER_TASK,
+                salt_source=None, keep_big_unbroadcast: bool = False) -> DataFrame:
     """Join a large table whose keys may be hot to a table with few rows per key.
 
-    The large side is spread over `buckets` salts per key and the small side
-    is repeated once per salt, so a key holding a third of all rows is still
-    split over many tasks. The result keeps `_salt`; grouping by the join
-    keys plus `_salt` needs no further shuffle.
+    Every key of `big` holding more than `rows_per_task` rows is split into
+    enough parts (`_salt`, from a hash of `salt_source`, by default all of
+    `big`'s columns) that none exceeds it, and `small`'s rows of that key are
+    repeated once per part; other keys keep one part. Even a key holding a
+    third of all rows is spread over many tasks. The result keeps `_salt`,
+    so grouping by the join keys plus `_salt` right after needs no shuffle.
     """
     on = [on] if isinstance(on, str) else list(on)
-    source = salt_source or big.columns
-    return salted(big, buckets, *source).join(replicate_salts(small, buckets), on + ["_salt"], how)
+    source = [F.col(c) for c in (salt_source or big.columns)]
+    hot = F.broadcast(hot_key_parts(big, on, rows_per_task))
+    parts = F.coalesce(F.col("_parts"), F.lit(1))
+    b = big.join(hot, on, "left").withColumn("_salt", F.pmod(F.xxhash64(*source), parts).cast("int")).drop("_parts")
+    s = small.join(hot, on, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), parts - 1))).drop("_parts")
+    if keep_big_unbroadcast:
+        b = b.hint("merge")
+    return b.join(s, on + ["_salt"], how)
 
 
 def next_in_order(df: DataFrame, keys, order_col: str, bucket: Column, out: str = "next_value") -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from agrolens.functions.geo import AREA_RADIUS_M, box_distance_m, grid_cell, grid_cells, haversine_m
-from agrolens.operators.common import SALT_BUCKETS, replicate_salts, salted
+from agrolens.operators.common import ROWS_PER_TASK, salted_join
 
 # Grid cell size in degrees; scene chips and farm areas span a few km.
 CELL_DEG = 0.1
@@ -43,21 +43,20 @@ def scene_farm_matches(scenes: DataFrame, areas: DataFrame, radius_m: float = AR
 
 
 def clip_pixels(pixels: DataFrame, matches: DataFrame, radius_m: float = AREA_RADIUS_M,
-                salt_buckets: int = SALT_BUCKETS) -> DataFrame:
+                rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """Pixels of matched scenes whose centre lies in the farm's area.
 
     `matches` holds city, scene_id, lat and lon of the farm. One scene can
-    hold a large share of all pixels, so pixels are salted by position and
-    the match side is repeated per salt: the hot scene is spread over
-    `salt_buckets` tasks. The output keeps `_salt` (a function of the
-    pixel's position), so per-pixel grouping right after needs no shuffle.
+    hold a large share of all pixels, so scenes with more than
+    `rows_per_task` pixels are split by pixel position into parts and their
+    match rows repeated per part (see `salted_join`). Pixels, the largest
+    table, always stay on the shuffle side. The output keeps `_salt` (a
+    function of the pixel's position), so per-pixel grouping right after the
+    join needs no further shuffle.
     """
     m = matches.select("city", "scene_id", F.col("lat").alias("_flat"), F.col("lon").alias("_flon"))
-    m = replicate_salts(m, salt_buckets)
-    # Pixels are the largest table; never let a small file estimate turn
-    # them into the broadcast side.
-    p = salted(pixels, salt_buckets, "lat", "lon").hint("merge")
-    j = p.join(m, ["scene_id", "_salt"])
+    j = salted_join(pixels, m, "scene_id", rows_per_task=rows_per_task, salt_source=["lat", "lon"],
+                    keep_big_unbroadcast=True)
     dlat = radius_m / 6371008.8 * 57.29577951308232 + 1e-6
     j = j.where(F.abs(F.col("lat") - F.col("_flat")) <= dlat)
     j = j.where(haversine_m("lat", "lon", "_flat", "_flon") <= radius_m)

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from agrolens.functions.geo import AREA_RADIUS_M
 from agrolens.functions.time import format_day, in_periods
 from agrolens.functions.vegetation import normalized_difference
-from agrolens.operators.common import SALT_BUCKETS, cap_per_group
+from agrolens.operators.common import cap_per_group
 from agrolens.operators.sites import farm_areas
-from agrolens.operators.spatial import clip_pixels, scene_farm_matches
+from agrolens.operators.spatial import ROWS_PER_TASK, clip_pixels, scene_farm_matches
 
 # Yearly scene periods of the NDVI series: half-open, so 31 December is out.
 NDVI_PERIODS = [("2023-01-01", "2023-12-31"), ("2024-01-01", "2024-12-31")]
@@ -70,14 +70,14 @@ def zonal_stats(clipped: DataFrame, max_pixels: int = MAX_PIXELS) -> DataFrame:
 
 def ndvi_scene_series(scenes: DataFrame, pixels: DataFrame, sites: DataFrame, periods=NDVI_PERIODS,
                       cap: int | None = NDVI_CAP, radius_m: float = AREA_RADIUS_M,
-                      salt_buckets: int = SALT_BUCKETS) -> DataFrame:
+                      rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """Mean per-pixel NDVI of each kept scene per farm.
 
     Columns: city, scene_id, date ('yyyy-MM-dd' UTC), ndvi_mean (NULL when no
     valid pixel), pixel_count (valid distinct pixels).
     """
     kept = matched_scenes(scenes, sites, periods, cap, radius_m)
-    stats = zonal_stats(clip_pixels(pixels, kept, radius_m, salt_buckets))
+    stats = zonal_stats(clip_pixels(pixels, kept, radius_m, rows_per_task))
     out = kept.join(stats, ["city", "scene_id"], "left")
     return out.select(
         "city", "scene_id", format_day("acquired_at").alias("date"), "ndvi_mean",
@@ -94,10 +94,10 @@ def cloud_cover_series(scenes: DataFrame, sites: DataFrame, periods=CLOUD_PERIOD
 
 def valid_pixel_ndvi(scenes: DataFrame, pixels: DataFrame, sites: DataFrame, periods=NDVI_PERIODS,
                      cap: int | None = NDVI_CAP, radius_m: float = AREA_RADIUS_M,
-                     salt_buckets: int = SALT_BUCKETS) -> DataFrame:
+                     rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """Every valid distinct pixel of every kept scene, with city, year and its NDVI."""
     kept = matched_scenes(scenes, sites, periods, cap, radius_m)
-    d = distinct_clipped(clip_pixels(pixels, kept, radius_m, salt_buckets))
+    d = distinct_clipped(clip_pixels(pixels, kept, radius_m, rows_per_task))
     years = kept.select("city", "scene_id", "year")
     return d.where(F.col("ndvi").isNotNull()).join(years, ["city", "scene_id"]).select(
         "city", "year", "scene_id", "ndvi"

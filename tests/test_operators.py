@@ -235,3 +235,17 @@ def test_weather_request_urls(spark):
     c = rq.current_weather_requests(farms).first()
     assert c.url == "https://current.example/data/2.5/weather?lat=33.5731&lon=-7.5898&units=metric"
     assert not math.isnan(c.lat)
+
+
+def test_hot_scenes_are_split_without_changing_results(spark, data_root):
+    from agrolens.operators.common import hot_key_parts
+    from agrolens.sources.tables import read_table
+
+    d = f"{data_root}/sf0.01"
+    scenes, pixels, sites = (read_table(spark, d, t) for t in ("scenes", "pixels", "farm_sites"))
+    kept = veg.matched_scenes(scenes, sites)
+    whole = veg.zonal_stats(clip_pixels(pixels, kept))
+    split = veg.zonal_stats(clip_pixels(pixels, kept, rows_per_task=500))
+    assert hot_key_parts(pixels, ["scene_id"], 500).count() > 0
+    key = lambda r: (r.city, r.scene_id, r.area_pixels, r.valid_pixels, r.ndvi_min, r.ndvi_max, round(r.ndvi_mean or 0, 9))
+    assert sorted(map(key, whole.collect())) == sorted(map(key, split.collect()))
