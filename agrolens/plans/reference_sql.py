@@ -643,3 +643,17 @@ WITH {_MATCHES}{_stats('matches')}
 SELECT m.city, m.scene_id, strftime(m.acquired_at, '%Y-%m-%d') AS date, s.ndvi_mean,
        coalesce(s.valid_pixels, 0) AS pixel_count
 FROM matches m LEFT JOIN stats s ON s.city = m.city AND s.scene_id = m.scene_id"""
+
+# --- nested results ---------------------------------------------------------------------------------
+
+ARCHIVE_TO_PARQUET = f"""
+WITH {_LANDINGS}
+SELECT landing_id, city, landed_at, doc.latitude AS latitude, doc.longitude AS longitude, doc.timezone AS timezone,
+       doc.elevation AS elevation, doc.hourly AS hourly
+FROM lp WHERE is_object"""
+
+NDVI_COLLECTION_DOCUMENTS = f"""
+WITH {_SERIES}
+SELECT city, CAST(substr(date, 1, 4) AS INTEGER) AS year, CAST(count(*) AS INTEGER) AS feature_count,
+       list({{'date': date, 'ndvi_mean': ndvi_mean}} ORDER BY date, scene_id) AS features
+FROM series GROUP BY 1, 2"""
