@@ -90,9 +90,3 @@ def next_in_order(df: DataFrame, keys, order_col: str, bucket: Column, out: str
     nexts = firsts.withColumn("_next_first", F.lead("_first").over(wb)).select(*part, "_next_first")
     joined = data.join(nexts, part, "left")
     return joined.withColumn(out, F.coalesce(F.col(out), F.col("_next_first"))).drop("_next_first", "_bucket")
-
-
-def null_safe_equal(a, b) -> Column:
-    a = F.col(a) if isinstance(a, str) else a
-    b = F.col(b) if isinstance(b, str) else b
-    return a.eqNullSafe(b)

@@ -12,12 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from agrolens.functions.time import hour_day, parse_day
-from agrolens.operators import current as cur
 from agrolens.operators import imagery as im
 from agrolens.operators import requests as rq
 from agrolens.operators import weather as w
 from agrolens.operators.common import latest_by
-from agrolens.operators.sinks import land_images, read_if_exists, write_json_records, write_parquet_layer
+from agrolens.operators.sinks import land_images, read_if_exists, write_parquet_layer
 from agrolens.operators.sites import farm_points
 from agrolens.plans.features import FEATURE_COLUMNS, join_ndvi_weather, union_periods
 from agrolens.session import ensure_utc
@@ -109,13 +108,3 @@ def ingest_imagery(spark: SparkSession, sites: DataFrame, transport: Transport,
                        ["fetched_at", "_id"]).drop("_id")
     prior = read_if_exists(spark, f"{out}/snapshot")
     return land_images(images, f"{out}/snapshot_next", prior)
-
-
-def export_hourly_records(records: DataFrame, out: str) -> None:
-    """Export flat hourly records as JSON, one folder per city and year; reruns replace only those."""
-    write_json_records(records.withColumn("year", F.substring("timestamp", 1, 4)), out, ["city", "year"])
-
-
-def current_records(readings: DataFrame) -> DataFrame:
-    """Accepted calls flattened to the current-record shape (coordinates from the request)."""
-    return cur.snapshot_rows(cur.parse_readings(readings).where("accepted"))

@@ -249,8 +249,3 @@ def ndvi_series_incremental(spark: SparkSession, data_dir: str, table: str | Non
     scenes, pixels, sites = _inputs(spark, data_dir)
     table = table or run_dir(spark, "ndvi_series_incremental")
     return extend_ndvi_series(spark, scenes, pixels, sites, table)
-
-
-def series_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The NDVI scene series with default parameters, without writing anything."""
-    return _series(spark, data_dir)

@@ -13,7 +13,6 @@ from agrolens.functions.text import city_from_landing_path, period_from_landing_
 from agrolens.functions.time import parse_hour
 from agrolens.operators import quality as q
 from agrolens.operators import weather as w
-from agrolens.operators.common import latest_by
 from agrolens.operators.sinks import (
     land_archive_responses,
     read_if_exists,
@@ -284,7 +283,3 @@ def hourly_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None =
 def daily_weather_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Grid-point days whose delivered extremes repeat with disagreeing values or have max below min."""
     return q.daily_conflicts(_table(spark, data_dir, "daily_weather"))
-
-
-def latest_records(df: DataFrame) -> DataFrame:
-    return latest_by(df, ["city", "timestamp"], ["landed_at", "landing_id"])
