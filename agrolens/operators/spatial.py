@@ -19,7 +19,7 @@ CELL_DEG = 0.1
 
 
 def scene_farm_matches(scenes: DataFrame, areas: DataFrame, radius_m: float = AREA_RADIUS_M,
-                       cell_deg: float = CELL_DEG) -> DataFrame:
+                       cell_deg: float = CELL_DEG, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """Pairs of a scene and a farm whose area its footprint meets.
 
     A scene meets an area when the point of its box nearest the farm lies
@@ -27,7 +27,9 @@ def scene_farm_matches(scenes: DataFrame, areas: DataFrame, radius_m: float = AR
     kept, plus city, lat and lon of the farm.
 
     A pair whose boxes share several cells is emitted once: only in the cell
-    that holds the lower-left corner of the boxes' intersection.
+    that holds the lower-left corner of the boxes' intersection. A cell
+    holding very many scenes (a much-imaged estate) is split into parts by
+    scene, with the farms of that cell repeated per part.
     """
     s = scenes.withColumn("_cell", F.explode(grid_cells("min_lat", "max_lat", "min_lon", "max_lon", cell_deg)))
     a = areas.withColumn(
@@ -35,7 +37,7 @@ def scene_farm_matches(scenes: DataFrame, areas: DataFrame, radius_m: float = AR
     )
     s = s.select("*", F.col("_cell.cy").alias("_cy"), F.col("_cell.cx").alias("_cx")).drop("_cell")
     a = a.select("*", F.col("_cell.cy").alias("_cy"), F.col("_cell.cx").alias("_cx")).drop("_cell")
-    j = s.join(a, ["_cy", "_cx"])
+    j = salted_join(s, a, ["_cy", "_cx"], rows_per_task=rows_per_task, salt_source=["scene_id"]).drop("_salt")
     corner = grid_cell(F.greatest("min_lat", "a_min_lat"), F.greatest("min_lon", "a_min_lon"), cell_deg)
     j = j.where((corner["cy"] == F.col("_cy")) & (corner["cx"] == F.col("_cx")))
     j = j.where(box_distance_m("lat", "lon", "min_lat", "max_lat", "min_lon", "max_lon") <= radius_m)
