@@ -6,7 +6,7 @@ Jobs that publish a layer also take an output folder.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from agrolens.functions.text import city_from_landing_path, period_from_landing_path
@@ -283,3 +283,24 @@ def hourly_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None =
 def daily_weather_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Grid-point days whose delivered extremes repeat with disagreeing values or have max below min."""
     return q.daily_conflicts(_table(spark, data_dir, "daily_weather"))
+
+
+# Base temperature (°C) below which a crop does not develop, for degree days.
+GDD_BASE_C = 10.0
+
+
+def growing_degree_days(spark: SparkSession, data_dir: str, base_c: float = GDD_BASE_C) -> DataFrame:
+    """Daily and season-to-date growing degree days per farm, from the hourly records.
+
+    A day's degree days are max(0, (temp_max + temp_min) / 2 - base_c) over
+    its valid hourly temperatures (exact repeats once); days without a
+    temperature give NULL and add nothing. The running total restarts each
+    calendar year. The running sum is a window over one farm-year's days, at
+    most 366 rows, after the hourly rows are reduced to days.
+    """
+    daily = daily_weather_from_hourly(spark, data_dir).select("city", "date", "temp_min", "temp_max")
+    gdd = F.greatest(F.lit(0.0), (F.col("temp_max") + F.col("temp_min")) / 2 - F.lit(base_c))
+    daily = daily.withColumn("gdd", gdd).withColumn("year", F.year("date"))
+    w_year = Window.partitionBy("city", "year").orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
+    return daily.select("city", "date", "temp_min", "temp_max", "gdd",
+                        F.coalesce(F.sum("gdd").over(w_year), F.lit(0.0)).alias("gdd_season"))
