@@ -19,8 +19,16 @@ def fixed_decimals(c, digits: int = 4) -> Column:
 
 
 def shortest_decimal(c) -> Column:
-    """A double written in its shortest decimal form (33.5731)."""
-    return _col(c).cast("string")
+    """A double in its shortest plain decimal form: 33.5731, 29.0, 0.0009 (never 9.0E-4).
+
+    The decimal cast keeps the shortest round-trip digits of the double;
+    trailing zeros are then trimmed. NaN, infinities and magnitudes beyond
+    1e19 fall back to Spark's own text.
+    """
+    c = _col(c)
+    plain = c.cast("decimal(38,18)").cast("string")
+    plain = F.regexp_replace(F.regexp_replace(plain, "0+$", ""), r"\.$", ".0")
+    return F.when(~F.isnan(c) & (F.abs(c) < 1e19), plain).otherwise(c.cast("string"))
 
 
 def request_url(endpoint: str, params) -> Column:

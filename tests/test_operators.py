@@ -263,3 +263,12 @@ def test_crowded_cells_are_split_without_changing_matches(spark, data_root):
     whole = scene_farm_matches(scenes, areas).select("city", "scene_id").collect()
     split = scene_farm_matches(scenes, areas, rows_per_task=3).select("city", "scene_id").collect()
     assert sorted(map(tuple, whole)) == sorted(map(tuple, split))
+
+
+def test_tile_file_names_use_plain_decimals(spark):
+    from agrolens.functions.text import tile_file_name
+
+    df = spark.createDataFrame([("A", 33.5731, -7.5898), ("B", 29.0, 0.0009), ("C", 45.1, -0.0005)],
+                               "city string, lat double, lon double")
+    got = [r[0] for r in df.select(tile_file_name("city", "lat", "lon")).collect()]
+    assert got == ["A_satellite_33.5731_-7.5898.jpg", "B_satellite_29.0_0.0009.jpg", "C_satellite_45.1_-0.0005.jpg"]
