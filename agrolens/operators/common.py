@@ -51,7 +51,7 @@ def hot_key_parts(big: DataFrame, keys, rows_per_task: int = ROWS_PER_TASK) -> D
 
 
 def salted_join(big: DataFrame, small: DataFrame, on, how: str = "inner", rows_per_task: int = ROWS_PER_TASK,
-                salt_source=None, keep_big_unbroadcast: bool = False) -> DataFrame:
+                salt_source=None, keep_big_unbroadcast: bool = False, hot: DataFrame | None = None) -> DataFrame:
     """Join a large table whose keys may be hot to a table with few rows per key.
 
     Every key of `big` holding more than `rows_per_task` rows is split into
@@ -60,10 +60,12 @@ def salted_join(big: DataFrame, small: DataFrame, on, how: str = "inner", rows_p
     repeated once per part; other keys keep one part. Even a key holding a
     third of all rows is spread over many tasks. The result keeps `_salt`,
     so grouping by the join keys plus `_salt` right after needs no shuffle.
+    `hot` may pass a precomputed `hot_key_parts(big, on, rows_per_task)`
+    when `big` is joined repeatedly.
     """
     on = [on] if isinstance(on, str) else list(on)
     source = [F.col(c) for c in (salt_source or big.columns)]
-    hot = F.broadcast(hot_key_parts(big, on, rows_per_task))
+    hot = F.broadcast(hot if hot is not None else hot_key_parts(big, on, rows_per_task))
     parts = F.coalesce(F.col("_parts"), F.lit(1))
     b = big.join(hot, on, "left").withColumn("_salt", F.pmod(F.xxhash64(*source), parts).cast("int")).drop("_parts")
     s = small.join(hot, on, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), parts - 1))).drop("_parts")

@@ -19,7 +19,7 @@ CELL_DEG = 0.1
 
 
 def scene_farm_matches(scenes: DataFrame, areas: DataFrame, radius_m: float = AREA_RADIUS_M,
-                       cell_deg: float = CELL_DEG, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+                       cell_deg: float = CELL_DEG) -> DataFrame:
     """Pairs of a scene and a farm whose area its footprint meets.
 
     A scene meets an area when the point of its box nearest the farm lies
@@ -27,9 +27,12 @@ def scene_farm_matches(scenes: DataFrame, areas: DataFrame, radius_m: float = AR
     kept, plus city, lat and lon of the farm.
 
     A pair whose boxes share several cells is emitted once: only in the cell
-    that holds the lower-left corner of the boxes' intersection. A cell
-    holding very many scenes (a much-imaged estate) is split into parts by
-    scene, with the farms of that cell repeated per part.
+    that holds the lower-left corner of the boxes' intersection.
+
+    A cell holding very many scenes (a much-imaged estate) is a skewed join
+    key. The join's output is always shuffled again downstream (the cap's
+    window or a grouping), so Spark's adaptive skew-join handling splits it;
+    when the farm side is small it is broadcast and nothing is shuffled.
     """
     s = scenes.withColumn("_cell", F.explode(grid_cells("min_lat", "max_lat", "min_lon", "max_lon", cell_deg)))
     a = areas.withColumn(
@@ -37,7 +40,7 @@ def scene_farm_matches(scenes: DataFrame, areas: DataFrame, radius_m: float = AR
     )
     s = s.select("*", F.col("_cell.cy").alias("_cy"), F.col("_cell.cx").alias("_cx")).drop("_cell")
     a = a.select("*", F.col("_cell.cy").alias("_cy"), F.col("_cell.cx").alias("_cx")).drop("_cell")
-    j = salted_join(s, a, ["_cy", "_cx"], rows_per_task=rows_per_task, salt_source=["scene_id"]).drop("_salt")
+    j = s.join(a, ["_cy", "_cx"])
     corner = grid_cell(F.greatest("min_lat", "a_min_lat"), F.greatest("min_lon", "a_min_lon"), cell_deg)
     j = j.where((corner["cy"] == F.col("_cy")) & (corner["cx"] == F.col("_cx")))
     j = j.where(box_distance_m("lat", "lon", "min_lat", "max_lat", "min_lon", "max_lon") <= radius_m)
@@ -45,20 +48,21 @@ def scene_farm_matches(scenes: DataFrame, areas: DataFrame, radius_m: float = AR
 
 
 def clip_pixels(pixels: DataFrame, matches: DataFrame, radius_m: float = AREA_RADIUS_M,
-                rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+                rows_per_task: int = ROWS_PER_TASK, hot: DataFrame | None = None) -> DataFrame:
     """Pixels of matched scenes whose centre lies in the farm's area.
 
     `matches` holds city, scene_id, lat and lon of the farm. One scene can
     hold a large share of all pixels, so scenes with more than
     `rows_per_task` pixels are split by pixel position into parts and their
-    match rows repeated per part (see `salted_join`). Pixels, the largest
+    match rows repeated per part (see `salted_join`); `hot` may pass a
+    precomputed `hot_key_parts(pixels, ["scene_id"])`. Pixels, the largest
     table, always stay on the shuffle side. The output keeps `_salt` (a
     function of the pixel's position), so per-pixel grouping right after the
     join needs no further shuffle.
     """
     m = matches.select("city", "scene_id", F.col("lat").alias("_flat"), F.col("lon").alias("_flon"))
     j = salted_join(pixels, m, "scene_id", rows_per_task=rows_per_task, salt_source=["lat", "lon"],
-                    keep_big_unbroadcast=True)
+                    keep_big_unbroadcast=True, hot=hot)
     dlat = radius_m / 6371008.8 * 57.29577951308232 + 1e-6
     j = j.where(F.abs(F.col("lat") - F.col("_flat")) <= dlat)
     j = j.where(haversine_m("lat", "lon", "_flat", "_flon") <= radius_m)

@@ -17,7 +17,7 @@ from agrolens.operators import current as cur
 from agrolens.operators import imagery as im
 from agrolens.operators import vegetation as veg
 from agrolens.operators import weather as w
-from agrolens.operators.common import latest_by
+from agrolens.operators.common import hot_key_parts, latest_by
 from agrolens.operators.spatial import clip_pixels
 from agrolens.session import ensure_utc
 from agrolens.sources.schemas import TABLES
@@ -152,10 +152,13 @@ def scene_ndvi_stream(spark: SparkSession, source: str, pixels: DataFrame, sites
 
     Pixels and the farm list are static tables. Each scene is matched and
     summarised in the micro-batch that brings it; no date filter or cap.
+    The pixel table's crowded scenes are found once, not per micro-batch.
     """
+    hot = hot_key_parts(pixels, ["scene_id"]).persist()
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         kept = veg.matched_scenes(batch, sites)
-        stats = veg.zonal_stats(clip_pixels(pixels, kept))
+        stats = veg.zonal_stats(clip_pixels(pixels, kept, hot=hot))
         out = kept.join(stats, ["city", "scene_id"], "left").select(
             "city", "scene_id", format_day("acquired_at").alias("date"), "ndvi_mean",
             F.coalesce(F.col("valid_pixels"), F.lit(0)).cast("bigint").alias("pixel_count"),
@@ -163,6 +166,7 @@ def scene_ndvi_stream(spark: SparkSession, source: str, pixels: DataFrame, sites
         write_batch(out, table, batch_id)
 
     run_available(read_arrivals(spark, source, "scenes", max_files), handle, checkpoint)
+    hot.unpersist()
 
 
 def scene_ndvi_view(spark: SparkSession, table: str) -> DataFrame | None:

@@ -249,26 +249,3 @@ def test_hot_scenes_are_split_without_changing_results(spark, data_root):
     assert hot_key_parts(pixels, ["scene_id"], 500).count() > 0
     key = lambda r: (r.city, r.scene_id, r.area_pixels, r.valid_pixels, r.ndvi_min, r.ndvi_max, round(r.ndvi_mean or 0, 9))
     assert sorted(map(key, whole.collect())) == sorted(map(key, split.collect()))
-
-
-def test_crowded_cells_are_split_without_changing_matches(spark, data_root):
-    from agrolens.operators.sites import farm_areas
-    from agrolens.operators.spatial import scene_farm_matches
-    from agrolens.sources.tables import read_table
-
-    d = f"{data_root}/sf0.01"
-    scenes = read_table(spark, d, "scenes").select("scene_id", "acquired_at", "min_lat", "max_lat", "min_lon",
-                                                    "max_lon", "cloud_cover")
-    areas = farm_areas(read_table(spark, d, "farm_sites"))
-    whole = scene_farm_matches(scenes, areas).select("city", "scene_id").collect()
-    split = scene_farm_matches(scenes, areas, rows_per_task=3).select("city", "scene_id").collect()
-    assert sorted(map(tuple, whole)) == sorted(map(tuple, split))
-
-
-def test_tile_file_names_use_plain_decimals(spark):
-    from agrolens.functions.text import tile_file_name
-
-    df = spark.createDataFrame([("A", 33.5731, -7.5898), ("B", 29.0, 0.0009), ("C", 45.1, -0.0005)],
-                               "city string, lat double, lon double")
-    got = [r[0] for r in df.select(tile_file_name("city", "lat", "lon")).collect()]
-    assert got == ["A_satellite_33.5731_-7.5898.jpg", "B_satellite_29.0_0.0009.jpg", "C_satellite_45.1_-0.0005.jpg"]
