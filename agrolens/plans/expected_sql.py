@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what each exact job returns.
+"""SQL (DuckDB dialect) stating what each exact job returns.
 
 Each constant is a self-contained query over the lake's tables registered as
 views under their own names. They are written for clarity, not speed (scene

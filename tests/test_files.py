@@ -10,7 +10,7 @@ import compare as C
 from agrolens.operators import exports as ex
 from agrolens.operators import vegetation as veg
 from agrolens.plans import features, files
-from agrolens.plans import reference_sql as sql
+from agrolens.plans import expected_sql as sql
 from agrolens.sources.documents import read_archive_responses
 from agrolens.sources.locations import load_locations
 from agrolens.sources.schemas import ARCHIVE_BODY

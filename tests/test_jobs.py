@@ -14,7 +14,7 @@ from agrolens.operators.sinks import (
     write_missing_units,
 )
 from agrolens.plans import features, model, vegetation, weather
-from agrolens.plans import reference_sql as sql
+from agrolens.plans import expected_sql as sql
 from agrolens.plans.ingest import planned_requests
 from agrolens.sources.documents import read_landed_responses
 from agrolens.sources.fetch import fetch_payloads
@@ -131,7 +131,7 @@ def test_pixel_coverage_within_five_percent(spark, data_root):
         assert abs(got[r.city] - r.n) <= 0.05 * r.n
 
 
-def test_temperature_quantiles_counts_match_reference(spark, data_root):
+def test_temperature_quantiles_counts_match_expected_sql(spark, data_root):
     d = _dir(data_root)
     got = {(r.city, r.month): r.hours for r in weather.temperature_quantiles_city_month(spark, d).collect()}
     want = {(r[0], r[1]): r[2] for r in C.duck(d).sql(sql.TEMPERATURE_HOURS_CITY_MONTH).fetchall()}

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 import compare as C
 from agrolens.plans import current, imagery, weather
-from agrolens.plans import reference_sql as sql
+from agrolens.plans import expected_sql as sql
 from agrolens.sources.tables import read_table
 from agrolens.streaming import jobs
 from agrolens.streaming.batches import write_batch
