@@ -154,11 +154,14 @@ def write_missing_units(spark: SparkSession, df: DataFrame, table: str, unit_col
             complete = complete.join(intent, unit_cols, "left_anti")
     if done is not None:
         complete = done if complete is None else complete.unionByName(done)
-    pending = df if complete is None else df.join(complete.distinct(), unit_cols, "left_anti")
-    # Cut the lineage so the write does not read the table it replaces; the
-    # checkpoint lives in the session's shared checkpoint folder.
-    pending = pending.checkpoint(eager=True)
-    units = pending.select(*unit_cols).distinct()
+    if complete is not None:
+        # Only the list of complete units depends on the table being
+        # replaced; cutting its lineage (one row per unit, in the session's
+        # shared checkpoint folder) lets the write replace partitions of a
+        # table the plan no longer reads.
+        complete = complete.distinct().checkpoint(eager=True)
+    pending = df if complete is None else df.join(complete, unit_cols, "left_anti")
+    units = pending.select(*unit_cols).distinct().checkpoint(eager=True)
     if units.limit(1).count() > 0:
         units.write.mode("append").parquet(f"{table}/_intent")
         write_partitions(pending, table, unit_cols)
