@@ -667,3 +667,23 @@ SELECT city, date, temp_min, temp_max, gdd,
        coalesce(sum(gdd) OVER (PARTITION BY city, year(date) ORDER BY date
                                ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW), 0.0) AS gdd_season
 FROM g"""
+
+NDVI_WEATHER_LAG_CORRELATION = f"""
+WITH {_SERIES}, {_DAILY_WEATHER},
+sc AS (SELECT city, scene_id, CAST(date AS DATE) AS date, ndvi_mean FROM series WHERE ndvi_mean IS NOT NULL),
+ps AS (
+  SELECT sc.city, sc.scene_id, sc.ndvi_mean,
+         sum(dw.precipitation_sum) FILTER (WHERE dw.date >= sc.date - 7) AS p7,
+         sum(dw.precipitation_sum) FILTER (WHERE dw.date >= sc.date - 14) AS p14,
+         sum(dw.precipitation_sum) AS p30,
+         avg(dw.temperature_mean) AS t30
+  FROM sc LEFT JOIN dw ON dw.city = sc.city AND dw.date >= sc.date - 30 AND dw.date < sc.date
+  GROUP BY sc.city, sc.scene_id, sc.ndvi_mean)
+SELECT city, count(*) AS scenes,
+       CASE WHEN count(p7) >= 2 AND NOT isnan(corr(ndvi_mean, p7)) THEN corr(ndvi_mean, p7) END AS corr_precip_7d,
+       CASE WHEN count(p14) >= 2 AND NOT isnan(corr(ndvi_mean, p14)) THEN corr(ndvi_mean, p14) END
+         AS corr_precip_14d,
+       CASE WHEN count(p30) >= 2 AND NOT isnan(corr(ndvi_mean, p30)) THEN corr(ndvi_mean, p30) END
+         AS corr_precip_30d,
+       CASE WHEN count(t30) >= 2 AND NOT isnan(corr(ndvi_mean, t30)) THEN corr(ndvi_mean, t30) END AS corr_temp_30d
+FROM ps GROUP BY city"""

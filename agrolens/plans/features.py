@@ -161,3 +161,44 @@ def ndvi_export_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     j = exp.join(comp, ["city", "date"]).where(F.col("exported_mean").isNotNull() & F.col("computed_mean").isNotNull())
     return j.select("city", "date", "exported_mean", "computed_mean",
                     (F.col("exported_mean") - F.col("computed_mean")).alias("difference"))
+
+
+# Days before a scene whose weather is related to its NDVI.
+LAG_WINDOWS = (7, 14, 30)
+
+
+def _corr(x: str, y: str):
+    """Pearson correlation, NULL with fewer than two pairs or no variance."""
+    c = F.corr(x, y)
+    return F.when((F.count_if(F.col(x).isNotNull() & F.col(y).isNotNull()) >= 2) & ~F.isnan(c), c)
+
+
+def ndvi_weather_lag_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per farm: how scene NDVI follows the weather of the preceding days.
+
+    For every scene with a value in the NDVI scene series, precipitation is
+    summed over the 7, 14 and 30 days before the scene's day, and temperature
+    averaged over the 30 days before, from valid hourly records (exact
+    repeats once). Each scene expands to its 30 preceding days, joined to the
+    daily weather on farm and day, so the work is an equi-join of bounded
+    fan-out. Output per farm: scenes and the Pearson correlations, NULL with
+    fewer than two pairs or no variance.
+    """
+    ensure_utc(spark)
+    series = veg.ndvi_scene_series(read_table(spark, data_dir, "scenes"), read_table(spark, data_dir, "pixels"),
+                                   read_table(spark, data_dir, "farm_sites")).where(F.col("ndvi_mean").isNotNull())
+    scenes = series.select("city", "scene_id", F.to_date("date").alias("date"), "ndvi_mean")
+    daily = _daily_weather(spark, data_dir).select(
+        "city", F.col("date").alias("day"), "precipitation_sum", "temperature_mean")
+    days = scenes.withColumn("lag", F.explode(F.sequence(F.lit(1), F.lit(max(LAG_WINDOWS)))))
+    days = days.withColumn("day", F.date_sub("date", F.col("lag")))
+    joined = days.join(daily, ["city", "day"], "left")
+    per_scene = joined.groupBy("city", "scene_id", "ndvi_mean").agg(
+        *[F.sum(F.when(F.col("lag") <= k, F.col("precipitation_sum"))).alias(f"precip_{k}d") for k in LAG_WINDOWS],
+        F.avg("temperature_mean").alias("temp_30d"),
+    )
+    return per_scene.groupBy("city").agg(
+        F.count("*").alias("scenes"),
+        *[_corr("ndvi_mean", f"precip_{k}d").alias(f"corr_precip_{k}d") for k in LAG_WINDOWS],
+        _corr("ndvi_mean", "temp_30d").alias("corr_temp_30d"),
+    )
