@@ -15,9 +15,11 @@ from agrolens.operators import quality as q
 from agrolens.operators import weather as w
 from agrolens.operators.sinks import (
     land_archive_responses,
+    path_exists,
     read_if_exists,
     write_json_records,
     write_parquet_layer,
+    write_partitions,
 )
 from agrolens.session import ensure_utc, run_dir
 from agrolens.sources.documents import read_landed_responses
@@ -97,45 +99,47 @@ def archive_records_lenient(spark: SparkSession, data_dir: str) -> DataFrame:
     return w.archive_records_lenient(_table(spark, data_dir, "weather_landing")).select(*RECORD_COLUMNS)
 
 
+def merge_landed_hourly(spark: SparkSession, landings: DataFrame, table: str) -> DataFrame:
+    """Upsert hourly rows of valid landings into `table`, keyed by city and timestamp.
+
+    The table is partitioned by city, and `{table}/_merged` lists the landings
+    already merged. A run finds the cities with landings not merged yet and
+    recomputes only those cities' partitions, from every valid landing of
+    the city (the city is known from the path without parsing): per key the
+    valid landing with the latest landed_at, then landing_id, wins. The
+    ledger is appended after the partitions are replaced, so a stopped run
+    is simply redone, and a rerun with no new landings writes nothing.
+    """
+    landings = landings.withColumn("_city", city_from_landing_path("path"))
+    merged = read_if_exists(spark, f"{table}/_merged", "landing_id bigint")
+    new = landings.select("landing_id", "_city")
+    if merged is not None:
+        new = new.join(merged, "landing_id", "left_anti")
+    new = new.checkpoint(eager=True)
+    if new.limit(1).count() > 0:
+        cities = new.select("_city").distinct()
+        source = landings.join(cities, "_city", "left_semi").drop("_city")
+        offered = w.hourly_rows(w.parse_landings(source).where("valid"))
+        rows = w.merge_latest_hourly(offered)
+        write_partitions(rows, table, ["city"])
+        new.select("landing_id").write.mode("append").parquet(f"{table}/_merged")
+    schema = ("timestamp string, temperature double, humidity double, wind_speed double, precipitation double, "
+              "landing_id bigint, landed_at timestamp, city string")
+    if not path_exists(spark, table):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(table)
+
+
 def hourly_table_merge(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
     """Upsert hourly rows from every valid landing into one table keyed by city and timestamp.
 
-    The latest landing (landed_at, then landing_id) offering a key wins. The
-    merged table is written as a new version next to the one it replaces;
-    merging the same landings again yields the same rows.
+    The latest landing (landed_at, then landing_id) offering a key wins; see
+    `merge_landed_hourly` for how only cities with new landings are
+    rewritten. Merging the same landings again changes nothing.
     """
     landings = _table(spark, data_dir, "weather_landing")
     table = table or run_dir(spark, "hourly_table_merge")
-    offered = w.hourly_rows(w.parse_landings(landings).where("valid"))
-    current = _latest_version(spark, table)
-    merged = w.merge_latest_hourly(offered, current)
-    version = _next_version(spark, table)
-    merged.write.mode("overwrite").parquet(version)
-    return spark.read.parquet(version).select(*RECORD_COLUMNS, "landing_id")
-
-
-def _versions(spark: SparkSession, table: str):
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(table)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return []
-    names = [st.getPath().getName() for st in fs.listStatus(path)]
-    done = []
-    for n in names:
-        if n.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(f"{table}/{n}/_SUCCESS")):
-            done.append(int(n[2:]))
-    return sorted(done)
-
-
-def _latest_version(spark: SparkSession, table: str) -> DataFrame | None:
-    v = _versions(spark, table)
-    return read_if_exists(spark, f"{table}/v={v[-1]}") if v else None
-
-
-def _next_version(spark: SparkSession, table: str) -> str:
-    v = _versions(spark, table)
-    return f"{table}/v={(v[-1] + 1) if v else 0}"
+    return merge_landed_hourly(spark, landings, table).select(*RECORD_COLUMNS, "landing_id")
 
 
 def landing_validation(spark: SparkSession, data_dir: str) -> DataFrame:

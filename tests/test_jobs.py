@@ -197,3 +197,20 @@ def test_pixel_join_is_salted_and_keeps_dedup_local(spark, data_root):
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     assert "_salt" in plan and "SortMergeJoin" in plan
+
+
+def test_hourly_merge_rewrites_only_cities_with_new_landings(spark, data_root, out):
+    d = _dir(data_root)
+    landings = read_table(spark, d, "weather_landing")
+    want = C.duck_rows(C.duck(d), sql.HOURLY_TABLE_MERGE)
+    cols = ["city", "timestamp", "temperature", "humidity", "wind_speed", "precipitation", "landing_id"]
+    first = landings.where(F.col("landed_at") < F.lit("2024-06-01").cast("timestamp"))
+    weather.merge_landed_hourly(spark, first, f"{out}/t")
+    # A stop before the ledger was written: the partitions are redone.
+    spark.createDataFrame([], "landing_id bigint").write.mode("overwrite").parquet(f"{out}/t/_merged")
+    got = weather.merge_landed_hourly(spark, landings, f"{out}/t").select(*cols)
+    assert C.spark_rows(got) == want
+    listing = sorted(os.listdir(f"{out}/t"))
+    again = weather.merge_landed_hourly(spark, landings, f"{out}/t").select(*cols)
+    assert C.spark_rows(again) == want
+    assert sorted(os.listdir(f"{out}/t")) == listing
