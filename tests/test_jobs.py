@@ -164,7 +164,8 @@ def test_model_scores_held_out_days(spark, data_root):
     scored = model.ndvi_from_weather_model(spark, d).collect()
     assert scored, "some farm-days are held out"
     rmse = (sum(r.residual ** 2 for r in scored) / len(scored)) ** 0.5
-    assert rmse == rmse and rmse < 1.0
+    base = (sum((r.baseline - r.ndvi_mean) ** 2 for r in scored) / len(scored)) ** 0.5
+    assert rmse == rmse and rmse <= 1.05 * base
     rows = model.training_rows(features.feature_table_daily(spark, d))
     split = {(r.city, r.date): r.split for r in rows.collect()}
     assert {(r.city, r.date) for r in scored} == {k for k, v in split.items() if v == "holdout"}
