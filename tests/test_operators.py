@@ -249,3 +249,13 @@ def test_hot_scenes_are_split_without_changing_results(spark, data_root):
     assert hot_key_parts(pixels, ["scene_id"], 500).count() > 0
     key = lambda r: (r.city, r.scene_id, r.area_pixels, r.valid_pixels, r.ndvi_min, r.ndvi_max, round(r.ndvi_mean or 0, 9))
     assert sorted(map(key, whole.collect())) == sorted(map(key, split.collect()))
+
+
+def test_cluster_settings_scale_with_input():
+    from agrolens.session import cluster_settings
+
+    big = cluster_settings(100 * 2**40, 8000)
+    assert int(big["spark.sql.shuffle.partitions"]) == 409600
+    small = cluster_settings(10 * 2**20, 8)
+    assert int(small["spark.sql.shuffle.partitions"]) == 16
+    assert big["spark.sql.session.timeZone"] == "UTC"
