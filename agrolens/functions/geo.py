@@ -67,12 +67,13 @@ def buffer_point(lat, lon, radius_m: float = AREA_RADIUS_M, margin_deg: float =
     )
 
 
-def grid_cells(min_lat, max_lat, min_lon, max_lon, cell_deg: float) -> Column:
-    """Array of (cy, cx) grid cells of size `cell_deg` that a box touches."""
-    y0 = F.floor(_col(min_lat) / cell_deg)
-    y1 = F.floor(_col(max_lat) / cell_deg)
-    x0 = F.floor(_col(min_lon) / cell_deg)
-    x1 = F.floor(_col(max_lon) / cell_deg)
+def grid_cells(min_lat, max_lat, min_lon, max_lon, cell_deg) -> Column:
+    """Array of (cy, cx) grid cells of size `cell_deg` (a number or a column) that a box touches."""
+    size = cell_deg if isinstance(cell_deg, Column) else F.lit(float(cell_deg))
+    y0 = F.floor(_col(min_lat) / size)
+    y1 = F.floor(_col(max_lat) / size)
+    x0 = F.floor(_col(min_lon) / size)
+    x1 = F.floor(_col(max_lon) / size)
     return F.flatten(
         F.transform(
             F.sequence(y0, y1),
@@ -81,8 +82,16 @@ def grid_cells(min_lat, max_lat, min_lon, max_lon, cell_deg: float) -> Column:
     )
 
 
-def grid_cell(lat, lon, cell_deg: float) -> Column:
-    return F.struct(F.floor(_col(lat) / cell_deg).alias("cy"), F.floor(_col(lon) / cell_deg).alias("cx"))
+def grid_cell(lat, lon, cell_deg) -> Column:
+    size = cell_deg if isinstance(cell_deg, Column) else F.lit(float(cell_deg))
+    return F.struct(F.floor(_col(lat) / size).alias("cy"), F.floor(_col(lon) / size).alias("cx"))
+
+
+def grid_cell_count(min_lat, max_lat, min_lon, max_lon, cell_deg: float) -> Column:
+    """Number of grid cells of size `cell_deg` that a box touches."""
+    rows = F.floor(_col(max_lat) / cell_deg) - F.floor(_col(min_lat) / cell_deg) + 1
+    cols = F.floor(_col(max_lon) / cell_deg) - F.floor(_col(min_lon) / cell_deg) + 1
+    return F.abs(rows) * F.abs(cols)
 
 
 def tile_xy(lat, lon, zoom: int) -> Column:

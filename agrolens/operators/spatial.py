@@ -11,11 +11,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from agrolens.functions.geo import AREA_RADIUS_M, box_distance_m, grid_cell, grid_cells, haversine_m
+from agrolens.functions.geo import (
+    AREA_RADIUS_M,
+    box_distance_m,
+    grid_cell,
+    grid_cell_count,
+    grid_cells,
+    haversine_m,
+)
 from agrolens.operators.common import ROWS_PER_TASK, salted_join
 
 # Grid cell size in degrees; scene chips and farm areas span a few km.
 CELL_DEG = 0.1
+# Scenes spanning more fine cells than this are matched on cells COARSE_FACTOR times larger.
+MAX_FINE_CELLS = 64
+COARSE_FACTOR = 100
 
 
 def scene_farm_matches(scenes: DataFrame, areas: DataFrame, radius_m: float = AREA_RADIUS_M,
@@ -27,24 +37,33 @@ def scene_farm_matches(scenes: DataFrame, areas: DataFrame, radius_m: float = AR
     kept, plus city, lat and lon of the farm.
 
     A pair whose boxes share several cells is emitted once: only in the cell
-    that holds the lower-left corner of the boxes' intersection.
+    that holds the lower-left corner of the boxes' intersection. A scene box
+    spanning more than `MAX_FINE_CELLS` fine cells (a damaged footprint, say)
+    is matched on a coarse grid instead, so no box explodes into millions of
+    rows; farms are listed on both grids, and the join key carries the level.
 
     A cell holding very many scenes (a much-imaged estate) is a skewed join
     key. The join's output is always shuffled again downstream (the cap's
     window or a grouping), so Spark's adaptive skew-join handling splits it;
     when the farm side is small it is broadcast and nothing is shuffled.
     """
-    s = scenes.withColumn("_cell", F.explode(grid_cells("min_lat", "max_lat", "min_lon", "max_lon", cell_deg)))
-    a = areas.withColumn(
-        "_cell", F.explode(grid_cells("a_min_lat", "a_max_lat", "a_min_lon", "a_max_lon", cell_deg))
-    )
+    coarse = cell_deg * COARSE_FACTOR
+    fine_cells = grid_cell_count("min_lat", "max_lat", "min_lon", "max_lon", cell_deg)
+    s = scenes.withColumn("_level", F.when(fine_cells <= MAX_FINE_CELLS, 0).otherwise(1))
+    s = s.withColumn("_size", F.when(F.col("_level") == 0, F.lit(cell_deg)).otherwise(F.lit(coarse)))
+    s = s.withColumn("_cell", F.explode(grid_cells("min_lat", "max_lat", "min_lon", "max_lon", F.col("_size"))))
+    a = areas.withColumn("_level", F.explode(F.array(F.lit(0), F.lit(1))))
+    a = a.withColumn("_asize", F.when(F.col("_level") == 0, F.lit(cell_deg)).otherwise(F.lit(coarse)))
+    a = a.withColumn(
+        "_cell", F.explode(grid_cells("a_min_lat", "a_max_lat", "a_min_lon", "a_max_lon", F.col("_asize")))
+    ).drop("_asize")
     s = s.select("*", F.col("_cell.cy").alias("_cy"), F.col("_cell.cx").alias("_cx")).drop("_cell")
     a = a.select("*", F.col("_cell.cy").alias("_cy"), F.col("_cell.cx").alias("_cx")).drop("_cell")
-    j = s.join(a, ["_cy", "_cx"])
-    corner = grid_cell(F.greatest("min_lat", "a_min_lat"), F.greatest("min_lon", "a_min_lon"), cell_deg)
+    j = s.join(a, ["_level", "_cy", "_cx"])
+    corner = grid_cell(F.greatest("min_lat", "a_min_lat"), F.greatest("min_lon", "a_min_lon"), F.col("_size"))
     j = j.where((corner["cy"] == F.col("_cy")) & (corner["cx"] == F.col("_cx")))
     j = j.where(box_distance_m("lat", "lon", "min_lat", "max_lat", "min_lon", "max_lon") <= radius_m)
-    return j.drop("_cy", "_cx", "a_min_lat", "a_max_lat", "a_min_lon", "a_max_lon")
+    return j.drop("_level", "_size", "_cy", "_cx", "a_min_lat", "a_max_lat", "a_min_lon", "a_max_lon")
 
 
 def clip_pixels(pixels: DataFrame, matches: DataFrame, radius_m: float = AREA_RADIUS_M,

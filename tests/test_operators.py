@@ -259,3 +259,15 @@ def test_cluster_settings_scale_with_input():
     small = cluster_settings(10 * 2**20, 8)
     assert int(small["spark.sql.shuffle.partitions"]) == 16
     assert big["spark.sql.session.timeZone"] == "UTC"
+
+
+def test_huge_scene_boxes_use_the_coarse_grid(spark):
+    sites = spark.createDataFrame([(0, "A", 10.0, 10.0), (1, "B", -30.0, 100.0), (2, "C", 50.0, -120.0)],
+                                  TABLES["farm_sites"])
+    t = dt.datetime(2024, 3, 1)
+    # A made-up damaged footprint covering most of the globe, next to a normal chip.
+    scenes = spark.createDataFrame(
+        [(1, t, -80.0, 80.0, -170.0, 170.0, 1.0, "T", t), (2, t, 9.99, 10.01, 9.99, 10.01, 1.0, "T", t)],
+        TABLES["scenes"])
+    got = sorted(map(tuple, veg.matched_scenes(scenes, sites).select("city", "scene_id").collect()))
+    assert got == [("A", 1), ("A", 2), ("B", 1), ("C", 1)]
