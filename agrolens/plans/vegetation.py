@@ -33,8 +33,9 @@ def ndvi_scene_series(spark: SparkSession, data_dir: str, out_dir: str | None =
                       periods=veg.NDVI_PERIODS, cap: int | None = veg.NDVI_CAP) -> DataFrame:
     """Mean per-pixel NDVI of each kept scene per farm, exported as yearly feature collections.
 
-    Writes one feature-collection document per city and year under
-    `out_dir`/collections and returns the series rows.
+    Stores the series as Parquet (`out_dir`/series), writes one
+    feature-collection document per city and year under
+    `out_dir`/collections from the stored rows, and returns the series.
     """
     scenes, pixels, sites = _inputs(spark, data_dir)
     series = veg.ndvi_scene_series(scenes, pixels, sites, periods, cap)
@@ -48,7 +49,11 @@ def ndvi_scene_series(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def cloud_cover_series(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                        periods=veg.CLOUD_PERIODS, cap: int | None = veg.CLOUD_CAP) -> DataFrame:
-    """Cloud cover of each kept scene per farm, exported as yearly feature collections."""
+    """Cloud cover of each kept scene per farm, exported as yearly feature collections.
+
+    Stores the series as Parquet (`out_dir`/series) and one document per city
+    and year under `out_dir`/collections; returns the series.
+    """
     scenes, _, sites = _inputs(spark, data_dir)
     series = veg.cloud_cover_series(scenes, sites, periods, cap)
     out_dir = out_dir or run_dir(spark, "cloud_cover_series")
