@@ -114,3 +114,51 @@ def test_imagery_ingest_lands_tiles_and_local_tifs(spark, data_root, out):
     local = [r for r in landed if r.city is None]
     assert [r.filename for r in local] == ["a.tif"]
     assert all(r.length == len(r.content) for r in landed)
+
+
+def _archive_transport(fail_on: str | None = None):
+    """A made-up archive service for the test: two hours per request; `fail_on` in a URL gives HTTP 500."""
+
+    def transport(url):
+        if fail_on and fail_on in url:
+            return 500, b'{"error": true, "reason": "made up"}', None
+        start = url.split("start_date=")[1][:10]
+        body = ('{"latitude": 1.0, "longitude": 2.0, "hourly": {"time": ["%sT00:00", "%sT01:00"], '
+                '"temperature_2m": [1.5, null], "relative_humidity_2m": [50, 51], "rain": [0, 0], '
+                '"wind_speed_10m": [3, 4], "precipitation": [0, 0.2]}}') % (start, start)
+        return 200, body.encode(), None
+
+    return transport
+
+
+def test_archive_ingest_lands_and_flattens(spark, out):
+    from agrolens.plans.ingest import ingest_weather_archive
+    from agrolens.sources.schemas import TABLES
+
+    sites = spark.createDataFrame([(0, "Fès", 33.0, -5.0), (1, "a+b", 34.0, -6.0), (2, "x", None, 1.0)],
+                                  TABLES["farm_sites"])
+    records = ingest_weather_archive(spark, sites, _archive_transport(), out, partitions=2).collect()
+    assert len(records) == 2 * 2 * 2
+    assert {r.city for r in records} == {"Fès", "a+b"}
+    assert sum(r.temperature is None for r in records) == 4
+    from agrolens.sources.documents import read_landed_responses
+
+    assert read_landed_responses(spark, f"{out}/raw").count() == 4
+    with pytest.raises(Exception, match="aborted"):
+        ingest_weather_archive(spark, sites, _archive_transport("latitude=34.0000"), f"{out}/again", partitions=2)
+
+
+def test_image_snapshot_replaces_same_names_only(spark, out):
+    import datetime as dt
+
+    from agrolens.operators.sinks import land_images
+
+    schema = "city string, filename string, fetched_at timestamp, length bigint, content binary"
+    t0, t1 = dt.datetime(2024, 1, 1), dt.datetime(2024, 2, 1)
+    old = spark.createDataFrame([("A", "a.jpg", t0, 1, b"1"), (None, "x.tif", t0, 1, b"2"), ("B", "b.jpg", t0, 1, b"3")],
+                                schema)
+    land_images(old, f"{out}/v1")
+    new = spark.createDataFrame([("A", "a.jpg", t1, 2, b"44"), (None, "x.tif", t1, 2, b"55")], schema)
+    snap = land_images(new, f"{out}/v2", spark.read.parquet(f"{out}/v1"))
+    got = sorted((r.city or "", r.filename, bytes(r.content)) for r in snap.collect())
+    assert got == [("", "x.tif", b"55"), ("A", "a.jpg", b"44"), ("B", "b.jpg", b"3")]
