@@ -87,3 +87,20 @@ def test_late_copy_never_replaces_newer_one(spark, out):
     write_batch(old, f"{out}/t", 1)
     view = merged_view(spark, f"{out}/t", ["city", "filename"], ["fetched_at", "file_id"]).collect()
     assert [r.file_id for r in view] == [2]
+
+
+def test_compaction_keeps_the_view_unchanged(spark, data_root, out):
+    from agrolens.streaming.batches import compact
+
+    d = os.path.join(data_root, "sf0.001")
+    keys, order = ["city", "timestamp"], ["landed_at", "landing_id"]
+    _arrive(spark, d, "weather_landing", "landed_at", f"{out}/source", 0)
+    jobs.landing_records_stream(spark, f"{out}/source", f"{out}/t", f"{out}/q", f"{out}/ck", 1)
+    first = compact(spark, f"{out}/t", keys, order)
+    assert first is not None and compact(spark, f"{out}/t", keys, order) == first
+    _arrive(spark, d, "weather_landing", "landed_at", f"{out}/source", 1)
+    jobs.landing_records_stream(spark, f"{out}/source", f"{out}/t", f"{out}/q", f"{out}/ck", 1)
+    want = C.spark_rows(weather.hourly_table_merge(spark, d, f"{out}/batch"))
+    assert C.spark_rows(jobs.landing_records_view(spark, f"{out}/t")) == want
+    assert compact(spark, f"{out}/t", keys, order) >= first
+    assert C.spark_rows(jobs.landing_records_view(spark, f"{out}/t")) == want
