@@ -90,10 +90,14 @@ def feature_table_from_pixels(spark: SparkSession, data_dir: str, out_dir: str |
 
 
 def _daily_weather(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid hourly rows, exact repeats once, summarised per farm and day."""
+    """Valid hourly rows, exact repeats once, summarised per farm and day.
+
+    Repeats are dropped and the summary combined map-side before each
+    exchange, so copies of one reading never gather in one task.
+    """
     rec = read_table(spark, data_dir, "hourly_records")
     v = rec.withColumn("hour", w.parse_hour("timestamp")).where(F.col("hour").isNotNull())
-    v = v.withColumn("date", F.to_date("hour")).repartition("city", "date")
+    v = v.withColumn("date", F.to_date("hour"))
     v = v.dropDuplicates(["city", "date", "timestamp", "temperature", "humidity", "wind_speed", "precipitation"])
     return w.hourly_measure_summary(v, ["city", "date"])
 

@@ -220,13 +220,15 @@ def weather_medallion(spark: SparkSession, data_dir: str, out_dir: str | None =
 def daily_weather_from_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily weather per farm from valid hourly records, exact repeats once.
 
-    Rows are clustered by (city, date) once; de-duplication and the daily
-    aggregate then run in the same stage. A day holds at most a few dozen
-    rows, so no cluster is hot even when one farm holds many rows.
+    Repeats are dropped map-side first (partial de-duplication, then one
+    exchange on the whole record), and the daily aggregate is combined
+    map-side again before its exchange on (city, date). A large group of
+    exact copies therefore reaches the shuffle as one row per task instead
+    of landing whole in the task of its farm and day.
     """
     rec = _table(spark, data_dir, "hourly_records")
     v = rec.withColumn("hour", parse_hour("timestamp")).where(F.col("hour").isNotNull())
-    v = v.withColumn("date", F.to_date("hour")).repartition("city", "date")
+    v = v.withColumn("date", F.to_date("hour"))
     v = v.dropDuplicates(["city", "date"] + RECORD_COLUMNS[1:])
     return v.groupBy("city", "date").agg(
         F.count("*").alias("hours"), F.avg("temperature").alias("temp_mean"),
@@ -237,10 +239,15 @@ def daily_weather_from_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monthly_weather_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly weather per farm from valid hourly records, exact repeats once."""
+    """Monthly weather per farm from valid hourly records, exact repeats once.
+
+    As for daily weather, repeats are dropped and the aggregate combined
+    map-side before each exchange, so copies of one reading never gather in
+    one task.
+    """
     rec = _table(spark, data_dir, "hourly_records")
     v = rec.withColumn("hour", parse_hour("timestamp")).where(F.col("hour").isNotNull())
-    v = v.withColumn("month", F.date_format("hour", "yyyy-MM")).repartition("city", "month")
+    v = v.withColumn("month", F.date_format("hour", "yyyy-MM"))
     v = v.dropDuplicates(["city", "month"] + RECORD_COLUMNS[1:])
     return v.groupBy("city", "month").agg(
         F.count("*").alias("hours"), F.avg("temperature").alias("temperature_mean"),
