@@ -687,3 +687,15 @@ SELECT city, count(*) AS scenes,
          AS corr_precip_30d,
        CASE WHEN count(t30) >= 2 AND NOT isnan(corr(ndvi_mean, t30)) THEN corr(ndvi_mean, t30) END AS corr_temp_30d
 FROM ps GROUP BY city"""
+
+WEATHER_STRESS_DAYS = f"""
+WITH {_VALID_HOURLY},
+d AS (SELECT city, CAST(hour AS DATE) AS date, min(temperature) AS temp_min, max(temperature) AS temp_max,
+             sum(precipitation) AS precipitation_sum
+      FROM vh GROUP BY 1, 2)
+SELECT city, strftime(date, '%Y-%m') AS month, count(*) AS days,
+       count(*) FILTER (WHERE temp_min < 0.0) AS frost_days,
+       count(*) FILTER (WHERE temp_max > 30.0) AS heat_days,
+       count(*) FILTER (WHERE precipitation_sum >= 1.0) AS wet_days,
+       sum(precipitation_sum) AS precipitation_sum
+FROM d GROUP BY 1, 2"""

@@ -315,3 +315,31 @@ def growing_degree_days(spark: SparkSession, data_dir: str, base_c: float = GDD_
     w_year = Window.partitionBy("city", "year").orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
     return daily.select("city", "date", "temp_min", "temp_max", "gdd",
                         F.coalesce(F.sum("gdd").over(w_year), F.lit(0.0)).alias("gdd_season"))
+
+
+# Day thresholds for crop weather stress: a frost day has its lowest hourly
+# temperature below FROST_BELOW_C, a heat day its highest above HEAT_ABOVE_C
+# (°C); a wet day has at least WET_DAY_MM of rain.
+FROST_BELOW_C = 0.0
+HEAT_ABOVE_C = 30.0
+WET_DAY_MM = 1.0
+
+
+def weather_stress_days(spark: SparkSession, data_dir: str, frost_below_c: float = FROST_BELOW_C,
+                        heat_above_c: float = HEAT_ABOVE_C, wet_day_mm: float = WET_DAY_MM) -> DataFrame:
+    """Per farm and month: days with weather, frost days, heat days, wet days and total rain.
+
+    Built on the daily summary of valid hourly records (exact repeats once),
+    so frost and heat are judged on each day's extremes. A day without a
+    temperature (or without rain figures) counts as a day but never as a
+    frost, heat or wet day. The monthly step groups at most 31 rows per
+    farm and month and is combined map-side.
+    """
+    d = daily_weather_from_hourly(spark, data_dir)
+    return d.groupBy("city", F.date_format("date", "yyyy-MM").alias("month")).agg(
+        F.count("*").alias("days"),
+        F.count_if(F.col("temp_min") < frost_below_c).alias("frost_days"),
+        F.count_if(F.col("temp_max") > heat_above_c).alias("heat_days"),
+        F.count_if(F.col("precipitation_sum") >= wet_day_mm).alias("wet_days"),
+        F.sum("precipitation_sum").alias("precipitation_sum"),
+    )

@@ -176,7 +176,8 @@ def _plan(df) -> str:
 
 
 @pytest.mark.parametrize("job", [vegetation.zonal_pixel_stats, vegetation.scene_farm_matches,
-                                 weather.hourly_gaps, features.city_year_summary])
+                                 weather.hourly_gaps, features.city_year_summary,
+                                 weather.weather_stress_days])
 def test_plans_have_no_cartesian_or_python(spark, data_root, job):
     plan = _plan(job(spark, _dir(data_root, "sf0.001")))
     for bad in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"):
@@ -215,3 +216,30 @@ def test_hourly_merge_rewrites_only_cities_with_new_landings(spark, data_root, o
     again = weather.merge_landed_hourly(spark, landings, f"{out}/t").select(*cols)
     assert C.spark_rows(again) == want
     assert sorted(os.listdir(f"{out}/t")) == listing
+
+
+def test_weather_stress_days_on_hand_made_rows(spark, out):
+    # Made-up hourly readings for one farm: thresholds hit exactly, repeats, gaps and bad timestamps.
+    rows = [
+        ("Farm A", "2024-01-05T03:00", -0.5, 80.0, 2.0, 0.4),
+        ("Farm A", "2024-01-05T03:00", -0.5, 80.0, 2.0, 0.4),   # exact repeat, counted once
+        ("Farm A", "2024-01-05T14:00", 4.0, 60.0, 3.0, 0.4),    # 0.8 mm: not a wet day
+        ("Farm A", "2024-01-06T02:00", 0.0, 90.0, 1.0, 1.0),    # exactly 0 °C is no frost; 1 mm is wet
+        ("Farm A", "2024-01-07T09:00", None, 70.0, 1.0, None),  # no temperature, no rain figure
+        ("Farm A", "2024-01-08T25:00", -9.0, 70.0, 1.0, 9.0),   # invalid hour, dropped
+        ("Farm A", "n/a", -9.0, 70.0, 1.0, 9.0),                # invalid timestamp, dropped
+        ("Farm A", "2024-07-01T13:00", 30.0, 30.0, 4.0, 0.0),   # exactly 30 °C is no heat
+        ("Farm A", "2024-07-02T13:00", 30.5, 30.0, 4.0, 0.0),
+        ("Farm A", "2024-07-02T14:00", 31.0, 28.0, 4.0, 0.0),
+        ("Farm B", "2024-07-02T14:00", -1.0, 28.0, 4.0, 2.5),
+    ]
+    schema = "city string, timestamp string, temperature double, humidity double, wind_speed double, " \
+             "precipitation double"
+    spark.createDataFrame(rows, schema).write.parquet(f"{out}/hourly_records.parquet")
+    got = {(r.city, r.month): (r.days, r.frost_days, r.heat_days, r.wet_days, r.precipitation_sum)
+           for r in weather.weather_stress_days(spark, out).collect()}
+    assert got.keys() == {("Farm A", "2024-01"), ("Farm A", "2024-07"), ("Farm B", "2024-07")}
+    days, frost, heat, wet, rain = got[("Farm A", "2024-01")]
+    assert (days, frost, heat, wet) == (3, 1, 0, 1) and abs(rain - 1.8) < 1e-9
+    assert got[("Farm A", "2024-07")] == (2, 0, 1, 0, 0.0)
+    assert got[("Farm B", "2024-07")] == (1, 1, 0, 1, 2.5)
