@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from agrolens.functions.geo import AREA_RADIUS_M
@@ -70,18 +70,25 @@ def zonal_stats(clipped: DataFrame, max_pixels: int = MAX_PIXELS) -> DataFrame:
 
 def ndvi_scene_series(scenes: DataFrame, pixels: DataFrame, sites: DataFrame, periods=NDVI_PERIODS,
                       cap: int | None = NDVI_CAP, radius_m: float = AREA_RADIUS_M,
-                      rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+                      rows_per_task: int = ROWS_PER_TASK, keep=(), where: Column | None = None) -> DataFrame:
     """Mean per-pixel NDVI of each kept scene per farm.
 
     Columns: city, scene_id, date ('yyyy-MM-dd' UTC), ndvi_mean (NULL when no
-    valid pixel), pixel_count (valid distinct pixels).
+    valid pixel), pixel_count (valid distinct pixels), then any scene columns
+    named in `keep` (for example cloud_cover), carried from the matched
+    scenes so callers need not join the catalogue again. `where`, a condition
+    on the matched scenes, drops scenes after the cap and before any pixel
+    is read; a scene's value does not depend on other scenes, so the rows
+    left are those of the full series.
     """
     kept = matched_scenes(scenes, sites, periods, cap, radius_m)
+    if where is not None:
+        kept = kept.where(where)
     stats = zonal_stats(clip_pixels(pixels, kept, radius_m, rows_per_task))
     out = kept.join(stats, ["city", "scene_id"], "left")
     return out.select(
         "city", "scene_id", format_day("acquired_at").alias("date"), "ndvi_mean",
-        F.coalesce(F.col("valid_pixels"), F.lit(0)).cast("bigint").alias("pixel_count"),
+        F.coalesce(F.col("valid_pixels"), F.lit(0)).cast("bigint").alias("pixel_count"), *keep,
     )
 
 

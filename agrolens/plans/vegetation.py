@@ -118,11 +118,16 @@ def _series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cloud_filtered_ndvi(spark: SparkSession, data_dir: str, max_cloud: float = CLEAR_MAX_CLOUD) -> DataFrame:
-    """NDVI scene values of nearly cloud-free scenes (cloud cover known and at most `max_cloud`)."""
+    """NDVI scene values of nearly cloud-free scenes (cloud cover known and at most `max_cloud`).
+
+    The cap applies to all matched scenes before this filter; the filter then
+    runs before the pixel join, so pixels of cloudy scenes are never clipped.
+    Cloud cover comes with the matched scenes; the catalogue is read once.
+    """
     scenes, pixels, sites = _inputs(spark, data_dir)
-    series = veg.ndvi_scene_series(scenes, pixels, sites)
-    clouds = scenes.select("scene_id", "cloud_cover").where(F.col("cloud_cover") <= max_cloud)
-    return series.join(clouds, "scene_id").select("city", "scene_id", "date", "ndvi_mean", "cloud_cover")
+    series = veg.ndvi_scene_series(scenes, pixels, sites, keep=("cloud_cover",),
+                                   where=F.col("cloud_cover") <= max_cloud)
+    return series.select("city", "scene_id", "date", "ndvi_mean", "cloud_cover")
 
 
 def monthly_ndvi_by_city(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -243,3 +243,13 @@ def test_weather_stress_days_on_hand_made_rows(spark, out):
     assert (days, frost, heat, wet) == (3, 1, 0, 1) and abs(rain - 1.8) < 1e-9
     assert got[("Farm A", "2024-07")] == (2, 0, 1, 0, 0.0)
     assert got[("Farm B", "2024-07")] == (1, 1, 0, 1, 2.5)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_scene_filter_before_pixels_equals_filtering_the_series(spark, data_root, scale):
+    d = _dir(data_root, scale)
+    scenes, pixels, sites = (read_table(spark, d, t) for t in ("scenes", "pixels", "farm_sites"))
+    cond = F.col("cloud_cover") <= 20.0
+    early = veg.ndvi_scene_series(scenes, pixels, sites, keep=("cloud_cover",), where=cond)
+    late = veg.ndvi_scene_series(scenes, pixels, sites, keep=("cloud_cover",)).where(cond)
+    assert C.spark_rows(early) == C.spark_rows(late)
