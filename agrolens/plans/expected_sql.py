@@ -696,6 +696,6 @@ d AS (SELECT city, CAST(hour AS DATE) AS date, min(temperature) AS temp_min, max
 SELECT city, strftime(date, '%Y-%m') AS month, count(*) AS days,
        count(*) FILTER (WHERE temp_min < 0.0) AS frost_days,
        count(*) FILTER (WHERE temp_max > 30.0) AS heat_days,
-       count(*) FILTER (WHERE precipitation_sum >= 1.0) AS wet_days,
+       count(*) FILTER (WHERE round(precipitation_sum, 6) >= 1.0) AS wet_days,
        sum(precipitation_sum) AS precipitation_sum
 FROM d GROUP BY 1, 2"""

@@ -332,14 +332,16 @@ def weather_stress_days(spark: SparkSession, data_dir: str, frost_below_c: float
     Built on the daily summary of valid hourly records (exact repeats once),
     so frost and heat are judged on each day's extremes. A day without a
     temperature (or without rain figures) counts as a day but never as a
-    frost, heat or wet day. The monthly step groups at most 31 rows per
-    farm and month and is combined map-side.
+    frost, heat or wet day. A day's rain is rounded to 6 decimals before
+    the wet-day test, so hourly amounts adding up to the threshold count the
+    same whatever order the sum was taken in. The monthly step groups at
+    most 31 rows per farm and month and is combined map-side.
     """
     d = daily_weather_from_hourly(spark, data_dir)
     return d.groupBy("city", F.date_format("date", "yyyy-MM").alias("month")).agg(
         F.count("*").alias("days"),
         F.count_if(F.col("temp_min") < frost_below_c).alias("frost_days"),
         F.count_if(F.col("temp_max") > heat_above_c).alias("heat_days"),
-        F.count_if(F.col("precipitation_sum") >= wet_day_mm).alias("wet_days"),
+        F.count_if(F.round("precipitation_sum", 6) >= wet_day_mm).alias("wet_days"),
         F.sum("precipitation_sum").alias("precipitation_sum"),
     )

@@ -253,3 +253,12 @@ def test_scene_filter_before_pixels_equals_filtering_the_series(spark, data_root
     early = veg.ndvi_scene_series(scenes, pixels, sites, keep=("cloud_cover",), where=cond)
     late = veg.ndvi_scene_series(scenes, pixels, sites, keep=("cloud_cover",)).where(cond)
     assert C.spark_rows(early) == C.spark_rows(late)
+
+
+def test_wet_day_does_not_depend_on_summation_order(spark, out):
+    # Made-up hourly rain for one day: 0.7 + 0.2 + 0.1 is 0.9999999999999999, while 0.1 + 0.2 + 0.7 is 1.0.
+    rows = [("Farm C", f"2024-05-01T0{h}:00", 12.0, 50.0, 1.0, p) for h, p in enumerate([0.1, 0.2, 0.7])]
+    schema = "city string, timestamp string, temperature double, humidity double, wind_speed double, " \
+             "precipitation double"
+    spark.createDataFrame(rows, schema).repartition(3).write.parquet(f"{out}/hourly_records.parquet")
+    assert [r.wet_days for r in weather.weather_stress_days(spark, out).collect()] == [1]
