@@ -182,9 +182,10 @@ def fit_rules(docs: DataFrame, labels: DataFrame, max_rows: int = 8000, key: str
     chosen = labels.where(F.col(good).isNotNull()).groupBy(F.col(key).alias("_label_key")).agg(F.min(good).alias("_good"))
     chosen = chosen.orderBy(uniform(11, F.col("_label_key").cast("string")), "_label_key").limit(max_rows)
     rows = docs.select(F.col(key).alias("_key"), F.col(text).alias("text")).join(F.broadcast(chosen), F.col("_key") == F.col("_label_key"))
-    stats = text_statistics(rows).where(~base_failed())
+    # The floor is applied on the driver: as a filter here, Spark would move it, and the statistics with it, before the join.
+    stats = text_statistics(rows)
     values = [F.coalesce(F.expr(e.replace(" / ", " / nullif(") + ", 0)" * ("/" in e)), F.lit(0.0)).cast("double").alias(f) for f, e in FEATURES.items()]
-    got = stats.select("_key", "_good", *values).collect()
+    got = [r[1:] for r in stats.select(base_failed(), "_key", "_good", *values).collect() if not r[0]]
     got.sort(key=lambda r: (str(r[0]), *r[1:]))
     if not got:
         return []

@@ -13,10 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from agrolens.llm.common import read
+from agrolens.llm.language import held_out, identify, train_on
 from agrolens.llm.linededup import drop_common_lines
 from agrolens.llm.mixing import mix_sources
+from agrolens.llm.neardup import near_duplicates
 from agrolens.llm.packing import pack
+from agrolens.llm.pages import extract_main_text
 from agrolens.llm.quality import BASE, apply_rules, fit_rules
+from agrolens.llm.substrings import remove_repeats
+from agrolens.llm.topk import top_k, whole_numbers
 
 
 def ranks_file() -> str:
@@ -30,6 +35,36 @@ def packed_documents(spark: SparkSession, root: str) -> DataFrame:
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Main text of every page."""
+    return extract_main_text(read(spark, root, "pages")).select(
+        "page_id", "url", F.col("main_text").alias("text"), F.length("main_text").cast("long").alias("n_chars"))
+
+
+def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
+    """The group of near copies that each document belongs to."""
+    return near_duplicates(read(spark, root, "documents"))
+
+
+def unique_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Bytes removed per document because they lie in a 400-byte string that occurs elsewhere, with a digest of the rest."""
+    return remove_repeats(read(spark, root, "documents")).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 embeddings with the highest inner product for every twentieth embedding, among all others."""
+    vectors = read(spark, root, "embeddings").select("vec_id", whole_numbers(F.col("embedding")).alias("vector"))
+    return top_k(vectors, F.col("vec_id") % 20 == 0)
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Predicted language of every document, by a network that never saw the held-out quarter."""
+    docs = read(spark, root, "documents").select("doc_id", "text", "lang", held_out(F.col("doc_id")).alias("held_out"))
+    net = train_on(docs.where(~F.col("held_out")))
+    return identify(docs.select("doc_id", "text", "held_out"), net).select("doc_id", "held_out", "lang_pred", "score")
+
+
 def source_mix(spark: SparkSession, root: str) -> DataFrame:
     """Words that a mix of one and a half times the corpus takes of each document."""
     return mix_sources(read(spark, root, "documents")).select(

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from agrolens.llm.common import read, stored
 from agrolens.llm.linededup import drop_common_lines
 from agrolens.llm.mixing import mix_sources, take_copies
+from agrolens.llm.neardup import keep_one_of_each
 from agrolens.llm.packing import pack
 from agrolens.llm.quality import apply_rules, fit_rules
 from agrolens.llm.queries import ranks_file
@@ -30,6 +31,11 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFr
     return with_length(drop_common_lines(docs).select(*docs.columns))
 
 
+def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+    """Documents without near copies: one of each group stays."""
+    return keep_one_of_each(docs).select(*docs.columns)
+
+
 def mix_to_weights(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents repeated or left out so that sources meet their target weights."""
     return take_copies(mix_sources(docs), docs.columns)
@@ -48,6 +54,7 @@ def with_length(docs: DataFrame) -> DataFrame:
 STAGES = [
     ("quality rules", pass_quality_rules),
     ("line dedup", drop_shared_lines),
+    ("near copies", drop_near_copies),
     ("source mixing", mix_to_weights),
     ("packing", pack_sequences),
 ]
