@@ -30,6 +30,9 @@ BAND = 1.6
 # larger ones, a pair at the threshold agrees in each group with a chance of
 # over one half, and misses all of them about once in a billion.
 GROUPS = 28
+# Smallest hashes of a set that are kept to estimate its similarity to others,
+# and the estimate from which two sets are taken to belong to one cluster.
+SKETCH, AKIN = 128, 0.45
 # Candidates compared in one task: a larger cluster is compared block by block.
 BLOCK = 100
 
@@ -129,21 +132,31 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         for batch in batches:
-            n, node, signed = [], [], []
+            n, node, signed, least = [], [], [], []
             for t in batch.column(1):
                 s = shingles(t.as_py())
                 n.append(len(s))
+                least.append((s[:SKETCH] >> np.uint64(32)).astype(np.uint32).view(np.int32))  # the set is sorted
                 node.append(xxhash.xxh3_64_intdigest(s.tobytes()) - 2**63 if len(s) else None)
                 signed.append([] if node[-1] in seen else signatures(s).view(np.int64))  # copies in a task sign once
                 if len(seen) < 1_000_000:
                     seen.add(node[-1])
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(n, pa.int64()), pa.array(node, pa.int64()), pa.array(signed, pa.list_(pa.int64()))], ["doc_id", "n_shingles", "node", "signed"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(n, pa.int64()), pa.array(node, pa.int64()), pa.array(signed, pa.list_(pa.int64())), pa.array(least, pa.list_(pa.int32()))],
+                                              ["doc_id", "n_shingles", "node", "signed", "least"])
 
     rows = docs.where(F.col(key).isNotNull()).select(F.col(key).cast("bigint").alias("doc_id"), F.col(text).alias("text"))
-    sets = stored(rows.mapInArrow(sign, "doc_id bigint, n_shingles bigint, node bigint, signed array<bigint>"), "near-sets")
+    sets = stored(rows.mapInArrow(sign, "doc_id bigint, n_shingles bigint, node bigint, signed array<bigint>, least array<int>"), "near-sets")
     signed = sets.where("node is not null").select("node", F.explode("signed").alias("signature"))
     hubs = signed.groupBy("signature").agg(F.min("node").alias("hub"), F.max("node").alias("last")).where("hub != last").drop("last")
-    clusters = components(signed.join(hubs, "signature").select(F.col("hub").alias("a"), F.col("node").alias("b")))
+    met = stored(signed.join(hubs, "signature").where("hub != node").select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct(), "near-met")
+
+    # Sets that share nothing but a common passage also meet. They must not string unrelated documents together to one
+    # huge cluster, so only sets whose sketches are akin do; a linked pair meets some fifteen times over, mostly alone.
+    sketches = sets.where("node is not null").groupBy("node").agg(F.first("least").alias("least"))
+    both = met.join(sketches.select(F.col("node").alias("a"), F.col("least").alias("x")), "a").join(sketches.select(F.col("node").alias("b"), F.col("least").alias("y")), "b")
+    union = F.slice(F.sort_array(F.transform(F.array_union("x", "y"), lambda v: F.shiftrightunsigned(v.cast("bigint") * 4294967296, 32))), 1, SKETCH)
+    shared = F.transform(F.array_intersect("x", "y"), lambda v: F.shiftrightunsigned(v.cast("bigint") * 4294967296, 32))
+    clusters = components(both.where(F.size(F.array_intersect(union, shared)) >= AKIN * F.size(union)).select("a", "b"))
 
     # One document of each candidate set, by cluster; clusters over BLOCK sets are laid out as pairs of blocks.
     first = sets.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("first"))
