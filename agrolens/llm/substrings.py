@@ -132,7 +132,7 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
                 yield pa.RecordBatch.from_pylist([{"row": row, **a, "piece": text[a["start"] : a["start"] + a["windows"] + length - 1]} for a in asked],
                                                  schema=pa.schema([("row", pa.int64()), ("print", pa.int64()), ("copies", pa.int64()), ("start", pa.int64()), ("windows", pa.int64()), ("piece", pa.binary())]))
 
-    once = docs.join(F.broadcast(wanted) if n <= 1_500_000 else wanted, F.col("row") == F.col("_row")).select("row", "text", "wanted")  # at most about 60 MB
+    once = docs.join(wanted, F.col("row") == F.col("_row")).select("row", "text", "wanted")
     pieces = once.mapInArrow(fetch, "row bigint, print bigint, copies bigint, start bigint, windows bigint, piece binary")
 
     def compare(lot: pd.DataFrame) -> pd.DataFrame:
@@ -163,10 +163,9 @@ def remove_repeats(docs: DataFrame, length: int = 400, key: str = "doc_id", text
     found = repeated_spans(keyed.select(F.col(row).alias("row"), F.col(text).alias("text")), length)
     found = found.groupBy(F.col("row").alias(spans_row)).agg(F.collect_list(F.struct("start", "windows")).alias(spans))
     found = stored(found, "substring-spans")
-    n = found.agg(F.sum(F.size(spans))).first()[0] or 0
     new = ("kept", "n_bytes", "n_removed", "n_spans")
     columns = [c for c in docs.columns if c.lower() not in new]
-    joined = keyed.join(F.broadcast(found) if n <= 3_000_000 else found, F.col(row) == F.col(spans_row), "left")  # at most about 60 MB
+    joined = keyed.join(found, F.col(row) == F.col(spans_row), "left")
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
