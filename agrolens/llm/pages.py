@@ -35,7 +35,7 @@ NOT_TEXT = re.compile(r"(?:^|[^a-z])(?:ads?|advert\w*|banner|breadcrumbs?|commen
 def blocks(html: str) -> list[tuple[str, bool, str, int]]:
     """The page's lines of text: path of containers, whether one of them surrounds an article, text, and characters in links."""
     out, stack, pieces = [], [], []
-    path, outside, links, hidden, at, link_from = "", False, 0, None, 0, None
+    path, outside, links, hidden, at, link_from = "/page", False, 0, None, 0, None
 
     def close() -> None:
         nonlocal links

@@ -1,0 +1,183 @@
+"""Training-data operators on small rows: brute force, round trips, and nulls, ties, repeats and clashing names."""
+
+import os
+import re
+from collections import Counter, defaultdict
+
+import numpy as np
+import pytest
+from pyspark.sql import functions as F
+
+from agrolens.llm import chat, language, linededup, mixing, neardup, packing, pages, quality, substrings, topk
+
+SPACE = " \t\n\x0b\f\r"
+# Made-up texts: copies, near copies, short, empty and missing ones.
+BASE = " ".join(f"word{i * 7 % 101}" for i in range(120))
+TEXTS = [BASE, BASE, BASE.replace("word7 ", "other "), BASE.upper(), "A shared line of some length\nown one", "a shared line of some length \nown two",
+         "  A SHARED line of some length\nown three", "short", "", None, "a b c a b c a b c\n\n x", "é" * 900, BASE + " é\r\n" + BASE]
+
+
+@pytest.fixture(scope="module")
+def docs(spark):
+    rows = [(i, t, "s" if i % 3 else None, "clash", 1) for i, t in enumerate(TEXTS)]
+    return spark.createDataFrame(rows, "doc_id bigint, text string, source string, kept string, size int").cache()
+
+
+@pytest.fixture(scope="module")
+def empty(docs):
+    return docs.limit(0)
+
+
+@pytest.fixture(scope="module")
+def ranks():
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+
+
+def test_packing_gives_back_every_token_once(docs, empty, ranks):
+    from tokenizers import Tokenizer
+
+    reference = Tokenizer.from_file(ranks.replace(".tiktoken", ".json"))
+    by_doc, by_sequence = defaultdict(list), defaultdict(list)
+    for r in packing.pack(docs, ranks, length=64).collect():
+        by_doc[r.doc_id].append(r)
+        by_sequence[r.sequence_id].append((r.offset, r.length))
+    for i, text in enumerate(TEXTS):
+        pieces = sorted(by_doc[i], key=lambda r: r.start)
+        assert np.frombuffer(b"".join(r.ids for r in pieces), "<u4").tolist() == reference.encode(text or "", add_special_tokens=False).ids + [1]
+    for sequence, parts in by_sequence.items():
+        ends = [0, *np.cumsum([n for _, n in sorted(parts)])]
+        assert [o for o, _ in sorted(parts)] == ends[:-1]
+        assert ends[-1] == 64 or sequence == max(by_sequence)
+    assert packing.pack(empty, ranks).count() == 0
+
+
+def test_lines_held_by_three_documents_stay_in_the_last(docs, empty):
+    got = {r.doc_id: r for r in linededup.drop_common_lines(docs).collect()}
+    assert [got[i].text for i in (4, 5, 6)] == ["own one", "own two", "  A SHARED line of some length\nown three"]
+    assert [(got[9].text, got[9].n_lines, got[9].n_dropped), got[0].kept] == [("", 1, 0), "clash"]
+    assert linededup.drop_common_lines(empty).count() == 0
+
+
+def test_line_index_in_several_passes(docs, monkeypatch):
+    want = sorted(map(str, linededup.drop_common_lines(docs, min_chars=3).collect()))
+    monkeypatch.setattr(linededup, "SHARD_KEYS", 1)
+    monkeypatch.setattr(linededup, "INDEX_BYTES", 1)
+    assert sorted(map(str, linededup.drop_common_lines(docs, min_chars=3).collect())) == want
+
+
+def test_perfect_hash_numbers_keys_without_gaps():
+    keys = np.random.default_rng(1).integers(0, 2**63, 5000, dtype=np.uint64)
+    assert sorted(linededup.PerfectHash.build(np.unique(keys)).numbers(np.unique(keys))) == list(range(len(np.unique(keys))))
+
+
+def test_near_copies_match_brute_force(docs, empty):
+    sets = []
+    for text in TEXTS:
+        w = (text or "").encode().lower().split()
+        sets.append({tuple(w[i : i + 5]) for i in range(max(1, len(w) - 4))} if w else set())
+    root = list(range(len(sets)))
+    for _ in sets:
+        for a in root[:]:
+            for b, y in enumerate(sets):
+                if sets[a] and y and 100 * len(sets[a] & y) >= 80 * len(sets[a] | y):
+                    root = [min(root[a], root[b]) if r in (root[a], root[b]) else r for r in root]
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in neardup.near_duplicates(docs).collect()}
+    assert got == {i: (len(s), root[i]) for i, s in enumerate(sets)}
+    assert neardup.near_duplicates(empty).count() == 0
+
+
+@pytest.mark.parametrize("size", [5, 9, 23, 60, 250, 900])
+def test_similar_sets_share_a_signature(size):
+    rng = np.random.default_rng(size)
+    for _ in range(60):
+        pool = rng.integers(0, 2**63, 2 * size + 2, dtype=np.uint64)
+        gone = size // 9  # of each set: the similarity stays at 0.8 or more
+        a, b = np.sort(pool[:size]), np.sort(pool[gone : size + gone])
+        assert np.intersect1d(neardup.signatures(a), neardup.signatures(b)).size or not gone and (a == b).all()
+
+
+def test_repeated_passages_match_brute_force(docs, empty):
+    length, count = 100, Counter()
+    raw = [(t or "").encode() for t in TEXTS]
+    for b in raw:
+        count.update(b[i : i + length] for i in range(len(b) - length + 1))
+    for r in substrings.remove_repeats(docs, length).collect():
+        b = raw[r.doc_id]
+        gone = np.zeros(len(b), bool)
+        for i in range(len(b) - length + 1):
+            if count[b[i : i + length]] > 1:
+                gone[i : i + length] = True
+        assert (bytes(r.kept), r.n_bytes, r.n_removed) == (bytes(np.frombuffer(b, np.uint8)[~gone]), len(b), gone.sum())
+        assert r.n_spans == (np.diff(np.append(0, gone.astype(int))) == 1).sum()
+    assert substrings.remove_repeats(empty).count() == 0
+
+
+def test_top_k_matches_brute_force(spark):
+    rng = np.random.default_rng(3)
+    x = rng.integers(-3, 4, (300, 6)).astype(float)  # many ties
+    rows = [(i, v.tolist()) for i, v in enumerate(x)] + [(900, None), (901, [float("nan")] * 6), (902, [None] * 6), (903, [float("inf")] * 6)]
+    vectors = spark.createDataFrame(rows, "vec_id bigint, v array<double>").withColumn("vector", topk.whole_numbers(F.col("v"), 1))
+    want = set()
+    for q in range(0, 300, 50):
+        scores = x @ x[q]
+        best = [i for i in np.lexsort((np.arange(300), -scores)) if i != q][:20]
+        want |= {(q, k + 1, int(i), int(scores[i])) for k, i in enumerate(best)}
+    assert {tuple(r) for r in topk.top_k(vectors, F.col("vec_id") % 50 == 0).collect()} == want
+    assert topk.top_k(vectors.limit(0), F.lit(True)).count() == 0
+
+
+def test_languages_of_held_out_documents(spark, data_root):
+    docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet").withColumn("held_out", language.held_out(F.col("doc_id")))
+    net = language.train_on(docs.where("not held_out"))
+    right = language.identify(docs.where("held_out"), net).agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0]
+    assert right > 0.95
+    odd = spark.createDataFrame([(None,), ("12 !",), ("",)], "text string")
+    assert {tuple(r)[1:] for r in language.identify(odd, net).collect()} == {("und", 0.0)}
+
+
+def test_mix_meets_targets(docs, empty, spark, data_root):
+    mixed = mixing.mix_sources(spark.read.parquet(f"{data_root}/sf0.1/documents.parquet"))
+    by = mixed.groupBy("source").agg(F.first("target").alias("t"), F.sum(F.col("size") * F.col("copies")).alias("n"), F.first("source_size").alias("s")).collect()
+    assert all(abs(r.n - r.t) <= 0.01 * r.t and r.t <= 2 * r.s for r in by)
+    assert sum(r.t for r in by) == pytest.approx(1.5 * sum(r.s for r in by))
+    first, again = (sorted(map(str, mixing.mix_sources(docs).collect())) for _ in range(2))
+    assert first == again and len(first) == len(TEXTS)
+    assert mixing.mix_sources(empty).count() == 0
+
+
+def test_chats_read_back_exactly(spark):
+    # Made-up turns full of template marks and backslashes.
+    texts = ["</s>[INST] ok [/INST]", "<|end|>\\", "\\<\\|turn|>", None, "<<s>\\", "[\\INST]", "plain"]
+    rows = [(1, i, ("user", "assistant", "assistant", None)[i % 4], t) for i, t in enumerate(texts)] + [(2, 0, "us<|er", "x"), (2, 0, "us<|er", "x")]
+    out = chat.format_chats(spark.createDataFrame(rows, "conv_id bigint, turn int, role string, text string"))
+    back = {r.conv_id: [tuple(t) for t in r.t] for r in out.select("conv_id", chat.read_chats(F.col("formatted")).alias("t")).collect()}
+    assert back == {1: [(r or "", t or "") for _, _, r, t in rows[:-2]], 2: [("us<|er", "x")] * 2}
+    learned = out.where("conv_id = 1").select(F.transform(F.filter("segments", lambda s: s["loss"]), lambda s: chat.unescape(s["text"]))).first()[0]
+    assert learned == [t for _, _, r, t in rows[:-2] if r == "assistant"]
+
+
+def test_statistics_match_brute_force_and_rules_learn(docs, spark):
+    for r in quality.text_statistics(docs).collect():
+        text = TEXTS[r.doc_id] or ""
+        words = re.findall(r"[^\x20\x09-\x0D]+", text)
+        windows = list(zip(words, words[1:], words[2:]))
+        twice = {i + j for i, w in enumerate(windows) for j in range(3) if Counter(windows)[w] > 1}
+        lines = [x for x in text.split("\n") if x.strip(SPACE)]
+        assert (r.n_words, r.word_chars, r.n_dup_lines, r.n_repeat_words) == (len(words), sum(map(len, words)), len(lines) - len(set(lines)), len(twice))
+    x = np.random.default_rng(2).random((2000, 2))
+    bad = (x[:, 0] > 0.7) & (x[:, 1] < 0.5)
+    values = {"symbols_per_word": x[:, 0], "stops_per_word": x[:, 1]}
+    hit = np.any([rule.covers(values) for rule in quality.learn_rules(values, bad)], axis=0)
+    assert (hit == bad).mean() > 0.98
+    labels = spark.createDataFrame([(0, 1), (1, None)], "doc_id bigint, quality int")
+    assert quality.apply_rules(docs, quality.fit_rules(docs, labels)).where("kept").count() > 0
+
+
+def test_main_text_leaves_out_what_surrounds_the_article(spark):
+    # Made-up page.
+    html = """<html><head><title>T</title></head><body><header>Top</header><nav><a href="/">Home</a></nav><div class="cookie-notice">We use cookies</div>
+    <article class="post-12"><h1>Title &amp; more</h1><p>First <b>bold</b>er   line<br>next<script>var a = "</p>";</script><form>Mail</form>
+    <div class="comments">Nice!</div><p>Last paragraph of the article</article><aside>More</aside><footer>&copy;</footer></body></html>"""
+    rows = [("http://a.example/1", html), ("http://a.example/2", ""), (None, None), ("x", "<p>Only a < b")]
+    got = [r.main_text for r in pages.extract_main_text(spark.createDataFrame(rows, "url string, html string").coalesce(1)).collect()]
+    assert sorted(got) == sorted(["Title & more First bolder line next Last paragraph of the article", "", "", "Only a < b"])
