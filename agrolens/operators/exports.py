@@ -22,16 +22,17 @@ def latest_exports(exports: DataFrame) -> DataFrame:
     return latest_by(exports, ["path"], ["exported_at", "doc_id"])
 
 
-def export_features(parsed: DataFrame) -> DataFrame:
+def export_features(parsed: DataFrame, top_level_city: bool = True) -> DataFrame:
     """One typed row per feature of every parsing document.
 
-    city is the feature's top-level city when it has one, else properties.city;
+    city is the feature's top-level city when it has one and
+    `top_level_city` is set, else properties.city;
     date is a DATE only for a valid 'yyyy-MM-dd' text.
     """
     df = parsed.where("parses").select("doc_id", F.posexplode("doc.features").alias("position", "f"))
     return df.select(
         "doc_id", F.col("position").cast("int").alias("position"), F.col("f.id").alias("feature_id"),
-        F.coalesce(F.col("f.city"), F.col("f.properties.city")).alias("city"),
+        (F.coalesce("f.city", "f.properties.city") if top_level_city else F.col("f.properties.city")).alias("city"),
         parse_day(F.col("f.properties.date")).alias("date"),
         F.col("f.properties.ndvi_mean").alias("ndvi_mean"),
     )
@@ -44,7 +45,7 @@ def export_quarantine(parsed: DataFrame) -> DataFrame:
 
 def current_export_features(exports: DataFrame) -> DataFrame:
     """Features of the latest document of each export path: city, date, ndvi_mean."""
-    feats = export_features(parse_exports(latest_exports(exports)))
+    feats = export_features(parse_exports(latest_exports(exports)), top_level_city=False)
     return feats.select("city", "date", "ndvi_mean")
 
 

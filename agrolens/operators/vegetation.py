@@ -45,16 +45,12 @@ def distinct_clipped(clipped: DataFrame) -> DataFrame:
     return d.withColumn("ndvi", normalized_difference("b8", "b4"))
 
 
-# Largest number of pixels one zonal reduction may use before it fails.
-MAX_PIXELS = 10**13
-
-
-def zonal_stats(clipped: DataFrame, max_pixels: int = MAX_PIXELS) -> DataFrame:
+def zonal_stats(clipped: DataFrame, max_pixels: int | None = None) -> DataFrame:
     """Per farm and scene: area pixels, valid pixels and min, max, mean NDVI.
 
     Pixel rows are made distinct first; the per-scene aggregate is combined
-    map-side, so a scene with a huge pixel count sends only partial sums. A
-    reduction over more than `max_pixels` pixels fails the job.
+    map-side, so a scene with a huge pixel count sends only partial sums. With
+    `max_pixels`, a reduction over more pixels than that fails the job.
     """
     d = distinct_clipped(clipped)
     g = d.groupBy("city", "scene_id").agg(
@@ -64,6 +60,8 @@ def zonal_stats(clipped: DataFrame, max_pixels: int = MAX_PIXELS) -> DataFrame:
         F.max("ndvi").alias("ndvi_max"),
         F.avg("ndvi").alias("ndvi_mean"),
     )
+    if max_pixels is None:
+        return g
     too_many = F.concat(F.lit("zonal reduction exceeds max_pixels: "), F.col("area_pixels").cast("string"))
     return g.where(F.when(F.col("area_pixels") > max_pixels, F.raise_error(too_many)).otherwise(F.lit(True)))
 

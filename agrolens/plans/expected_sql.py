@@ -662,7 +662,7 @@ GROWING_DEGREE_DAYS = f"""
 WITH {_VALID_HOURLY},
 d AS (SELECT city, CAST(hour AS DATE) AS date, min(temperature) AS temp_min, max(temperature) AS temp_max
       FROM vh GROUP BY 1, 2),
-g AS (SELECT *, greatest(0.0, (temp_max + temp_min) / 2 - 10.0) AS gdd FROM d)
+g AS (SELECT *, CASE WHEN temp_max IS NOT NULL THEN greatest(0.0, (temp_max + temp_min) / 2 - 10.0) END AS gdd FROM d)
 SELECT city, date, temp_min, temp_max, gdd,
        coalesce(sum(gdd) OVER (PARTITION BY city, year(date) ORDER BY date
                                ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW), 0.0) AS gdd_season

@@ -43,7 +43,7 @@ def _export_side(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     parsed = ex.parse_exports(ex.latest_exports(exports))
     if out_dir is not None:
         write_parquet_layer(ex.export_quarantine(parsed), f"{out_dir}/quarantine")
-    return ex.clean_ndvi(ex.export_features(parsed))
+    return ex.clean_ndvi(ex.export_features(parsed, top_level_city=False))
 
 
 def feature_rows(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

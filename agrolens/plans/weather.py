@@ -103,13 +103,14 @@ def merge_landed_hourly(spark: SparkSession, landings: DataFrame, table: str) ->
     """Upsert hourly rows of valid landings into `table`, keyed by city and timestamp.
 
     The table is partitioned by city, and `{table}/_merged` lists the landings
-    already merged. A run finds the cities with landings not merged yet and
-    recomputes only those cities' partitions, from every valid landing of
-    the city (the city is known from the path without parsing): per key the
-    valid landing with the latest landed_at, then landing_id, wins. The
-    ledger is appended after the partitions are replaced, so a stopped run
+    already merged. A run parses only landings not merged yet and adds their
+    rows to the stored ones of the same cities; other cities stay untouched.
+    Per key the valid landing with the latest landed_at, then landing_id,
+    wins, whichever run brought it. The ledger is appended after the partitions are replaced, so a stopped run
     is simply redone, and a rerun with no new landings writes nothing.
     """
+    schema = ("timestamp string, temperature double, humidity double, wind_speed double, precipitation double, "
+              "landing_id bigint, landed_at timestamp, city string")
     landings = landings.withColumn("_city", city_from_landing_path("path"))
     merged = read_if_exists(spark, f"{table}/_merged", "landing_id bigint")
     new = landings.select("landing_id", "_city")
@@ -118,13 +119,15 @@ def merge_landed_hourly(spark: SparkSession, landings: DataFrame, table: str) ->
     new = new.checkpoint(eager=True)
     if new.limit(1).count() > 0:
         cities = new.select("_city").distinct()
-        source = landings.join(cities, "_city", "left_semi").drop("_city")
+        source = landings.join(new.select("landing_id"), "landing_id", "left_semi").drop("_city")
         offered = w.hourly_rows(w.parse_landings(source).where("valid"))
-        rows = w.merge_latest_hourly(offered)
+        stored = None
+        if path_exists(spark, table):
+            stored = spark.read.schema(schema).parquet(table).join(cities.withColumnRenamed("_city", "city"), "city", "left_semi")
+        # The checkpoint completes before the partitions it was read from are replaced.
+        rows = w.merge_latest_hourly(offered, stored).checkpoint(eager=True)
         write_partitions(rows, table, ["city"])
         new.select("landing_id").write.mode("append").parquet(f"{table}/_merged")
-    schema = ("timestamp string, temperature double, humidity double, wind_speed double, precipitation double, "
-              "landing_id bigint, landed_at timestamp, city string")
     if not path_exists(spark, table):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(table)
@@ -310,7 +313,7 @@ def growing_degree_days(spark: SparkSession, data_dir: str, base_c: float = GDD_
     most 366 rows, after the hourly rows are reduced to days.
     """
     daily = daily_weather_from_hourly(spark, data_dir).select("city", "date", "temp_min", "temp_max")
-    gdd = F.greatest(F.lit(0.0), (F.col("temp_max") + F.col("temp_min")) / 2 - F.lit(base_c))
+    gdd = F.when(F.col("temp_max").isNotNull(), F.greatest(F.lit(0.0), (F.col("temp_max") + F.col("temp_min")) / 2 - F.lit(base_c)))
     daily = daily.withColumn("gdd", gdd).withColumn("year", F.year("date"))
     w_year = Window.partitionBy("city", "year").orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
     return daily.select("city", "date", "temp_min", "temp_max", "gdd",
