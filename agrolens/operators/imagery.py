@@ -37,9 +37,9 @@ def latest_copies(images: DataFrame) -> DataFrame:
 
 
 def landed_images(files: DataFrame) -> DataFrame:
-    """Landed images: city, filename, fetched_at, length, content (bytes unchanged)."""
+    """Landed images: city, filename, fetched_at, file_id, length, content (bytes unchanged)."""
     return latest_copies(accepted_images(files)).select(
-        "city", "filename", "fetched_at",
+        "city", "filename", "fetched_at", "file_id",
         F.coalesce(F.octet_length("content"), F.lit(0)).cast("bigint").alias("length"), "content",
     )
 

@@ -11,8 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from agrolens.operators.imagery import latest_copies
 from agrolens.session import shared_dir
 
+JSON_OPTIONS = {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+
 
 def write_parquet_layer(df: DataFrame, path: str, partition_by=()) -> None:
     """Replace the table at `path` with `df`."""
@@ -34,13 +37,16 @@ def write_partitions(df: DataFrame, path: str, partition_by, fmt: str = "parquet
 
     Dynamic partition overwrite is only needed when `path` already holds
     partitions; a first write into a new folder is a plain write, which
-    avoids committing every partition folder one by one.
+    avoids committing every partition folder one by one. Rows are first
+    gathered by partition, so the number of files follows the data and not
+    the number of tasks; adaptive execution splits partitions that are large.
     """
+    df = df.hint("rebalance", *[F.col(c) for c in partition_by])
     w = df.write.mode("overwrite").partitionBy(*partition_by)
     if path_exists(df.sparkSession, path):
         w = w.option("partitionOverwriteMode", "dynamic")
     if fmt == "json":
-        w.option("ignoreNullFields", "false").json(path)
+        w.options(**JSON_OPTIONS).json(path)
     else:
         w.format(fmt).save(path)
 
@@ -48,12 +54,12 @@ def write_partitions(df: DataFrame, path: str, partition_by, fmt: str = "parquet
 def write_json_records(df: DataFrame, path: str, partition_by=()) -> None:
     """Flat JSON records; with `partition_by`, a rerun replaces only the partitions it writes.
 
-    NULL fields are written as null rather than dropped.
+    NULL fields are written as null rather than dropped, and timestamps keep their microseconds.
     """
     if partition_by:
         write_partitions(df, path, partition_by, fmt="json")
     else:
-        df.write.mode("overwrite").option("ignoreNullFields", "false").json(path)
+        df.write.mode("overwrite").options(**JSON_OPTIONS).json(path)
 
 
 def land_archive_responses(responses: DataFrame, root: str) -> None:
@@ -115,19 +121,20 @@ def read_if_exists(spark: SparkSession, path: str, schema=None) -> DataFrame | N
 
 
 def land_images(images: DataFrame, path: str, existing: DataFrame | None = None) -> DataFrame:
-    """Write a new image snapshot: `existing` with same city and filename replaced by `images`.
+    """Write a new image snapshot: the latest copy per city and filename of `existing` and `images` together.
 
-    Returns the written snapshot's rows as a DataFrame read back from `path`.
+    Both hold city, filename, fetched_at, file_id, length and content. A copy
+    older than the stored one changes nothing. `path` must not be where
+    `existing` is read from. Returns the rows read back from `path`.
     """
     if existing is not None:
-        keep = existing.join(images.select("city", "filename"), (existing["city"].eqNullSafe(images["city"]))
-                             & (existing["filename"] == images["filename"]), "left_anti")
-        images = keep.unionByName(images)
+        images = latest_copies(existing.unionByName(images))
     images.write.mode("overwrite").parquet(path)
     return images.sparkSession.read.parquet(path)
 
 
-def write_missing_units(spark: SparkSession, df: DataFrame, table: str, unit_cols, schema: str) -> DataFrame:
+def write_missing_units(spark: SparkSession, df, table: str, unit_cols, schema: str,
+                        candidates: DataFrame | None = None) -> DataFrame:
     """Write into `table` the units of work (for example city-years) it does not hold yet.
 
     `table` is partitioned by `unit_cols`. Before writing, the units about to
@@ -138,6 +145,10 @@ def write_missing_units(spark: SparkSession, df: DataFrame, table: str, unit_col
     and the next run replaces their partitions whole; complete units are
     never rewritten, and a run after completion writes nothing.
 
+    `df` holds the rows of all units. Where computing them is costly, pass
+    the units that have rows as `candidates` and, as `df`, a function from
+    a table of missing units to their rows; finished units then cost nothing.
+
     Returns the stored table read back with `schema`.
     """
     unit_cols = list(unit_cols)
@@ -160,9 +171,13 @@ def write_missing_units(spark: SparkSession, df: DataFrame, table: str, unit_col
         # shared checkpoint folder) lets the write replace partitions of a
         # table the plan no longer reads.
         complete = complete.distinct().checkpoint(eager=True)
-    pending = df if complete is None else df.join(complete, unit_cols, "left_anti")
+    pending = df if candidates is None else candidates
+    if complete is not None:
+        pending = pending.join(complete, unit_cols, "left_anti")
     units = pending.select(*unit_cols).distinct().checkpoint(eager=True)
     if units.limit(1).count() > 0:
+        if candidates is not None:
+            pending = df(units)
         units.write.mode("append").parquet(f"{table}/_intent")
         write_partitions(pending, table, unit_cols)
         units.write.mode("append").parquet(f"{table}/_done")

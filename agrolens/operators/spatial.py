@@ -67,7 +67,7 @@ def scene_farm_matches(scenes: DataFrame, areas: DataFrame, radius_m: float = AR
 
 
 def clip_pixels(pixels: DataFrame, matches: DataFrame, radius_m: float = AREA_RADIUS_M,
-                rows_per_task: int = ROWS_PER_TASK, hot: DataFrame | None = None) -> DataFrame:
+                rows_per_task: int = ROWS_PER_TASK, hot: DataFrame | None = None, keep=()) -> DataFrame:
     """Pixels of matched scenes whose centre lies in the farm's area.
 
     `matches` holds city, scene_id, lat and lon of the farm. One scene can
@@ -77,9 +77,10 @@ def clip_pixels(pixels: DataFrame, matches: DataFrame, radius_m: float = AREA_RA
     precomputed `hot_key_parts(pixels, ["scene_id"])`. Pixels, the largest
     table, always stay on the shuffle side. The output keeps `_salt` (a
     function of the pixel's position), so per-pixel grouping right after the
-    join needs no further shuffle.
+    join needs no further shuffle. Columns of `matches` named in `keep` are
+    carried along.
     """
-    m = matches.select("city", "scene_id", F.col("lat").alias("_flat"), F.col("lon").alias("_flon"))
+    m = matches.select("city", "scene_id", F.col("lat").alias("_flat"), F.col("lon").alias("_flon"), *keep)
     j = salted_join(pixels, m, "scene_id", rows_per_task=rows_per_task, salt_source=["lat", "lon"],
                     keep_big_unbroadcast=True, hot=hot)
     dlat = radius_m / 6371008.8 * 57.29577951308232 + 1e-6

@@ -68,7 +68,8 @@ def zonal_stats(clipped: DataFrame, max_pixels: int | None = None) -> DataFrame:
 
 def ndvi_scene_series(scenes: DataFrame, pixels: DataFrame, sites: DataFrame, periods=NDVI_PERIODS,
                       cap: int | None = NDVI_CAP, radius_m: float = AREA_RADIUS_M,
-                      rows_per_task: int = ROWS_PER_TASK, keep=(), where: Column | None = None) -> DataFrame:
+                      rows_per_task: int = ROWS_PER_TASK, keep=(), where: Column | None = None,
+                      only: DataFrame | None = None) -> DataFrame:
     """Mean per-pixel NDVI of each kept scene per farm.
 
     Columns: city, scene_id, date ('yyyy-MM-dd' UTC), ndvi_mean (NULL when no
@@ -77,11 +78,14 @@ def ndvi_scene_series(scenes: DataFrame, pixels: DataFrame, sites: DataFrame, pe
     scenes so callers need not join the catalogue again. `where`, a condition
     on the matched scenes, drops scenes after the cap and before any pixel
     is read; a scene's value does not depend on other scenes, so the rows
-    left are those of the full series.
+    left are those of the full series. `only`, a table of city and year, does
+    the same for all other city-years.
     """
     kept = matched_scenes(scenes, sites, periods, cap, radius_m)
     if where is not None:
         kept = kept.where(where)
+    if only is not None:
+        kept = kept.join(only, ["city", "year"], "left_semi")
     stats = zonal_stats(clip_pixels(pixels, kept, radius_m, rows_per_task))
     out = kept.join(stats, ["city", "scene_id"], "left")
     return out.select(
@@ -102,8 +106,5 @@ def valid_pixel_ndvi(scenes: DataFrame, pixels: DataFrame, sites: DataFrame, per
                      rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """Every valid distinct pixel of every kept scene, with city, year and its NDVI."""
     kept = matched_scenes(scenes, sites, periods, cap, radius_m)
-    d = distinct_clipped(clip_pixels(pixels, kept, radius_m, rows_per_task))
-    years = kept.select("city", "scene_id", "year")
-    return d.where(F.col("ndvi").isNotNull()).join(years, ["city", "scene_id"]).select(
-        "city", "year", "scene_id", "ndvi"
-    )
+    d = distinct_clipped(clip_pixels(pixels, kept, radius_m, rows_per_task, keep=["year"]))
+    return d.where(F.col("ndvi").isNotNull()).select("city", "year", "scene_id", "ndvi")

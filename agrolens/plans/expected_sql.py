@@ -673,10 +673,12 @@ WITH {_SERIES}, {_DAILY_WEATHER},
 sc AS (SELECT city, scene_id, CAST(date AS DATE) AS date, ndvi_mean FROM series WHERE ndvi_mean IS NOT NULL),
 ps AS (
   SELECT sc.city, sc.scene_id, sc.ndvi_mean,
-         sum(dw.precipitation_sum) FILTER (WHERE dw.date >= sc.date - 7) AS p7,
-         sum(dw.precipitation_sum) FILTER (WHERE dw.date >= sc.date - 14) AS p14,
-         sum(dw.precipitation_sum) AS p30,
-         avg(dw.temperature_mean) AS t30
+         CASE WHEN count(dw.precipitation_sum) FILTER (WHERE dw.date >= sc.date - 7) = 7
+              THEN sum(dw.precipitation_sum) FILTER (WHERE dw.date >= sc.date - 7) END AS p7,
+         CASE WHEN count(dw.precipitation_sum) FILTER (WHERE dw.date >= sc.date - 14) = 14
+              THEN sum(dw.precipitation_sum) FILTER (WHERE dw.date >= sc.date - 14) END AS p14,
+         CASE WHEN count(dw.precipitation_sum) = 30 THEN sum(dw.precipitation_sum) END AS p30,
+         CASE WHEN count(dw.temperature_mean) = 30 THEN avg(dw.temperature_mean) END AS t30
   FROM sc LEFT JOIN dw ON dw.city = sc.city AND dw.date >= sc.date - 30 AND dw.date < sc.date
   GROUP BY sc.city, sc.scene_id, sc.ndvi_mean)
 SELECT city, count(*) AS scenes,

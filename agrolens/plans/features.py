@@ -72,8 +72,16 @@ def feature_table_resume(spark: SparkSession, data_dir: str, table: str | None =
     whole. A run after completion changes nothing.
     """
     table = table or run_dir(spark, "feature_table_resume")
-    rows = feature_rows(spark, data_dir).withColumn("year", F.year("date"))
-    stored = write_missing_units(spark, rows, table, ["city", "year"], FEATURE_SCHEMA)
+    ensure_utc(spark)
+    ndvi = _export_side(spark, data_dir).withColumn("year", F.year("date"))
+    weather = w.clean_weather(read_table(spark, data_dir, "hourly_records"))
+
+    def rows(missing: DataFrame) -> DataFrame:
+        wanted = ndvi.join(missing, ["city", "year"], "left_semi").drop("year")
+        return join_ndvi_weather(wanted, weather).withColumn("year", F.year("date"))
+
+    units = ndvi.join(weather.select("city", "date").distinct(), ["city", "date"], "left_semi").select("city", "year")
+    stored = write_missing_units(spark, rows, table, ["city", "year"], FEATURE_SCHEMA, candidates=units)
     return stored.select(*FEATURE_COLUMNS)
 
 
@@ -177,13 +185,20 @@ def _corr(x: str, y: str):
     return F.when((F.count_if(F.col(x).isNotNull() & F.col(y).isNotNull()) >= 2) & ~F.isnan(c), c)
 
 
+def complete_window(summary, column: str, days: int):
+    """`summary` of `column` over lags 1 to `days`, NULL unless every one of those days has a value."""
+    value = F.when(F.col("lag") <= days, F.col(column))
+    return F.when(F.count(value) == days, summary(value))
+
+
 def ndvi_weather_lag_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per farm: how scene NDVI follows the weather of the preceding days.
 
     For every scene with a value in the NDVI scene series, precipitation is
     summed over the 7, 14 and 30 days before the scene's day, and temperature
     averaged over the 30 days before, from valid hourly records (exact
-    repeats once). Each scene expands to its 30 preceding days, joined to the
+    repeats once). A window counts only when each of its days has a value, so
+    gaps in the records do not look like dry weather. Each scene expands to its 30 preceding days, joined to the
     daily weather on farm and day, so the work is an equi-join of bounded
     fan-out. Output per farm: scenes and the Pearson correlations, NULL with
     fewer than two pairs or no variance.
@@ -198,8 +213,8 @@ def ndvi_weather_lag_correlation(spark: SparkSession, data_dir: str) -> DataFram
     days = days.withColumn("day", F.date_sub("date", F.col("lag")))
     joined = days.join(daily, ["city", "day"], "left")
     per_scene = joined.groupBy("city", "scene_id", "ndvi_mean").agg(
-        *[F.sum(F.when(F.col("lag") <= k, F.col("precipitation_sum"))).alias(f"precip_{k}d") for k in LAG_WINDOWS],
-        F.avg("temperature_mean").alias("temp_30d"),
+        *[complete_window(F.sum, "precipitation_sum", k).alias(f"precip_{k}d") for k in LAG_WINDOWS],
+        complete_window(F.avg, "temperature_mean", max(LAG_WINDOWS)).alias("temp_30d"),
     )
     return per_scene.groupBy("city").agg(
         F.count("*").alias("scenes"),

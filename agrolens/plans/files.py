@@ -15,13 +15,12 @@ from agrolens.functions.time import hour_day, parse_day
 from agrolens.operators import imagery as im
 from agrolens.operators import requests as rq
 from agrolens.operators import weather as w
-from agrolens.operators.common import latest_by
-from agrolens.operators.sinks import land_images, read_if_exists, write_parquet_layer
+from agrolens.operators.sinks import write_parquet_layer
 from agrolens.operators.sites import farm_points
 from agrolens.plans.features import FEATURE_COLUMNS, join_ndvi_weather, union_periods
 from agrolens.session import ensure_utc
 from agrolens.sources.documents import read_feature_collections, read_json_documents, read_json_records
-from agrolens.sources.fetch import Transport, fetch_payloads
+from agrolens.sources.fetch import IMAGE_TIMEOUT_S, Transport, fetch_payloads
 from agrolens.sources.images import read_images
 from agrolens.sources.schemas import DAILY_RAW, HOURLY_RECORD, NDVI_COLLECTION, TABLES
 
@@ -91,12 +90,13 @@ def ingest_imagery(spark: SparkSession, sites: DataFrame, transport: Transport,
     """Fetch one map tile per farm, add the folder's '*.tif' files, and land a new image snapshot.
 
     Tiles with any status but 200 are skipped; a transport error aborts the
-    run. Same-named files of the previous snapshot (`{out}/snapshot`) are
-    replaced; the new snapshot goes to `{out}/snapshot_next`.
+    run. Each run adds its images to `{out}/images` and rewrites none. The
+    snapshot returned is the latest copy per city and file name over all runs,
+    so an image stays until a later run fetches it again.
     """
     ensure_utc(spark)
     tiles = rq.tile_fetch_requests(rq.tile_requests(farm_points(sites)))
-    fetched = fetch_payloads(tiles, transport, partitions)
+    fetched = fetch_payloads(tiles, transport, partitions, timeout_s=IMAGE_TIMEOUT_S)
     routed = rq.enforce_no_abort(rq.route_image(fetched)).where(F.col("action") == "keep")
     images = routed.select("city", "filename", F.current_timestamp().alias("fetched_at"),
                            F.octet_length("body").cast("bigint").alias("length"), F.col("body").alias("content"))
@@ -104,7 +104,6 @@ def ingest_imagery(spark: SparkSession, sites: DataFrame, transport: Transport,
         local = read_images(spark, tif_dir).select(F.lit(None).cast("string").alias("city"), "filename",
                                                    F.current_timestamp().alias("fetched_at"), "length", "content")
         images = images.unionByName(local)
-    images = latest_by(images.withColumn("_id", F.monotonically_increasing_id()), im.LANDING_KEY,
-                       ["fetched_at", "_id"]).drop("_id")
-    prior = read_if_exists(spark, f"{out}/snapshot")
-    return land_images(images, f"{out}/snapshot_next", prior)
+    images = images.withColumn("file_id", F.monotonically_increasing_id())
+    images.write.mode("append").parquet(f"{out}/images")
+    return im.latest_copies(spark.read.parquet(f"{out}/images")).drop("file_id")

@@ -23,9 +23,9 @@ def imagery_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = Non
                    existing: str | None = None) -> DataFrame:
     """Land accepted image fetches and local '.tif' files, keeping the latest copy per city and file name.
 
-    Writes a new snapshot to `out_dir`/snapshot (replacing same-named files of
-    the `existing` snapshot, when given) and the rejected fetches to
-    `out_dir`/rejected.
+    Writes a new snapshot to `out_dir`/snapshot (carrying over the images of
+    the `existing` snapshot, when given, that have no later copy) and the
+    rejected fetches to `out_dir`/rejected.
     """
     files = _files(spark, data_dir)
     out_dir = out_dir or run_dir(spark, "imagery_ingest")

@@ -16,7 +16,7 @@ from agrolens.operators import weather as w
 from agrolens.operators.sinks import land_archive_responses, write_json_records, write_parquet_layer
 from agrolens.operators.sites import farm_points
 from agrolens.session import ensure_utc
-from agrolens.sources.fetch import Transport, fetch_payloads
+from agrolens.sources.fetch import ARCHIVE_TIMEOUT_S, Transport, fetch_payloads
 from agrolens.sources.tables import read_table
 
 
@@ -41,13 +41,14 @@ def ingest_weather_archive(spark: SparkSession, sites: DataFrame, transport: Tra
                            periods=rq.ARCHIVE_PERIODS, partitions: int = 16) -> DataFrame:
     """Collect weather history per farm and period: land raw responses, then write hourly records.
 
-    Any HTTP or transport error aborts the run before anything is landed.
+    Any HTTP or transport error aborts the run before anything is landed;
+    responses without usable hours are listed in `{root}/quarantine`.
     Responses are stored once (`{root}/responses`) and every later step
     reads the stored table, so task retries never repeat calls downstream.
     """
     farms = farm_points(sites)
     reqs = rq.weather_requests(farms, rq.periods_frame(spark, periods))
-    fetched = fetch_payloads(reqs, transport, partitions)
+    fetched = fetch_payloads(reqs, transport, partitions, timeout_s=ARCHIVE_TIMEOUT_S)
     write_parquet_layer(fetched, f"{root}/responses")
     stored = rq.enforce_no_abort(rq.route_archive(spark.read.parquet(f"{root}/responses")))
     docs = stored.select("city", "start_date", "end_date", F.col("body").cast("string").alias("body"))
@@ -56,6 +57,7 @@ def ingest_weather_archive(spark: SparkSession, sites: DataFrame, transport: Tra
         F.monotonically_increasing_id().alias("landing_id"),
         F.concat(F.lit("/data/raw/weather/"), F.col("path")).alias("path"),
         F.current_timestamp().alias("landed_at"), F.col("body").cast("string").alias("body")))
+    write_parquet_layer(w.landing_quarantine(parsed), f"{root}/quarantine")
     records = w.hourly_rows(parsed.where("valid")).select(
         "city", "timestamp", "temperature", "humidity", "wind_speed", "precipitation")
     write_json_records(records.withColumn("year", F.substring("timestamp", 1, 4)), f"{root}/records",

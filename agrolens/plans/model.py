@@ -12,16 +12,19 @@ from __future__ import annotations
 import math
 
 from pyspark.ml import Pipeline
-from pyspark.ml.feature import Imputer, OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher, Imputer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from agrolens.plans.features import feature_table_daily
+from agrolens.session import shared_dir
 
 WEATHER_FEATURES = ["temperature_mean", "humidity_mean", "wind_speed_mean", "precipitation_sum"]
 # Share of farm-days held out for scoring, in percent.
 HOLDOUT_PERCENT = 20
+# Slots farm names are hashed into, so the model's size does not grow with the number of farms.
+CITY_SLOTS = 512
 
 
 def training_rows(daily: DataFrame) -> DataFrame:
@@ -39,8 +42,7 @@ def ndvi_model_pipeline() -> Pipeline:
     filled = [f"{c}_f" for c in WEATHER_FEATURES]
     return Pipeline(stages=[
         Imputer(inputCols=WEATHER_FEATURES, outputCols=filled, strategy="mean"),
-        StringIndexer(inputCol="city", outputCol="city_idx", handleInvalid="keep"),
-        OneHotEncoder(inputCols=["city_idx"], outputCols=["city_vec"], handleInvalid="keep"),
+        FeatureHasher(inputCols=["city"], outputCol="city_vec", numFeatures=CITY_SLOTS),
         VectorAssembler(inputCols=filled + ["season_sin", "season_cos", "city_vec"], outputCol="features",
                         handleInvalid="keep"),
         LinearRegression(featuresCol="features", labelCol="label", regParam=0.01, elasticNetParam=0.0),
@@ -53,12 +55,12 @@ def ndvi_from_weather_model(spark: SparkSession, data_dir: str) -> DataFrame:
     Columns: city, date, ndvi_mean (observed), prediction, residual and
     baseline (the training mean NDVI, the no-skill reference).
     """
-    rows = training_rows(feature_table_daily(spark, data_dir)).persist()
+    shared_dir(spark)
+    rows = training_rows(feature_table_daily(spark, data_dir)).checkpoint()
     train = rows.where(F.col("split") == "train")
     holdout = rows.where(F.col("split") == "holdout")
     if train.limit(1).count() == 0:
         empty = "city string, date date, ndvi_mean double, prediction double, residual double, baseline double"
-        rows.unpersist()
         return spark.createDataFrame([], empty)
     model = ndvi_model_pipeline().fit(train)
     baseline = train.agg(F.avg("label").alias("baseline"))

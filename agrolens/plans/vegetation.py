@@ -244,13 +244,16 @@ def extend_ndvi_series(spark: SparkSession, scenes: DataFrame, pixels: DataFrame
     """Append to the NDVI series table at `table` only the city-years it lacks.
 
     The table is partitioned by city and year; see `write_missing_units` for
-    how interrupted runs are detected and redone.
+    how interrupted runs are detected and redone. Pixels are joined only for
+    scenes of the missing city-years.
     """
-    series = veg.ndvi_scene_series(scenes, pixels, sites, periods, cap).withColumn(
-        "year", F.substring("date", 1, 4).cast("int")
-    )
+    def series(missing: DataFrame) -> DataFrame:
+        rows = veg.ndvi_scene_series(scenes, pixels, sites, periods, cap, only=missing)
+        return rows.withColumn("year", F.substring("date", 1, 4).cast("int"))
+
+    units = veg.matched_scenes(scenes, sites, periods).select("city", "year").distinct()
     schema = "city string, scene_id bigint, date string, ndvi_mean double, pixel_count bigint, year int"
-    stored = write_missing_units(spark, series, table, ["city", "year"], schema)
+    stored = write_missing_units(spark, series, table, ["city", "year"], schema, candidates=units)
     return stored.select("city", "scene_id", "date", "ndvi_mean", "pixel_count")
 
 

@@ -145,6 +145,25 @@ def hourly_table_merge(spark: SparkSession, data_dir: str, table: str | None = N
     return merge_landed_hourly(spark, landings, table).select(*RECORD_COLUMNS, "landing_id")
 
 
+def refresh_hourly_records(spark: SparkSession, stored: DataFrame, landings: DataFrame, table: str) -> DataFrame:
+    """`stored` hourly records brought up to date with all landings handed over so far.
+
+    New landings are merged into `table` (see `merge_landed_hourly`); each run
+    may pass only its own. Hours that a valid landing offers come from there;
+    all other stored rows stay as they are, with a NULL landing_id.
+    """
+    landed = merge_landed_hourly(spark, landings, table).select(*RECORD_COLUMNS, "landing_id")
+    kept = stored.select(*RECORD_COLUMNS).join(landed.select("city", "timestamp"), ["city", "timestamp"], "left_anti")
+    return landed.unionByName(kept.withColumn("landing_id", F.lit(None).cast("bigint")))
+
+
+def hourly_records_refresh(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """The collected hourly records with newly landed responses merged in and nothing else lost."""
+    landings = _table(spark, data_dir, "weather_landing")
+    table = table or run_dir(spark, "hourly_records_refresh")
+    return refresh_hourly_records(spark, _table(spark, data_dir, "hourly_records"), landings, table)
+
+
 def landing_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every landing with its city, period, hour count, first defect found and whether it is the latest."""
     landings = _table(spark, data_dir, "weather_landing")

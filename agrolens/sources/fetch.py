@@ -8,6 +8,8 @@ lets tests run without a network.
 
 from __future__ import annotations
 
+import queue
+import threading
 from collections.abc import Callable, Iterator
 
 import pandas as pd
@@ -23,12 +25,44 @@ RESPONSE_FIELDS = [
 ]
 
 
+# Longest wait for one answer, in seconds.
+ARCHIVE_TIMEOUT_S = 30
+IMAGE_TIMEOUT_S = 20
+
+
+def call_within(transport: Transport, url: str, timeout_s: float | None):
+    """`transport(url)`, or TimeoutError when it takes longer than `timeout_s`.
+
+    The call runs in a thread of its own that a hanging service cannot keep
+    the task waiting for.
+    """
+    if timeout_s is None:
+        return transport(url)
+    answers = queue.SimpleQueue()
+
+    def run():
+        try:
+            answers.put((transport(url), None))
+        except Exception as exc:
+            answers.put((None, exc))
+
+    threading.Thread(target=run, daemon=True).start()
+    try:
+        answer, exc = answers.get(timeout=timeout_s)
+    except queue.Empty:
+        raise TimeoutError(url) from None
+    if exc is not None:
+        raise exc
+    return answer
+
+
 def fetch_payloads(requests: DataFrame, transport: Transport, partitions: int | None = None,
-                   url_col: str = "url") -> DataFrame:
+                   url_col: str = "url", timeout_s: float | None = None) -> DataFrame:
     """Add status, body and error to every request row by calling `transport(url)`.
 
     A transport exception becomes a row with NULL status and the exception's
-    class name as error; it never fails the task. Task retries repeat calls,
+    class name as error; it never fails the task. So does a call without an
+    answer after `timeout_s` seconds (by default calls may take any time). Task retries repeat calls,
     so callers store the result once and branch from the stored table.
     """
     schema = T.StructType(list(requests.schema.fields) + RESPONSE_FIELDS)
@@ -40,7 +74,7 @@ def fetch_payloads(requests: DataFrame, transport: Transport, partitions: int |
             statuses, bodies, errors = [], [], []
             for url in pdf[url_col]:
                 try:
-                    status, body, error = transport(url)
+                    status, body, error = call_within(transport, url, timeout_s)
                 except Exception as exc:  # a transport failure is data, not a crash
                     status, body, error = None, None, type(exc).__name__
                 statuses.append(status)

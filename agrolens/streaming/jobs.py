@@ -19,7 +19,7 @@ from agrolens.operators import vegetation as veg
 from agrolens.operators import weather as w
 from agrolens.operators.common import hot_key_parts, latest_by
 from agrolens.operators.spatial import clip_pixels
-from agrolens.session import ensure_utc
+from agrolens.session import ensure_utc, shared_dir
 from agrolens.sources.schemas import TABLES
 from agrolens.streaming.batches import merged_view, read_batches, run_available, write_batch
 
@@ -146,19 +146,36 @@ def landing_records_view(spark: SparkSession, table: str) -> DataFrame | None:
 
 # --- NDVI of arriving scenes --------------------------------------------------------------------------
 
+# Scene ids (8 bytes each) up to which a micro-batch's ids are broadcast to the pixel scan.
+MAX_BROADCAST_SCENES = 1_000_000
+
+
+def pixels_of(pixels: DataFrame, scenes: DataFrame) -> DataFrame:
+    """The pixels of `scenes`, or a superset within their range of ids when there are too many to broadcast.
+
+    The range reaches the Parquet scan, which skips row groups outside it.
+    """
+    ids = scenes.select("scene_id").distinct()
+    low, high, n = ids.agg(F.min("scene_id"), F.max("scene_id"), F.count("*")).first()
+    near = pixels.where(F.col("scene_id").between(low, high))
+    return near.join(F.broadcast(ids), "scene_id", "left_semi") if n <= MAX_BROADCAST_SCENES else near
+
+
 def scene_ndvi_stream(spark: SparkSession, source: str, pixels: DataFrame, sites: DataFrame, table: str,
                       checkpoint: str, max_files: int | None = None) -> None:
     """NDVI per farm for each scene as the catalogue receives it, late scenes included.
 
     Pixels and the farm list are static tables. Each scene is matched and
     summarised in the micro-batch that brings it; no date filter or cap.
-    The pixel table's crowded scenes are found once, not per micro-batch.
+    The pixel table's crowded scenes are found once, not per micro-batch, and
+    only pixels of the micro-batch's own scenes are shuffled.
     """
+    shared_dir(spark)
     hot = hot_key_parts(pixels, ["scene_id"]).persist()
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        kept = veg.matched_scenes(batch, sites)
-        stats = veg.zonal_stats(clip_pixels(pixels, kept, hot=hot))
+        kept = veg.matched_scenes(batch, sites).checkpoint()
+        stats = veg.zonal_stats(clip_pixels(pixels_of(pixels, kept), kept, hot=hot))
         out = kept.join(stats, ["city", "scene_id"], "left").select(
             "city", "scene_id", format_day("acquired_at").alias("date"), "ndvi_mean",
             F.coalesce(F.col("valid_pixels"), F.lit(0)).cast("bigint").alias("pixel_count"),

@@ -153,12 +153,12 @@ def test_image_snapshot_replaces_same_names_only(spark, out):
 
     from agrolens.operators.sinks import land_images
 
-    schema = "city string, filename string, fetched_at timestamp, length bigint, content binary"
+    schema = "city string, filename string, fetched_at timestamp, file_id bigint, length bigint, content binary"
     t0, t1 = dt.datetime(2024, 1, 1), dt.datetime(2024, 2, 1)
-    old = spark.createDataFrame([("A", "a.jpg", t0, 1, b"1"), (None, "x.tif", t0, 1, b"2"), ("B", "b.jpg", t0, 1, b"3")],
+    old = spark.createDataFrame([("A", "a.jpg", t0, 1, 1, b"1"), (None, "x.tif", t0, 2, 1, b"2"), ("B", "b.jpg", t1, 3, 1, b"3")],
                                 schema)
     land_images(old, f"{out}/v1")
-    new = spark.createDataFrame([("A", "a.jpg", t1, 2, b"44"), (None, "x.tif", t1, 2, b"55")], schema)
+    new = spark.createDataFrame([("A", "a.jpg", t1, 4, 2, b"44"), (None, "x.tif", t1, 5, 2, b"55"), ("B", "b.jpg", t0, 6, 2, b"66")], schema)
     snap = land_images(new, f"{out}/v2", spark.read.parquet(f"{out}/v1"))
     got = sorted((r.city or "", r.filename, bytes(r.content)) for r in snap.collect())
     assert got == [("", "x.tif", b"55"), ("A", "a.jpg", b"44"), ("B", "b.jpg", b"3")]
