@@ -4,7 +4,8 @@ A corpus is too large for one suffix array. Each window of `length` bytes is
 therefore filed under its smallest fingerprint of 32 bytes: equal windows
 have the same one, at the same place. Neighbouring windows mostly share it
 and travel as one segment. Only segments that meet others under their
-fingerprint are sorted, a bounded lot at a time.
+fingerprint are sorted, a bounded lot at a time. Where a passage has too many
+different surroundings for one lot, its segments are first cut finer.
 """
 
 from __future__ import annotations
@@ -23,11 +24,14 @@ from agrolens.llm.common import free_names, stored
 GRAM = 32
 # Windows of a text that are cut up at a time, and segments that are sorted together.
 STRETCH, LOT = 1 << 22, 400
+# Different segments of one fingerprint above which they are cut into runs of at most STEP windows.
+CROWD, STEP = 3000, 16
+RUN = "row bigint, start bigint, windows bigint, print bigint, same bigint"
 RANDOM = np.random.default_rng(17).integers(1, 2**63, 256, dtype=np.uint64)
 
 
-def segments(text: bytes, length: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """First window, number of windows and fingerprint of each segment of `text`."""
+def segments(text: bytes, length: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """First window, number of windows, fingerprint and its place for each segment of `text`."""
     whole, span = np.frombuffer(text, np.uint8), length - GRAM + 1
     for base in range(0, len(whole) - length + 1, STRETCH):
         part = whole[base : base + STRETCH + length - 1]
@@ -46,7 +50,22 @@ def segments(text: bytes, length: int) -> Iterator[tuple[np.ndarray, np.ndarray,
         back = np.minimum.accumulate(blocks[:, ::-1], axis=1)[:, ::-1].ravel()
         place = (np.minimum(back[:n], onward[span - 1 : span - 1 + n]) & np.uint64(2**24 - 1)).astype(np.int64)
         first = np.concatenate([[0], np.flatnonzero(np.diff(place)) + 1])
-        yield base + first, np.diff(np.append(first, n)), h[place[first]].view(np.int64)
+        yield base + first, np.diff(np.append(first, n)), h[place[first]].view(np.int64), base + place[first]
+
+
+def finer(piece: bytes, count: int, length: int, step: int) -> Iterator[tuple[int, int, int]]:
+    """First window, number of windows and key of the parts of a segment with `count` windows, at most `step` in each.
+
+    Windows are grouped by their distance from the fingerprint's place, and the
+    key is a hash of the bytes that all windows of a group share. Equal windows
+    get equal keys; segments that only share a passage mostly part.
+    """
+    place = int(next(segments(piece, length))[3][0])
+    for group in range((place - count + 1) // step, place // step + 1):
+        last = place - group * step
+        first = last - step + 1
+        start = max(0, first)
+        yield start, min(count - 1, last) - start + 1, xxhash.xxh3_64_intdigest(piece[last : first + length], group + 1)
 
 
 def repeated_windows(pieces: list[bytes], counts: np.ndarray, length: int) -> list[np.ndarray]:
@@ -109,21 +128,60 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
         for batch in batches:
             for row, value in zip(batch.column(0).to_pylist(), batch.column(1)):
                 text = (value.as_py() or "").encode("utf-8", "replace")
-                for start, n, print_ in segments(text, length):
+                for start, n, print_, _ in segments(text, length):
                     same = [xxhash.xxh3_64_intdigest(text[a : a + k + length - 1]) for a, k in zip(start.tolist(), n.tolist())]
                     yield pa.RecordBatch.from_arrays([pa.array(np.full(len(start), row)), pa.array(start), pa.array(n), pa.array(print_), pa.array(np.array(same, np.uint64).view(np.int64))], ["row", "start", "windows", "print", "same"])
 
-    runs = stored(docs.mapInArrow(cut, "row bigint, start bigint, windows bigint, print bigint, same bigint"), "substring-segments")
+    return repeats_among(stored(docs.mapInArrow(cut, RUN), "substring-segments"), docs, length)
+
+
+def repeats_among(runs: DataFrame, docs: DataFrame, length: int, step: int = STEP) -> DataFrame:
+    """Columns row, start, windows: windows of the segments `runs` that also occur elsewhere among them.
+
+    Where too many different segments meet, they are cut into runs of `step`
+    windows; those that are still too many are cut into single windows, which
+    are alike or do not meet, so no task ever compares a crowd.
+    """
     met = runs.groupBy("print").agg(F.count("*").alias("_n"), F.min("same").alias("_a"), F.max("same").alias("_b")).where("_n > 1")
     met = stored(runs.join(met.select("print", (F.col("_a") != F.col("_b")).alias("differ")), "print"), "substring-met")
     kinds = met.groupBy("print", "same").agg(F.count("*").alias("copies"), F.first("differ").alias("differ"), F.min(F.struct("row", "start", "windows")).alias("one"))
     kinds = stored(kinds.where("copies > 1 or differ"), "substring-kinds")
-    whole = met.join(kinds.where("copies > 1").select("print", "same"), ["print", "same"]).select("row", "start", "windows")
+    found = met.join(kinds.where("copies > 1").select("print", "same"), ["print", "same"]).select("row", "start", "windows")
+
+    different = kinds.where("differ")
+    crowds = stored(different.groupBy("print").count().where(F.col("count") > CROWD).select("print"), "substring-crowds")
+    if not crowds.isEmpty():
+        def cut_finer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                out = []
+                for r in batch.to_pylist():
+                    for at, n, key in finer(r["piece"], r["windows"], length, step):
+                        out.append((r["row"], r["start"] + at, n, key, xxhash.xxh3_64_intdigest(r["piece"][at : at + n + length - 1])))
+                row, start, windows, *hashes = zip(*out) if out else [()] * 5
+                yield pa.RecordBatch.from_arrays([*(pa.array(x, pa.int64()) for x in (row, start, windows)), *(pa.array(np.array(x, np.uint64).view(np.int64)) for x in hashes)],
+                                                 ["row", "start", "windows", "print", "same"])
+
+        parts = with_texts(different.join(crowds, "print", "left_semi"), docs, length).mapInArrow(cut_finer, RUN)
+        found = found.unionByName(repeats_among(stored(parts, "substring-parts"), docs, length, 1))
+        different = different.join(crowds, "print", "left_anti")
 
-    # One text for each different segment that met another.
-    wanted = kinds.where("differ").groupBy("one.row").agg(F.collect_list(F.struct("print", "copies", "one.start", "one.windows")).alias("wanted"))
+    def compare(lot: pd.DataFrame) -> pd.DataFrame:
+        out = []
+        for row, copies, start, hit in zip(lot["row"], lot["copies"], lot["start"], repeated_windows(list(lot["piece"]), lot["windows"].to_numpy(), length)):
+            if copies == 1 and hit.any():
+                turns = np.flatnonzero(np.diff(np.concatenate([[0], hit.astype(np.int8), [0]])))
+                out += [(row, start + a, b - a) for a, b in turns.reshape(-1, 2)]
+        return pd.DataFrame(out, columns=["row", "start", "windows"], dtype="int64")
+
+    lots = max(1, -(-different.count() // LOT))
+    lot = F.pmod(F.xxhash64("print"), F.lit(lots))
+    return found.unionByName(with_texts(different, docs, length).groupBy(lot).applyInPandas(compare, "row bigint, start bigint, windows bigint"))
+
+
+def with_texts(kinds: DataFrame, docs: DataFrame, length: int) -> DataFrame:
+    """One segment of each of the `kinds`, with its bytes as `piece`."""
+    wanted = kinds.groupBy("one.row").agg(F.collect_list(F.struct("print", "copies", "one.start", "one.windows")).alias("wanted"))
     wanted = stored(wanted.withColumnRenamed("row", "_row"), "substring-wanted")
-    n = wanted.agg(F.sum(F.size("wanted"))).first()[0] or 0
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -133,19 +191,7 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
                                                  schema=pa.schema([("row", pa.int64()), ("print", pa.int64()), ("copies", pa.int64()), ("start", pa.int64()), ("windows", pa.int64()), ("piece", pa.binary())]))
 
     once = docs.join(wanted, F.col("row") == F.col("_row")).select("row", "text", "wanted")
-    pieces = once.mapInArrow(fetch, "row bigint, print bigint, copies bigint, start bigint, windows bigint, piece binary")
-
-    def compare(lot: pd.DataFrame) -> pd.DataFrame:
-        out = []
-        for row, copies, start, hit in zip(lot["row"], lot["copies"], lot["start"], repeated_windows(list(lot["piece"]), lot["windows"].to_numpy(), length)):
-            if copies == 1 and hit.any():
-                turns = np.flatnonzero(np.diff(np.concatenate([[0], hit.astype(np.int8), [0]])))
-                out += [(row, start + a, b - a) for a, b in turns.reshape(-1, 2)]
-        return pd.DataFrame(out, columns=["row", "start", "windows"], dtype="int64")
-
-    lots = max(1, -(-n // LOT))
-    part = pieces.groupBy(F.pmod(F.xxhash64("print"), F.lit(lots))).applyInPandas(compare, "row bigint, start bigint, windows bigint")
-    return whole.unionByName(part)
+    return once.mapInArrow(fetch, "row bigint, print bigint, copies bigint, start bigint, windows bigint, piece binary")
 
 
 def remove_repeats(docs: DataFrame, length: int = 400, key: str = "doc_id", text: str = "text") -> DataFrame:

@@ -96,7 +96,9 @@ def test_similar_sets_share_a_signature(size):
         assert np.intersect1d(neardup.signatures(a), neardup.signatures(b)).size or not gone and (a == b).all()
 
 
-def test_repeated_passages_match_brute_force(docs, empty):
+@pytest.mark.parametrize("crowd", [substrings.CROWD, 2, 0])
+def test_repeated_passages_match_brute_force(docs, empty, crowd, monkeypatch):
+    monkeypatch.setattr(substrings, "CROWD", crowd)  # above it, segments are cut finer
     length, count = 100, Counter()
     raw = [(t or "").encode() for t in TEXTS]
     for b in raw:
