@@ -29,6 +29,17 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def spread_join(rows: DataFrame, small: DataFrame, on: str, by: str, parts: int = 16) -> DataFrame:
+    """`rows` left-joined with `small`, which has one row per key `on`.
+
+    Rows that share a key are dealt to `parts` tasks by the column `by`, so a
+    key that very many rows have does not land in one task.
+    """
+    part = F.pmod(F.xxhash64(by), F.lit(parts)).cast("int")
+    spread = small.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+    return rows.withColumn("_part", part).join(spread, [on, "_part"], "left").drop("_part")
+
+
 def free_names(df: DataFrame, *names: str) -> list[str]:
     """`names`, each with underscores in front until no column of `df` has it (in any case)."""
     taken = {c.lower() for c in df.columns}

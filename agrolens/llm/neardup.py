@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from agrolens.llm.common import stored
+from agrolens.llm.common import spread_join, stored
 from agrolens.llm.graph import components
 
 WORDS = 5
@@ -33,7 +33,7 @@ GROUPS = 28
 # Smallest hashes of a set that are kept to estimate its similarity to others,
 # and the estimate from which two sets are taken to belong to one cluster.
 SKETCH, AKIN = 128, 0.45
-# Candidates compared in one task: a larger cluster is compared block by block.
+# Sets in a block: a task compares at most two blocks of a cluster.
 BLOCK = 100
 
 
@@ -56,6 +56,10 @@ def shingles(text: str | None) -> np.ndarray:
     return np.unique(mix(out))
 
 
+def set_key(elements: np.ndarray) -> int:
+    return xxhash.xxh3_64_intdigest(elements.tobytes()) - 2**63
+
+
 @lru_cache(maxsize=None)
 def band(i: int) -> tuple[int, int]:
     """Smallest and largest set size of band i."""
@@ -137,7 +141,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
                 s = shingles(t.as_py())
                 n.append(len(s))
                 least.append((s[:SKETCH] >> np.uint64(32)).astype(np.uint32).view(np.int32))  # the set is sorted
-                node.append(xxhash.xxh3_64_intdigest(s.tobytes()) - 2**63 if len(s) else None)
+                node.append(set_key(s) if len(s) else None)
                 signed.append([] if node[-1] in seen else signatures(s).view(np.int64))  # copies in a task sign once
                 if len(seen) < 1_000_000:
                     seen.add(node[-1])
@@ -158,24 +162,55 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     shared = F.transform(F.array_intersect("x", "y"), lambda v: F.shiftrightunsigned(v.cast("bigint") * 4294967296, 32))
     clusters = components(both.where(F.size(F.array_intersect(union, shared)) >= AKIN * F.size(union)).select("a", "b"))
 
-    # One document of each candidate set, by cluster; clusters over BLOCK sets are laid out as pairs of blocks.
-    first = sets.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("first"))
-    sizes = clusters.groupBy(F.col("root").alias("cluster")).agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    chosen = stored(clusters.join(first, "node").join(sizes, F.col("root") == F.col("cluster")).select("node", "cluster", "blocks", "first"), "near-candidates")
-    chosen = F.broadcast(chosen) if chosen.count() <= 2_000_000 else chosen  # about 60 MB
-    own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    texts = rows.join(chosen, F.col("doc_id") == F.col("first")).dropDuplicates(["node"]).select("node", "cluster", "text", own.alias("own"), other.alias("other"))
-    pairs = texts.select("node", "text", "cluster", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
+    copies = stored(sets.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies")), "near-copies")
+    members = stored(clusters.select("node", F.col("root").alias("cluster")).join(copies.select("node", "first"), "node"), "near-members")
+
+    # Every member is compared with those of its own block and of the cluster's first one. That joins most of a
+    # cluster, and only what is still apart from the cluster's largest part is then compared with all others.
+    blocks = members.groupBy("cluster").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    deal = lambda count: F.pmod(F.xxhash64("node"), F.col(count)).cast("int")
+    dealt = members.join(stored(blocks, "near-blocks"), "cluster").select("node", "first", "cluster", deal("blocks").alias("own"), F.lit(1).alias("front"), "blocks")
+    found = stored(links_between_blocks(rows, dealt), "near-links")
+    roots = components(found)
+
+    parts = members.join(roots, "node", "left").withColumn("part", F.coalesce("root", "node")).drop("root")
+    sizes = parts.groupBy("cluster", "part").agg(F.count("*").alias("n"))
+    largest = sizes.groupBy("cluster").agg(F.max(F.struct("n", "part")).alias("top"), F.sum("n").alias("total")).where(f"total > {BLOCK} and total > top.n")
+    largest = stored(largest.select("cluster", F.col("top.part").alias("largest"), F.ceil((F.col("total") - F.col("top.n")) / BLOCK).cast("int").alias("front"),
+                                    F.ceil(F.col("top.n") / BLOCK).cast("int").alias("behind")), "near-largest")
+    if not largest.isEmpty():
+        own = F.when(F.col("part") == F.col("largest"), F.col("front") + deal("behind")).otherwise(deal("front"))
+        apart = parts.join(largest, "cluster").select("node", "first", "cluster", own.alias("own"), "front", (F.col("front") + F.col("behind")).alias("blocks"))
+        roots = components(found.unionByName(links_between_blocks(rows, apart)))
+
+    least = stored(roots.join(copies, "node").groupBy("root").agg(F.min("first").alias("component_id")), "near-least")
+    linked = spread_join(roots, least, "root", "node").select("node", "component_id")
+    named = copies.join(linked, "node", "left").where("copies > 1 or component_id is not null")
+    named = stored(named.select("node", F.coalesce("component_id", "first").alias("component_id")), "near-named")
+    return spread_join(sets.select("doc_id", "n_shingles", "node"), named, "node", "doc_id").select(
+        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+
+
+def links_between_blocks(rows: DataFrame, members: DataFrame) -> DataFrame:
+    """Links (a, b) between sets of a cluster, found block by block.
+
+    `members` has node, first (a document with that set), cluster, own (its
+    block), front and blocks. The first `front` of a cluster's `blocks` blocks
+    are compared with all, the others with those and within themselves.
+    """
+    members = stored(members, "near-dealt")
+    members = F.broadcast(members) if members.count() <= 1_000_000 else members  # about 60 MB
+    # An id can come with several texts: all are sent, and the one that makes the set is used.
+    texts = rows.join(members, F.col("doc_id") == F.col("first")).withColumn("hash", F.xxhash64("text")).dropDuplicates(["node", "hash"])
+    other = F.explode(F.sequence(F.lit(0), F.when(F.col("own") < F.col("front"), F.col("blocks")).otherwise(F.col("front")) - 1))
+    pairs = texts.select("node", "text", "cluster", "own", other.alias("other"))
+    pairs = pairs.select("node", "text", "cluster", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
-        found = links(group["node"].to_numpy(), [shingles(t) for t in group["text"]])
-        return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
+        sets = {n: s for n, s in zip(group["node"], map(shingles, group["text"])) if n == set_key(s)}
+        return pd.DataFrame(links(np.array([*sets]), [*sets.values()]) if sets else [], columns=["a", "b"], dtype="int64")
 
-    roots = components(pairs.groupBy("cluster", "low", "high").applyInPandas(compare, "a bigint, b bigint"))
-    named = sets.select("doc_id", "n_shingles", "node").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    least = named.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("component_id"))
-    return named.join(least, "root", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+    return pairs.groupBy("cluster", "low", "high").applyInPandas(compare, "a bigint, b bigint")
 
 
 def keep_one_of_each(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:

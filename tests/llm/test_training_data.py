@@ -70,22 +70,52 @@ def test_perfect_hash_numbers_keys_without_gaps():
     assert sorted(linededup.PerfectHash.build(np.unique(keys)).numbers(np.unique(keys))) == list(range(len(np.unique(keys))))
 
 
-def test_near_copies_match_brute_force(docs, empty):
+def groups_by_brute_force(texts):
+    """Set size and smallest linked position of each text."""
     sets = []
-    for text in TEXTS:
+    for text in texts:
         w = (text or "").encode().lower().split()
         sets.append({tuple(w[i : i + 5]) for i in range(max(1, len(w) - 4))} if w else set())
     root = list(range(len(sets)))
-    for _ in sets:
-        for a in root[:]:
-            for b, y in enumerate(sets):
-                if sets[a] and y and 100 * len(sets[a] & y) >= 80 * len(sets[a] | y):
-                    root = [min(root[a], root[b]) if r in (root[a], root[b]) else r for r in root]
+    for a, x in enumerate(sets):
+        for b, y in enumerate(sets[:a]):
+            if x and y and 100 * len(x & y) >= 80 * len(x | y):
+                root = [min(root[a], root[b]) if r in (root[a], root[b]) else r for r in root]
+    return {i: (len(s), r) for i, (s, r) in enumerate(zip(sets, root))}
+
+
+def test_near_copies_match_brute_force(docs, empty):
     got = {r.doc_id: (r.n_shingles, r.component_id) for r in neardup.near_duplicates(docs).collect()}
-    assert got == {i: (len(s), root[i]) for i, s in enumerate(sets)}
+    assert got == groups_by_brute_force(TEXTS)
     assert neardup.near_duplicates(empty).count() == 0
 
 
+def test_near_copies_in_clusters_of_many_blocks(spark, monkeypatch):
+    monkeypatch.setattr(neardup, "BLOCK", 3)
+    # Made-up texts: each follows another of its family with a few words changed, so that links form chains and islands.
+    rng = np.random.default_rng(8)
+    texts = []
+    for family in range(3):
+        texts.append([f"w{family}x{i}" for i in range(150)])
+        for _ in range(30):
+            changed = list(texts[rng.integers(31 * family, len(texts))])
+            for at in rng.integers(0, 150, rng.integers(1, 6)):
+                changed[at] = f"new{rng.integers(10**9)}"
+            texts.append(changed)
+    texts = [" ".join(t) for t in texts]
+    want = groups_by_brute_force(texts)
+    assert 3 < len({root for _, root in want.values()}) < len(texts)
+    got = neardup.near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string"))
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in got.collect()} == want
+
+
+def test_an_id_with_several_texts_links_by_each(spark):
+    other = " ".join(f"other{i}" for i in range(60))
+    rows = [(1, BASE), (1, other), (2, BASE + " more"), (3, other + " more"), (3, other + " more")]
+    got = neardup.near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string"))
+    assert sorted((r.doc_id, r.component_id) for r in got.collect()) == [(1, 1), (1, 1), (2, 1), (3, 1), (3, 1)]
+
+
 @pytest.mark.parametrize("size", [5, 9, 23, 60, 250, 900])
 def test_similar_sets_share_a_signature(size):
     rng = np.random.default_rng(size)
