@@ -21,7 +21,9 @@ from agrolens.llm.common import free_names, stored
 TOKEN = re.compile(r"""<(?:!--(?P<note>.*?)(?:-->|\Z)|(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*)(?P<attributes>(?:"[^"]*"|'[^']*'|[^'">])*+)>|[!?][^>]*>)""", re.S)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
 # Elements whose content is never text of the page.
-HIDDEN = frozenset("head title script style noscript template svg math iframe object select textarea button canvas audio video".split())
+HIDDEN = frozenset("title script style noscript template svg math iframe object select textarea button canvas audio video".split())
+# Those whose content is not markup: it ends at the first end tag of their own.
+RAW_END = {t: re.compile(rf"</{t}(?=[\s/>])", re.I) for t in "title script style noscript iframe textarea".split()}
 # Elements that do not interrupt a line of text.
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 # Elements that may hold the article, and whose names make up a path.
@@ -32,10 +34,22 @@ NOT_TEXT = re.compile(r"(?:^|[^a-z])(?:ads?|advert\w*|banner|breadcrumbs?|commen
                       r"|notices?|pagination|popup|promo\w*|related|replies|respond|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:[^a-z]|$)")
 
 
+def tokens(html: str) -> Iterator[re.Match[str]]:
+    """Tags and comments in order, none from within scripts and other content that is not markup."""
+    at = 0
+    while m := TOKEN.search(html, at):
+        yield m
+        at = m.end()
+        own_end = None if m["end"] or (m["attributes"] or "").endswith("/") else RAW_END.get((m["tag"] or "").lower())
+        if own_end:
+            end = own_end.search(html, at)
+            at = end.start() if end else len(html)
+
+
 def blocks(html: str) -> list[tuple[str, bool, str, int]]:
     """The page's lines of text: path of containers, whether one of them surrounds an article, text, and characters in links."""
     out, stack, pieces = [], [], []
-    path, outside, links, hidden, at, link_from = "/page", False, 0, None, 0, None
+    path, outside, links, hidden, depth, at, link_from = "/page", False, 0, None, 0, 0, None
 
     def close() -> None:
         nonlocal links
@@ -46,12 +60,13 @@ def blocks(html: str) -> list[tuple[str, bool, str, int]]:
             pieces.clear()
         links = 0
 
-    for m in TOKEN.finditer(html):
+    for m in tokens(html):
         tag = (m["tag"] or "").lower()
-        if hidden:  # only its own end tag counts
-            if not (m["end"] and tag == hidden):
-                continue
-            hidden, at = None, m.end()
+        if hidden:  # only its own end tag counts, after those of the same elements within
+            if tag == hidden and not (m["attributes"] or "").endswith("/"):
+                depth += -1 if m["end"] else 1
+                if not depth:
+                    hidden, at = None, m.end()
             continue
         if m.start() > at:
             pieces.append(html[at : m.start()])
@@ -66,7 +81,7 @@ def blocks(html: str) -> list[tuple[str, bool, str, int]]:
             continue
         close()
         if tag in HIDDEN and not m["end"]:
-            hidden = None if m["attributes"].endswith("/") else tag
+            hidden, depth = None if m["attributes"].endswith("/") else tag, 1
         elif tag in CONTAINERS:
             if not m["end"]:
                 names = " ".join(x.strip("\"'") for x in NAMES.findall(m["attributes"])).lower()

@@ -213,3 +213,11 @@ def test_main_text_leaves_out_what_surrounds_the_article(spark):
     rows = [("http://a.example/1", html), ("http://a.example/2", ""), (None, None), ("x", "<p>Only a < b")]
     got = [r.main_text for r in pages.extract_main_text(spark.createDataFrame(rows, "url string, html string").coalesce(1)).collect()]
     assert sorted(got) == sorted(["Title & more First bolder line next Last paragraph of the article", "", "", "Only a < b"])
+
+
+def test_main_text_goes_on_after_scripts_and_an_open_head():
+    # Made-up pages.
+    script = "<script>for(i=0;i<n;i++){f()}</script>"
+    page = f"<html><head><title>T</title>{script}<body><article><p>Before</p>{script}<p>After</p><svg><svg></svg>hidden</svg><p>End</p>{script}</article>"
+    assert pages.main_text(page, None) == "Before After End"
+    assert pages.main_text("<p>Text</p><SCRIPT>if (a<b) '</scripts>'</Script ><p>more</p><style>p{}", None) == "Text more"
