@@ -1,8 +1,9 @@
 """Main text of web pages by consensus of each host's pages.
 
-Pages of a host share a layout. Each page scores its containers and votes
-for the path (tags and classes, numbers left out) of the best; a host's most
-voted path then decides what is extracted from all its pages.
+Pages of a host share a layout. Each page votes for the path (tags and
+classes, numbers left out) of the innermost container that holds its article
+as a whole; a host's most voted path then decides what is extracted from its
+pages, unless a page has more of its article around that path.
 """
 
 from __future__ import annotations
@@ -30,6 +31,9 @@ INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font
 CONTAINERS = frozenset("body main article section div nav aside header footer form ul ol dl table td figure details dialog blockquote".split())
 # Elements and words of class names for what surrounds an article.
 ASIDE = frozenset("nav aside footer form dialog".split())
+MARKED = re.compile(r"/(?:article|main)(?=[./]|\Z)")
+# Share of an article's text that its container holds at least.
+NEARLY_ALL = 0.95
 NOT_TEXT = re.compile(r"(?:^|[^a-z])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|menu|nav(?:bar|igation)?|newsletter"
                       r"|notices?|pagination|popup|promo\w*|related|replies|respond|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:[^a-z]|$)")
 
@@ -46,17 +50,17 @@ def tokens(html: str) -> Iterator[re.Match[str]]:
             at = end.start() if end else len(html)
 
 
-def blocks(html: str) -> list[tuple[str, bool, str, int]]:
-    """The page's lines of text: path of containers, whether one of them surrounds an article, text, and characters in links."""
+def blocks(html: str) -> list[tuple[str, bool, str, int, bool]]:
+    """The page's lines of text: path of containers, whether one of them surrounds an article, text, characters in links, and whether it is a title."""
     out, stack, pieces = [], [], []
-    path, outside, links, hidden, depth, at, link_from = "/page", False, 0, None, 0, 0, None
+    path, outside, links, title, hidden, depth, at, link_from = "/page", False, 0, False, None, 0, 0, None
 
     def close() -> None:
         nonlocal links
         if pieces:
             text = " ".join(unescape("".join(pieces)).split())
             if text:
-                out.append((path, outside, text, links))
+                out.append((path, outside, text, links, title))
             pieces.clear()
         links = 0
 
@@ -80,6 +84,8 @@ def blocks(html: str) -> list[tuple[str, bool, str, int]]:
         if tag in INLINE:
             continue
         close()
+        if tag == "h1":
+            title = not m["end"]
         if tag in HIDDEN and not m["end"]:
             hidden, depth = None if m["attributes"].endswith("/") else tag, 1
         elif tag in CONTAINERS:
@@ -87,7 +93,7 @@ def blocks(html: str) -> list[tuple[str, bool, str, int]]:
                 names = " ".join(x.strip("\"'") for x in NAMES.findall(m["attributes"])).lower()
                 inside = any(t in ("article", "main") for t, *_ in stack)
                 stack.append((tag, path, outside))
-                path += "/" + ".".join([tag, *sorted({re.sub(r"\d+", "", x) for x in names.split()} - {""})])
+                path += "/" + ".".join([tag, *sorted({re.sub(r"[\d/]+", "", x) for x in names.split()} - {""})])
                 outside = outside or tag in ASIDE or (tag == "header" and not inside) or (tag not in ("body", "main", "article") and bool(NOT_TEXT.search(names)))
             elif any(t == tag for t, *_ in stack):
                 while stack:
@@ -100,23 +106,49 @@ def blocks(html: str) -> list[tuple[str, bool, str, int]]:
     return out
 
 
-def best_container(found: list[tuple[str, bool, str, int]]) -> tuple[str, float]:
-    """The path whose own lines hold most text outside links; articles and main parts count double."""
-    scores: dict[str, float] = defaultdict(float)
-    for path, outside, text, links in found:
-        if not outside:
-            worth = max(0, len(text) - 2 * links) * (2 if "/article" in path or "/main" in path else 1)
-            scores[path] += worth
-    return max(scores.items(), key=lambda x: (x[1], x[0]), default=("", 0.0))
+def worth(line: tuple[str, bool, str, int, bool]) -> int:
+    """Characters of a line, less those in links twice."""
+    return max(0, len(line[2]) - 2 * line[3])
+
+
+def article_lines(found: list[tuple[str, bool, str, int, bool]]) -> list[tuple[str, bool, str, int, bool]]:
+    """Lines that may belong to the article: where articles and main parts hold a third of the text or more, only theirs and titles."""
+    lines = [x for x in found if not x[1]]
+    marked = [x for x in lines if MARKED.search(x[0])]
+    if marked and 3 * sum(map(worth, marked)) >= sum(map(worth, lines)):
+        return [x for x in lines if x[4] or MARKED.search(x[0])]
+    return lines
+
+
+def best_container(lines: list[tuple[str, bool, str, int, bool]]) -> tuple[str, float]:
+    """The innermost path that holds all titles and nearly all text outside links, and how much; never less than a whole article or main part."""
+    own: dict[str, list[int]] = defaultdict(lambda: [0, 0])
+    for x in lines:
+        own[x[0]][0] += worth(x)
+        own[x[0]][1] += x[4]
+    text, titles = (sum(x) for x in zip(*own.values())) if own else (0, 0)
+    if not text:
+        return ("/page" if lines else ""), 0.0
+    held: dict[str, list[int]] = defaultdict(lambda: [0, 0])
+    for path, (n, k) in own.items():
+        while path:
+            held[path][0] += n
+            held[path][1] += k
+            path = path[: path.rindex("/")]
+    best = max((p for p, (n, k) in held.items() if n >= NEARLY_ALL * text and k == titles), key=len)
+    if part := MARKED.search(best):
+        best = best[: (best + "/").index("/", part.end())]
+    return best, float(held[best][0])
 
 
 def main_text(html: str, host_path: str | None) -> str:
-    """Lines below the host's path, or below the page's own best container where the page lacks that path."""
-    found = blocks(html)
-    for path in (host_path, best_container(found)[0]):
-        if path and (lines := [t for p, outside, t, _ in found if not outside and (p == path or p.startswith(path + "/"))]):
-            return " ".join(lines)
-    return ""
+    """The article's lines below the host's path; below the page's own container where that encloses the host's path or the page lacks it."""
+    lines = article_lines(blocks(html))
+    own = best_container(lines)[0]
+    below = lambda path: [x[2] for x in lines if (x[0] + "/").startswith(path + "/")]
+    if host_path and not (host_path + "/").startswith(own + "/") and (texts := below(host_path)):
+        return " ".join(texts)
+    return " ".join(below(own))
 
 
 def extract_main_text(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
@@ -131,7 +163,7 @@ def extract_main_text(pages: DataFrame, url: str = "url", html: str = "html") ->
 
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            best = [best_container(blocks(t.as_py() or "")) for t in batch.column(1)]
+            best = [best_container(article_lines(blocks(t.as_py() or ""))) for t in batch.column(1)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([b[0] for b in best], pa.string()), pa.array([min(b[1], 1000.0) for b in best], pa.float64())], ["host", "path", "score"])
 
     votes = pages.select(host.alias("host"), F.col(html).alias("html")).mapInArrow(vote, "host string, path string, score double")

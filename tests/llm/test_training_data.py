@@ -221,3 +221,20 @@ def test_main_text_goes_on_after_scripts_and_an_open_head():
     page = f"<html><head><title>T</title>{script}<body><article><p>Before</p>{script}<p>After</p><svg><svg></svg>hidden</svg><p>End</p>{script}</article>"
     assert pages.main_text(page, None) == "Before After End"
     assert pages.main_text("<p>Text</p><SCRIPT>if (a<b) '</scripts>'</Script ><p>more</p><style>p{}", None) == "Text more"
+
+
+def test_main_text_keeps_all_parts_of_an_article(spark):
+    # Made-up pages.
+    body, menu = "Long body. " * 60, '<div class="menu"><a href="/">Home</a></div>'
+    whole = {
+        "a": f"{menu}<article><h1>Title</h1><p>Intro</p><div class=entry>{body}</div></article><div>Imprint</div>",
+        "b": f"{menu}<div class=w-1/2><div class=top><h1>Title</h1></div><p>Intro</p><div class=entry>{body}</div></div>",
+        "c": f"{menu}<main><h1>Title</h1><section class=first>Intro</section><section class=second>{body}</section></main>",
+        "d": f"{menu}<div class=page><h1>Title</h1><article class=x>Intro</article><article class=y>{body}</article></div><div>Imprint</div>",
+    }
+    rows = [(f"http://{host}.example/{i}", html) for host, html in whole.items() for i in range(2)]
+    # Most pages of this host have one section only.
+    rows += [(f"http://e.example/{i}", f"<div class=one>{body}</div>") for i in range(3)] + [("http://e.example/4", f"<div class=one>Title Intro</div><div class=two>{body}</div><div class=one>{body}</div>")]
+    got = {r.url: r.main_text for r in pages.extract_main_text(spark.createDataFrame(rows, "url string, html string").coalesce(1)).collect()}
+    assert {got[f"http://{host}.example/{i}"] for host in whole for i in range(2)} == {"Title Intro " + body.strip()}
+    assert got["http://e.example/4"] == f"Title Intro {body}{body}".strip()
