@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from agrolens.llm.common import spread_join, stored
+from agrolens.llm.common import free_names, spread_join, stored
 from agrolens.llm.graph import components
 
 WORDS = 5
@@ -214,7 +214,16 @@ def links_between_blocks(rows: DataFrame, members: DataFrame) -> DataFrame:
 
 
 def keep_one_of_each(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """`docs` with only the smallest id of each group of near copies; rows with a null id stay."""
-    gone = stored(near_duplicates(docs, key, text).where("component_id != doc_id").select(F.col("doc_id").alias("_gone")).distinct(), "near-gone")
+    """`docs` with one row of each group of near copies: that with the smallest id, null last.
+
+    Every row is judged by its own text, also where ids are repeated or null.
+    """
+    row = free_names(docs, "row_number")[0]
+    rows = stored(docs.withColumn(row, F.monotonically_increasing_id()), "near-rows")  # numbers only last once written
+    copies = stored(near_duplicates(rows, row, text).where("component_id != doc_id").select("doc_id", "component_id"), "near-copies-found")
+    members = copies.unionByName(copies.select(F.col("component_id").alias("doc_id"), "component_id").distinct())
+    members = members.join(rows.select(F.col(row).alias("doc_id"), F.col(key).alias("id")), "doc_id")
+    kept = members.groupBy("component_id").agg(F.min(F.struct(F.col("id").isNull(), "id", "doc_id"))["doc_id"].alias("kept"))
+    gone = stored(members.join(kept, F.col("doc_id") == F.col("kept"), "left_anti").select(F.col("doc_id").alias("_gone")), "near-gone")
     gone = F.broadcast(gone) if gone.count() <= 4_000_000 else gone  # about 60 MB
-    return docs.join(gone, F.col(key) == F.col("_gone"), "left_anti")
+    return rows.join(gone, F.col(row) == F.col("_gone"), "left_anti").drop(row)

@@ -238,3 +238,12 @@ def test_main_text_keeps_all_parts_of_an_article(spark):
     got = {r.url: r.main_text for r in pages.extract_main_text(spark.createDataFrame(rows, "url string, html string").coalesce(1)).collect()}
     assert {got[f"http://{host}.example/{i}"] for host in whole for i in range(2)} == {"Title Intro " + body.strip()}
     assert got["http://e.example/4"] == f"Title Intro {body}{body}".strip()
+
+
+def test_one_row_of_each_group_stays_with_repeated_and_null_ids(spark):
+    # Made-up texts: `near` differs from `text` in its last word.
+    text, other, alone = (" ".join(f"{w}{i}" for i in range(60)) for w in "abc")
+    near = text.rsplit(" ", 1)[0] + " end"
+    rows = [(5, near), (1, text), (5, other), (5, other), (None, alone), (None, alone), (None, text), (5, ""), (None, None)]
+    got = neardup.keep_one_of_each(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert Counter(map(tuple, got)) == Counter([(1, text), (5, other), (None, alone), (5, ""), (None, None)])
