@@ -44,6 +44,26 @@ def _rank(u: Column, chance: Column) -> Column:
     return q / (1 + q)
 
 
+def with_random(docs: DataFrame, name: str, seed: int, *by: str) -> DataFrame:
+    """`docs` with column `name`: a random number that depends on the columns `by` and the seed, and differs between rows equal in `by`.
+
+    Equal rows are numbered for that. Each stored part numbers its own, after
+    those of the parts before, so no task holds all copies of one row.
+    """
+    same, zero = F.xxhash64(*[F.col(c).cast("string") for c in by]), F.lit(0).cast("bigint")
+    if docs.groupBy(same.alias("same")).count().where("count > 1").isEmpty():
+        return docs.withColumn(name, uniform(seed, same, zero))
+    row, joined, repeat = free_names(docs, "row_number", "repeated_row", "repeat_number")
+    rows = stored(docs.withColumn(row, F.monotonically_increasing_id()), "mix-rows")  # numbers only last once written
+    index = rows.select(F.col(row).alias("row"), same.alias("same"), F.shiftright(row, 33).alias("part"))
+    earlier = Window.partitionBy("same").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    before = index.groupBy("same", "part").count().select("same", "part", F.coalesce(F.sum("count").over(earlier), zero).alias("before"))
+    within = F.row_number().over(Window.partitionBy("same", "part").orderBy("row")) - 1
+    repeats = index.withColumn("within", within).join(before, ["same", "part"]).select(F.col("row").alias(joined), (F.col("before") + F.col("within")).alias(repeat))
+    rows = rows.join(stored(repeats.where(F.col(repeat) > 0), "mix-repeats"), F.col(row) == F.col(joined), "left")
+    return rows.withColumn(name, uniform(seed, same, F.coalesce(F.col(repeat), zero))).drop(row, joined, repeat)
+
+
 def mix_sources(docs: DataFrame, share: float = 1.5, weights: Sequence[float] = (5.0, 2.0, 1.0), max_copies: int = 2,
                 text: str = "text", key: str = "doc_id", source: str = "source", priority: str | None = None,
                 seed: int = 7) -> DataFrame:
@@ -61,11 +81,14 @@ def mix_sources(docs: DataFrame, share: float = 1.5, weights: Sequence[float] =
     inclusion chances within a source are proportional to it (null or not
     positive counts as 1).
 
-    Random numbers come from `key` and `seed`, so reruns agree; rows with the
-    same key are taken or left together. Null or empty texts have size 0; an
-    empty table gives an empty result.
+    Random numbers come from `seed` and a row's key, text, source and
+    priority, so reruns agree. Each row is drawn by itself, also where keys
+    are null or repeated and where whole rows are repeated. Null or empty texts have size 0; an empty table gives an
+    empty result.
     """
-    size, u, weight = word_count(F.col(text)), uniform(seed, F.col(key).cast("string")), F.lit(1.0)
+    columns, drawn = docs.columns, free_names(docs, "random_number")[0]
+    docs = with_random(docs, drawn, seed, *dict.fromkeys(c for c in (key, text, source, priority) if c))
+    size, u, weight = word_count(F.col(text)), F.col(drawn), F.lit(1.0)
     if priority:
         weight = F.when(F.col(priority) > 0, F.col(priority).cast("double")).otherwise(1.0)
     small = stored(docs.select(F.col(source).cast("string").alias("source"), size.alias("size"), u.alias("u"),
@@ -103,7 +126,7 @@ def mix_sources(docs: DataFrame, share: float = 1.5, weights: Sequence[float] =
     plan = plan.join(fill, F.col("source").eqNullSafe(F.col("_f")), "left").drop("_s", "_f")
 
     results = ("size", "source_size", "target", "copies")
-    kept = [F.col(c) for c in docs.columns if c.lower() not in results]
+    kept = [F.col(c) for c in columns if c.lower() not in results]
     names = dict(zip(plan.columns, free_names(docs, *(f"mix_{c}" for c in plan.columns))))
     plan = stored(plan.select([F.col(c).alias(n) for c, n in names.items()]), "mix-plan")
     at = {c: F.col(n) for c, n in names.items()}

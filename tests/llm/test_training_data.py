@@ -247,3 +247,17 @@ def test_one_row_of_each_group_stays_with_repeated_and_null_ids(spark):
     rows = [(5, near), (1, text), (5, other), (5, other), (None, alone), (None, alone), (None, text), (5, ""), (None, None)]
     got = neardup.keep_one_of_each(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
     assert Counter(map(tuple, got)) == Counter([(1, text), (5, other), (None, alone), (5, ""), (None, None)])
+
+
+def test_mix_samples_rows_with_repeated_ids_one_by_one(spark):
+    # Made-up texts. A third of each source's rows share an id, or have none; in source c they are copies throughout.
+    rows = [(None if s == "b" else 7, f"{s}{'' if s == 'c' else i} word word word", s) for s in "abc" for i in range(200)]
+    rows += [(1000 * ord(s) + i, "word " * (3 + i % 4), s) for s in "abc" for i in range(400)]
+    table = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
+    results = [mixing.mix_sources(t, share=0.5, weights=(1.0,)).collect() for t in (table.repartition(5), table.coalesce(1))]
+    assert len(results[0]) == len(rows)
+    for s in "abc":
+        mine = [r for r in results[0] if r.source == s]
+        assert abs(sum(r.size * r.copies for r in mine) - mine[0].target) <= 3
+        assert 50 < sum(r.copies for r in mine if r.doc_id in (7, None)) < 150
+    assert Counter(map(tuple, results[0])) == Counter(map(tuple, results[1]))
