@@ -206,7 +206,7 @@ def remove_repeats(docs: DataFrame, length: int = 400, key: str = "doc_id", text
     row, spans_row, spans = free_names(docs, "row_key", "span_row", "spans")
     keyed = docs.withColumn(row, F.xxhash64(F.col(key), F.col(text)))
     # Rows alike in id and text share a key, and each other's spans: they are copies. They still count twice below.
-    found = repeated_spans(keyed.select(F.col(row).alias("row"), F.col(text).alias("text")), length)
+    found = repeated_spans(keyed.select(F.col(row).alias("row"), F.col(text).alias("text")), length).distinct()
     found = found.groupBy(F.col("row").alias(spans_row)).agg(F.collect_list(F.struct("start", "windows")).alias(spans))
     found = stored(found, "substring-spans")
     new = ("kept", "n_bytes", "n_removed", "n_spans")

@@ -261,3 +261,13 @@ def test_mix_samples_rows_with_repeated_ids_one_by_one(spark):
         assert abs(sum(r.size * r.copies for r in mine) - mine[0].target) <= 3
         assert 50 < sum(r.copies for r in mine if r.doc_id in (7, None)) < 150
     assert Counter(map(tuple, results[0])) == Counter(map(tuple, results[1]))
+
+
+def test_spans_of_repeated_rows_are_listed_once(spark, monkeypatch):
+    # Made-up text.
+    text, tables, stored = " ".join(map(str, range(300))), {}, substrings.stored
+    monkeypatch.setattr(substrings, "stored", lambda df, job: tables.setdefault(job, stored(df, job)))
+    got = substrings.remove_repeats(spark.createDataFrame([(1, text)] * 30, "doc_id bigint, text string")).collect()
+    assert [(r.n_removed, r.n_spans) for r in got] == [(len(text), 1)] * 30
+    spans = [tuple(s) for r in tables["substring-spans"].collect() for s in r.spans]
+    assert len(spans) == len(set(spans))
