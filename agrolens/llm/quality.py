@@ -175,13 +175,15 @@ def learn_rules(x: dict[str, np.ndarray], bad: np.ndarray, precision: float = 0.
 def fit_rules(docs: DataFrame, labels: DataFrame, max_rows: int = 8000, key: str = "doc_id", text: str = "text", good: str = "quality") -> list[Rule]:
     """Learn rules from labelled documents (`good` 1 or 0; null labels are ignored).
 
-    The driver receives at most `max_rows` rows of numbers, chosen by a hash
-    of the key: the only bound on what is learned from. Statistics are
-    computed for those documents alone, and for their whole texts.
+    The driver receives at most `max_rows` rows of numbers, one per key and
+    chosen by a hash of it: the only bound on what is learned from. Statistics
+    are computed for those documents alone, and for their whole texts. Where
+    a key has several texts, the one with the smallest hash stands for it.
     """
     chosen = labels.where(F.col(good).isNotNull()).groupBy(F.col(key).alias("_label_key")).agg(F.min(good).alias("_good"))
     chosen = chosen.orderBy(uniform(11, F.col("_label_key").cast("string")), "_label_key").limit(max_rows)
     rows = docs.select(F.col(key).alias("_key"), F.col(text).alias("text")).join(F.broadcast(chosen), F.col("_key") == F.col("_label_key"))
+    rows = rows.groupBy("_key").agg(F.min_by("text", F.xxhash64("text")).alias("text"), F.first("_good").alias("_good"))
     # The floor is applied on the driver: as a filter here, Spark would move it, and the statistics with it, before the join.
     stats = text_statistics(rows)
     values = [F.coalesce(F.expr(e.replace(" / ", " / nullif(") + ", 0)" * ("/" in e)), F.lit(0.0)).cast("double").alias(f) for f, e in FEATURES.items()]

@@ -271,3 +271,13 @@ def test_spans_of_repeated_rows_are_listed_once(spark, monkeypatch):
     assert [(r.n_removed, r.n_spans) for r in got] == [(len(text), 1)] * 30
     spans = [tuple(s) for r in tables["substring-spans"].collect() for s in r.spans]
     assert len(spans) == len(set(spans))
+
+
+def test_rules_learn_from_one_row_per_labelled_id(spark, monkeypatch):
+    # Made-up texts.
+    rows = [(max(0, i - 40), " ".join(f"w{i}x{j}" for j in range(60))) for i in range(50)]
+    labels = spark.createDataFrame([(i, i % 2) for i in range(10)], "doc_id bigint, quality int")
+    learned = []
+    monkeypatch.setattr(quality, "learn_rules", lambda x, bad: learned.append(len(bad)) or [])
+    quality.fit_rules(spark.createDataFrame(rows, "doc_id bigint, text string"), labels)
+    assert learned == [10]
