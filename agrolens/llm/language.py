@@ -100,9 +100,9 @@ def train_on(labelled: DataFrame, docs_per_language: int = 400, max_languages: i
     """Train on rows with text and language; None if there are none.
 
     The driver receives about `docs_per_language` documents of each of the
-    `max_languages` most frequent languages, chosen by a hash of the key, and
-    of each at most four stretches of one window: the only bounds on what is
-    learned from.
+    `max_languages` most frequent languages, chosen by a hash of key and text
+    and each only once, and of each at most four stretches of one window: the
+    only bounds on what is learned from.
     """
     rows = labelled.where(F.col(lang).isNotNull() & F.col(text).rlike(r"\p{L}"))
     counts = rows.groupBy(lang).count().orderBy(F.desc("count"), lang).limit(max_languages).collect()
@@ -112,7 +112,8 @@ def train_on(labelled: DataFrame, docs_per_language: int = 400, max_languages: i
     n = F.length(text)
     starts = F.array_distinct(F.transform(F.array(*[F.lit(i) for i in range(4)]), lambda i: (F.greatest(n - WINDOW, F.lit(0)) * i / 3).cast("int") + 1))
     cuts = F.transform(starts, lambda s: F.substring(F.col(text), s, F.lit(WINDOW)))
-    sample = rows.where(uniform(3, F.col(key).cast("string")) < share).select(F.col(lang), cuts.alias("cuts")).collect()
+    drawn = uniform(3, F.col(key).cast("string"), F.col(text))
+    sample = rows.where(drawn < share).select(F.col(lang), cuts.alias("cuts"), drawn.alias("drawn")).distinct().collect()
     sample.sort()
     languages = sorted({r[0] for r in sample})
     if not languages:

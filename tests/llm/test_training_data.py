@@ -281,3 +281,12 @@ def test_rules_learn_from_one_row_per_labelled_id(spark, monkeypatch):
     monkeypatch.setattr(quality, "learn_rules", lambda x, bad: learned.append(len(bad)) or [])
     quality.fit_rules(spark.createDataFrame(rows, "doc_id bigint, text string"), labels)
     assert learned == [10]
+
+
+def test_language_sample_is_drawn_by_row(spark, monkeypatch):
+    # Made-up texts that all have one id or none, half of them copies.
+    rows = [(i, f"text {k}" if half else "copy", "en") for i in (7, None) for half in (0, 1) for k in range(500)]
+    sizes = []
+    monkeypatch.setattr(language.ByteNetwork, "train", lambda x, y, languages: sizes.append(len(x)))
+    language.train_on(spark.createDataFrame(rows, "doc_id bigint, text string, lang string"), docs_per_language=200)
+    assert 50 < sizes[0] < 200
