@@ -2,8 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from agrolens.session import run_dir
 
@@ -65,3 +71,29 @@ def word_count(text: Column) -> Column:
 def uniform(seed: int, *keys) -> Column:
     """A number strictly between 0 and 1 that depends only on the keys and the seed."""
     return (F.pmod(F.xxhash64(F.lit(seed), *keys), F.lit(1 << 52)) + 0.5) / float(1 << 52)
+
+
+def map_texts(docs: DataFrame, work: Callable[[list[bytes]], list], fields: str, text: str = "text", most_bytes: int = 4 << 20) -> DataFrame:
+    """`docs` with the columns `fields` that `work` returns for lists of whole UTF-8 texts.
+
+    `work` gets at most about `most_bytes` of text at once, or a single longer
+    text, and returns one list or array per field. A null text comes as an
+    empty one. Columns of these names in `docs` are replaced.
+    """
+    new = [f.split()[0] for f in fields.split(", ")]
+    columns = [c for c in docs.columns if c.lower() not in new]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = [t or b"" for t in batch.column(len(columns)).to_pylist()]
+            taken = np.cumsum([len(t) for t in texts]) // most_bytes
+            ends = [*(np.flatnonzero(np.diff(taken)) + 1), len(texts)] if texts else []
+            for lo, hi in zip([0, *ends], ends):
+                made = zip(pa.schema(to_arrow_schema(results)), work(texts[lo:hi]))
+                old = batch.slice(lo, hi - lo).columns[:-1]
+                yield pa.RecordBatch.from_arrays([*old, *(pa.array(v, f.type) for f, v in made)], [*columns, *new])
+
+    results = StructType.fromDDL(fields)
+    whole = F.col(text).cast("binary").alias(free_names(docs, "whole_text")[0])
+    schema = StructType([*docs.select(*[F.col(f"`{c}`") for c in columns]).schema, *results])
+    return docs.select(*[F.col(f"`{c}`") for c in columns], whole).mapInArrow(run, schema)

@@ -12,6 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from agrolens.llm.classifier import fit_ngrams, score_quality
 from agrolens.llm.common import read
 from agrolens.llm.language import held_out, identify, train_on
 from agrolens.llm.linededup import drop_common_lines
@@ -19,9 +20,11 @@ from agrolens.llm.mixing import mix_sources
 from agrolens.llm.neardup import near_duplicates
 from agrolens.llm.packing import pack
 from agrolens.llm.pages import extract_main_text
+from agrolens.llm.periods import collapse_runs
 from agrolens.llm.quality import BASE, apply_rules, fit_rules
 from agrolens.llm.substrings import remove_repeats
 from agrolens.llm.topk import top_k, whole_numbers
+from agrolens.llm.whitening import whiten
 
 
 def ranks_file() -> str:
@@ -82,3 +85,31 @@ def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
     docs = read(spark, root, "documents")
     rules = fit_rules(docs, read(spark, root, "labels"))
     return apply_rules(docs, rules).select("doc_id", *BASE, "base_failed", "kept")
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """The strongest periodic run of every document, with digests of all its runs and of the words left without their repeats."""
+    # Runs come in order of start, then period, so the first of equally strong ones stays.
+    best = F.aggregate("runs", F.get("runs", F.lit(0)), lambda a, b: F.when(b["length"] * a["period"] > a["length"] * b["period"], b).otherwise(a))
+    listed = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return collapse_runs(docs).withColumn("best", best).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "best.start", "best.length", "best.period",
+        F.floor(1000 * F.col("best.length") / F.col("best.period")).alias("exponent_milli"),
+        F.sha2(F.array_join(listed, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Quality score of every document, by a classifier that never saw the labels of the held-out fifth."""
+    aside = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
+    docs = read(spark, root, "documents").select("doc_id", "text", aside.alias("held_out"))
+    model = fit_ngrams(docs, read(spark, root, "labels").where(~aside))
+    return score_quality(docs, model).select("doc_id", "held_out", "score", "predicted")
+
+
+def whitened_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The first 16 whitened components of every embedding, fitted to the distinct ones."""
+    offset = 1_000_000
+    whole = F.transform(whole_numbers(F.col("embedding")), lambda x: x + offset)
+    done = whiten(read(spark, root, "embeddings").select("vec_id", whole.alias("vector")), fill=offset)
+    parts = done.select("vec_id", "n", F.col("deviation").cast("bigint").alias("deviation"), "identity_error", F.posexplode(F.arrays_zip("whitened", "explained")).alias("i", "part"))
+    return parts.select("vec_id", (F.col("i") + 1).alias("component"), "n", "deviation", "part.whitened", "part.explained", "identity_error")
