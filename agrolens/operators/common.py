@@ -25,6 +25,19 @@ def latest_by(df: DataFrame, keys, order, n: int = 1) -> DataFrame:
     return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= n).drop("_rn")
 
 
+def latest_rows(df: DataFrame, keys, order) -> DataFrame:
+    """Like `latest_by` with n = 1, for tables with large columns such as documents or images.
+
+    The winners are picked on the key and order columns alone; then their rows
+    are fetched by a hash join, so nothing large is ever sorted. `order` must
+    end with a column that is unique within a key.
+    """
+    names = [*keys, *order]
+    best = latest_by(df.select(*names), keys, order).select(*[F.col(c).alias(f"_best_{c}") for c in names])
+    same = [F.col(c).eqNullSafe(F.col(f"_best_{c}")) for c in names]
+    return df.join(best.hint("shuffle_hash"), same, "left_semi")
+
+
 def cap_per_group(df: DataFrame, keys, order, n: int | None) -> DataFrame:
     """Keep at most `n` rows per key group, the first by ascending `order`.
 

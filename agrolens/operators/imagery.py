@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from agrolens.operators.common import latest_by
+from agrolens.operators.common import latest_by, latest_rows
 
 LANDING_KEY = ["city", "filename"]
+# The greatest of these marks the copy in force.
+VERSION = ["fetched_at", "file_id"]
 
 
 def local_tif_files(files: DataFrame, suffix: str = ".tif") -> DataFrame:
@@ -17,23 +19,25 @@ def local_tif_files(files: DataFrame, suffix: str = ".tif") -> DataFrame:
     )
 
 
-def accepted_images(files: DataFrame) -> DataFrame:
-    """Fetched tiles with status 200, and local '.tif' files of the folder itself."""
+def is_accepted() -> Column:
+    """Whether a row is a fetched tile with status 200 or a local '.tif' file of the folder itself."""
     wms = (F.col("source") == "wms") & F.coalesce(F.col("status") == 200, F.lit(False))
     local = (F.col("source") == "local") & F.col("filename").endswith(".tif") & ~F.col("filename").contains("/")
-    return files.where(wms | local)
+    return wms | local
+
+
+def accepted_images(files: DataFrame) -> DataFrame:
+    return files.where(is_accepted())
 
 
 def rejected_images(files: DataFrame) -> DataFrame:
     """Fetches and files that are not landed, with their status or error."""
-    wms = (F.col("source") == "wms") & F.coalesce(F.col("status") == 200, F.lit(False))
-    local = (F.col("source") == "local") & F.col("filename").endswith(".tif") & ~F.col("filename").contains("/")
-    return files.where(~(wms | local)).select("file_id", "city", "filename", "source", "status", "error")
+    return files.where(~is_accepted()).select("file_id", "city", "filename", "source", "status", "error")
 
 
 def latest_copies(images: DataFrame) -> DataFrame:
     """One row per (city, filename), NULL city equal to NULL: the latest fetched_at, then file_id."""
-    return latest_by(images, LANDING_KEY, ["fetched_at", "file_id"])
+    return latest_rows(images, LANDING_KEY, VERSION)
 
 
 def landed_images(files: DataFrame) -> DataFrame:
@@ -45,10 +49,13 @@ def landed_images(files: DataFrame) -> DataFrame:
 
 
 def image_manifest(files: DataFrame) -> DataFrame:
-    """Landed images with file_id, byte length and lower-case hex MD5 (of empty bytes when empty)."""
-    landed = latest_copies(accepted_images(files))
+    """Landed images with file_id, byte length and lower-case hex MD5 (of empty bytes when empty).
+
+    Checksums are taken where the images are read; no image is shuffled.
+    """
     content = F.coalesce(F.col("content"), F.lit(b"").cast("binary"))
-    return landed.select(
-        "city", "filename", "file_id", F.octet_length(content).cast("bigint").alias("length"),
+    sums = accepted_images(files).select(
+        "city", "filename", "fetched_at", "file_id", F.octet_length(content).cast("bigint").alias("length"),
         F.md5(content).alias("md5"),
     )
+    return latest_by(sums, LANDING_KEY, VERSION).drop("fetched_at")

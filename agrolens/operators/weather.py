@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from agrolens.functions.text import city_from_landing_path, period_from_landing_path
 from agrolens.functions.time import hour_day, parse_day, parse_hour
-from agrolens.operators.common import latest_by
+from agrolens.operators.common import latest_by, latest_rows
 from agrolens.sources.documents import is_json_object, with_parsed
 from agrolens.sources.schemas import ARCHIVE_BODY
 
@@ -59,25 +59,25 @@ def parse_landings(landings: DataFrame) -> DataFrame:
 
 def latest_landings(landings: DataFrame) -> DataFrame:
     """Per path, only the landing with the latest landed_at (ties: higher landing_id)."""
-    return latest_by(landings, ["path"], ["landed_at", "landing_id"])
+    return latest_rows(landings, ["path"], ["landed_at", "landing_id"])
 
 
-def hourly_rows(parsed: DataFrame, lenient: bool = False) -> DataFrame:
-    """One row per element of hourly.time: city, timestamp and four measures.
+def hourly_rows(parsed: DataFrame) -> DataFrame:
+    """One row per element of hourly.time: city, timestamp, four measures and the element's position.
 
     Strict use passes only valid landings. Lenient use passes any parsed
     landing with a time array; a measure is NULL where its array is absent
     or too short. Values beyond the length of time are ignored.
     """
     df = parsed.where(F.col("doc.hourly.time").isNotNull())
-    df = df.select("landing_id", "landed_at", "city", F.posexplode("doc.hourly.time").alias("_i", "timestamp"),
+    df = df.select("landing_id", "landed_at", "city", F.posexplode("doc.hourly.time").alias("position", "timestamp"),
                    "doc.hourly")
     return df.select(
         "landing_id", "landed_at", "city", "timestamp",
-        F.get("hourly.temperature_2m", "_i").alias("temperature"),
-        F.get("hourly.relative_humidity_2m", "_i").alias("humidity"),
-        F.get("hourly.wind_speed_10m", "_i").alias("wind_speed"),
-        F.get("hourly.precipitation", "_i").alias("precipitation"),
+        F.get("hourly.temperature_2m", "position").alias("temperature"),
+        F.get("hourly.relative_humidity_2m", "position").alias("humidity"),
+        F.get("hourly.wind_speed_10m", "position").alias("wind_speed"),
+        F.get("hourly.precipitation", "position").alias("precipitation"), "position",
     )
 
 
@@ -90,7 +90,7 @@ def archive_records(landings: DataFrame) -> DataFrame:
 def archive_records_lenient(landings: DataFrame) -> DataFrame:
     """Hourly records from the latest landing of each path, tolerating short or absent arrays."""
     parsed = parse_landings(latest_landings(landings))
-    return hourly_rows(parsed.where("is_object"), lenient=True)
+    return hourly_rows(parsed.where("is_object"))
 
 
 def curate_hourly(parsed: DataFrame) -> DataFrame:
@@ -130,16 +130,17 @@ def landing_quarantine(parsed: DataFrame, reason: Column | None = None) -> DataF
 def merge_latest_hourly(offered: DataFrame, existing: DataFrame | None = None) -> DataFrame:
     """Upsert hourly rows by (city, timestamp): the latest landing offering a key wins.
 
-    `offered` and `existing` carry landing_id and landed_at; the result does
-    too, so it can be merged again. Merging the same rows twice gives the same
+    A time that one landing repeats counts with its last position. `offered`
+    and `existing` carry landing_id and landed_at; the result does too, so it
+    can be merged again. Merging the same rows twice gives the same
     table.
     """
     cols = ["city", "timestamp", "temperature", "humidity", "wind_speed", "precipitation", "landing_id",
             "landed_at"]
-    df = offered.select(*cols)
+    df = offered.select(*cols, "position")
     if existing is not None:
-        df = df.unionByName(existing.select(*cols))
-    return latest_by(df, ["city", "timestamp"], ["landed_at", "landing_id"])
+        df = df.unionByName(existing.select(*cols, F.lit(-1).alias("position")))
+    return latest_by(df, ["city", "timestamp"], ["landed_at", "landing_id", "position"]).drop("position")
 
 
 def valid_hourly(records: DataFrame) -> DataFrame:

@@ -37,7 +37,7 @@ def upsert_snapshot(spark: SparkSession, readings: DataFrame, path: str) -> Data
     acc = cur.parse_readings(readings).where("accepted")
     latest = latest_by(acc, ["city"], ["requested_at", "reading_id"])
     rows = cur.snapshot_rows(latest, keep=["requested_at", "reading_id"])
-    stored = _read_snapshot(spark, path)
+    stored = read_snapshot(spark, path)
     if stored is not None:
         old = stored.select("city", F.col("requested_at").alias("_old_at"), F.col("reading_id").alias("_old_id"))
         rows = rows.join(old, "city", "left").where(
@@ -47,10 +47,11 @@ def upsert_snapshot(spark: SparkSession, readings: DataFrame, path: str) -> Data
     rows = rows.checkpoint(eager=True)
     if rows.limit(1).count() > 0:
         write_json_records(rows, path, ["city"])
-    return _read_snapshot(spark, path)
+    return read_snapshot(spark, path)
 
 
-def _read_snapshot(spark: SparkSession, path: str) -> DataFrame | None:
+def read_snapshot(spark: SparkSession, path: str) -> DataFrame | None:
+    """The stored snapshot with the time and id of the call behind each row, or None before the first."""
     if not path_exists(spark, path):
         return None
     return spark.read.schema(SNAPSHOT_SCHEMA).json(path)

@@ -701,3 +701,83 @@ SELECT city, strftime(date, '%Y-%m') AS month, count(*) AS days,
        count(*) FILTER (WHERE round(precipitation_sum, 6) >= 1.0) AS wet_days,
        sum(precipitation_sum) AS precipitation_sum
 FROM d GROUP BY 1, 2"""
+
+TEMPERATURE_ALERTS = f"""
+WITH d AS (SELECT city, requested_at, status, body, min(reading_id) AS reading_id, 0.0 AS req_lat, 0.0 AS req_lon
+           FROM current_readings GROUP BY city, requested_at, status, body),
+{_calls('d')},
+k AS (SELECT city, reading_id, dt, temp_c, CASE WHEN temp_c < 0 THEN 'frost' WHEN temp_c > 30 THEN 'heat' END AS kind
+      FROM calls WHERE accepted AND temp_c IS NOT NULL),
+n AS (SELECT *, row_number() OVER (PARTITION BY city ORDER BY dt, reading_id)
+                - row_number() OVER (PARTITION BY city, kind ORDER BY dt, reading_id) AS run FROM k)
+SELECT arg_min(reading_id, (dt, reading_id)) AS first_reading_id, city, kind,
+       to_timestamp(min(dt)) AT TIME ZONE 'UTC' AS started_at, to_timestamp(max(dt)) AT TIME ZONE 'UTC' AS ended_at,
+       count(*) AS readings, CASE WHEN kind = 'frost' THEN min(temp_c) ELSE max(temp_c) END AS extreme_c
+FROM n WHERE kind IS NOT NULL GROUP BY city, kind, run"""
+
+# --- weather at farms ------------------------------------------------------------------------------
+
+FARM_DAILY_EXTREMES = f"""
+WITH {_FARMS},
+v AS (SELECT DISTINCT latitude AS grid_lat, longitude AS grid_lon, {_day('date')} AS date, temperature_2m_max AS hi,
+             temperature_2m_min AS lo FROM daily_weather WHERE {_day('date')} IS NOT NULL),
+p AS (SELECT DISTINCT grid_lat, grid_lon FROM v),
+m AS (SELECT city, grid_lat, grid_lon, {_hav('f.lat', 'f.lon', 'grid_lat', 'grid_lon')} AS distance_m FROM farms f, p),
+t AS (SELECT *, min(distance_m) OVER (PARTITION BY city) AS least FROM m),
+b AS (SELECT *, row_number() OVER (PARTITION BY city ORDER BY grid_lat, grid_lon) AS rn FROM t
+      WHERE distance_m < least + 0.001)
+SELECT city, date, grid_lat, grid_lon, distance_m, avg(hi) AS temp_max, avg(lo) AS temp_min
+FROM b JOIN v USING (grid_lat, grid_lon) WHERE rn = 1 GROUP BY ALL"""
+
+_MEASURES = ["temperature", "humidity", "wind_speed", "precipitation"]
+
+
+def _line(m: str) -> str:
+    """The nearest earlier and later known value of a measure within five hours, and the value between them."""
+    return f"""
+{m}_line AS (
+  SELECT h.city, h.hour, arg_max(b.{m}, b.hour) AS v0, max(b.hour) AS t0, arg_min(a.{m}, a.hour) AS v1, min(a.hour) AS t1
+  FROM k h JOIN k b ON b.city = h.city AND b.{m} IS NOT NULL AND b.hour < h.hour AND b.hour >= h.hour - INTERVAL 5 HOUR
+           JOIN k a ON a.city = h.city AND a.{m} IS NOT NULL AND a.hour > h.hour AND a.hour <= h.hour + INTERVAL 5 HOUR
+  WHERE h.{m} IS NULL GROUP BY 1, 2)"""
+
+
+def _between(m: str) -> str:
+    line = f"{m}_line"
+    return (f"CASE WHEN {line}.t1 - {line}.t0 <= INTERVAL 6 HOUR THEN {line}.v0 + ({line}.v1 - {line}.v0)"
+            f" * (epoch(k.hour) - epoch({line}.t0)) / (epoch({line}.t1) - epoch({line}.t0)) END")
+
+
+_LINES = _MEASURES[:3]
+
+HOURLY_WEATHER_COMPLETE = f"""
+WITH {_LANDINGS}, lsrc AS (SELECT * FROM lp WHERE valid), {_LANDING_ROWS}, {_VALID_HOURLY},
+merged AS (SELECT * FROM (
+  SELECT *, row_number() OVER (PARTITION BY city, "timestamp" ORDER BY landed_at DESC, landing_id DESC) AS rn FROM lr) x
+  WHERE rn = 1),
+r AS (SELECT city, date_trunc('hour', hour) AS hour, {', '.join(f'avg({m}) AS {m}' for m in _MEASURES)} FROM vh GROUP BY 1, 2),
+e AS (SELECT city, unnest(generate_series(min(hour), max(hour), INTERVAL 1 HOUR)) AS hour FROM r GROUP BY city),
+k AS (SELECT e.city, e.hour, {', '.join(f'coalesce(r.{m}, g.{m}) AS {m}' for m in _MEASURES)},
+             {' OR '.join(f'(r.{m} IS NULL AND g.{m} IS NOT NULL)' for m in _MEASURES)} AS landed
+      FROM e LEFT JOIN r USING (city, hour)
+             LEFT JOIN merged g ON g.city = e.city AND g."timestamp" = strftime(e.hour, '%Y-%m-%dT%H:%M')),
+{','.join(_line(m) for m in _LINES)}
+SELECT k.city, k.hour AS hour_start, {', '.join(f'coalesce(k.{m}, {_between(m)}) AS {m}' for m in _LINES)}, k.precipitation,
+       k.landed OR {' OR '.join(f'({_between(m)}) IS NOT NULL' for m in _LINES)} AS filled
+FROM k {' '.join(f'LEFT JOIN {m}_line ON {m}_line.city = k.city AND {m}_line.hour = k.hour' for m in _LINES)}"""
+
+# --- image runs ------------------------------------------------------------------------------------
+
+IMAGERY_SNAPSHOT_RUNS = """
+WITH f AS (SELECT *, strftime(fetched_at AT TIME ZONE 'UTC', '%Y-%m') AS month, coalesce(octet_length(content), 0) AS size,
+                  coalesce((source = 'wms' AND status = 200)
+                           OR (source = 'local' AND suffix(filename, '.tif') AND NOT contains(filename, '/')), false) AS ok
+           FROM image_files),
+m AS (SELECT month, count(*) AS attempts, count(*) FILTER (WHERE NOT ok) AS rejected FROM f GROUP BY month),
+c AS (SELECT city, filename, month, arg_max(size, (fetched_at, file_id)) AS size FROM f WHERE ok GROUP BY ALL),
+o AS (SELECT month, size, lag(size) OVER (PARTITION BY city, filename ORDER BY month) AS old FROM c),
+d AS (SELECT month, count(*) FILTER (WHERE old IS NULL) AS added, count(old) AS replaced, sum(size - coalesce(old, 0)) AS grown
+      FROM o GROUP BY month)
+SELECT month, attempts, rejected, coalesce(added, 0) AS added, coalesce(replaced, 0) AS replaced,
+       sum(coalesce(added, 0)) OVER (ORDER BY month) AS stored_files, sum(coalesce(grown, 0)) OVER (ORDER BY month) AS stored_bytes
+FROM m LEFT JOIN d USING (month)"""

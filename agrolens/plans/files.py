@@ -69,9 +69,11 @@ def ingest_current_weather(spark: SparkSession, sites: DataFrame, transport: Tra
 
     Calls are stored once (`{out}/calls`); a farm whose call fails keeps its
     previous snapshot, and only farms with a newer accepted call are
-    rewritten (`{out}/snapshot`, JSON partitioned by city).
+    rewritten (`{out}/snapshot`, JSON partitioned by city). Of the stored
+    calls, only those since the newest snapshot are read: this run's, and the
+    last run's in case it was stopped half way.
     """
-    from agrolens.plans.current import upsert_snapshot
+    from agrolens.plans.current import read_snapshot, upsert_snapshot
 
     ensure_utc(spark)
     reqs = rq.current_weather_requests(farm_points(sites))
@@ -81,6 +83,10 @@ def ingest_current_weather(spark: SparkSession, sites: DataFrame, transport: Tra
         F.col("body").cast("string").alias("body"))
     fetched.write.mode("append").parquet(f"{out}/calls")
     calls = spark.read.schema(TABLES["current_readings"]).parquet(f"{out}/calls")
+    stored = read_snapshot(spark, f"{out}/snapshot")
+    newest = stored.agg(F.max("requested_at")).first()[0] if stored is not None else None
+    if newest is not None:
+        calls = calls.where(F.col("requested_at") >= F.lit(newest))
     return upsert_snapshot(spark, calls, f"{out}/snapshot").select(
         "city", "parcel_lat", "parcel_lon", "timestamp", "temp_c", "humidity_pct", "wind_speed_m_s", "pressure_hPa")
 

@@ -10,9 +10,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from agrolens.functions.text import city_from_landing_path, period_from_landing_path
-from agrolens.functions.time import parse_hour
+from agrolens.functions.time import parse_day, parse_hour
 from agrolens.operators import quality as q
 from agrolens.operators import weather as w
+from agrolens.operators.completion import MAX_GAP_HOURS, complete_hours
+from agrolens.operators.nearest import nearest_place
 from agrolens.operators.sinks import (
     land_archive_responses,
     path_exists,
@@ -21,6 +23,7 @@ from agrolens.operators.sinks import (
     write_parquet_layer,
     write_partitions,
 )
+from agrolens.operators.sites import farm_points
 from agrolens.session import ensure_utc, run_dir
 from agrolens.sources.documents import read_landed_responses
 from agrolens.sources.tables import read_table
@@ -150,9 +153,10 @@ def refresh_hourly_records(spark: SparkSession, stored: DataFrame, landings: Dat
 
     New landings are merged into `table` (see `merge_landed_hourly`); each run
     may pass only its own. Hours that a valid landing offers come from there;
-    all other stored rows stay as they are, with a NULL landing_id.
+    all other stored rows stay as they are, with a NULL landing_id. Elements
+    without a time offer nothing.
     """
-    landed = merge_landed_hourly(spark, landings, table).select(*RECORD_COLUMNS, "landing_id")
+    landed = merge_landed_hourly(spark, landings, table).where(F.col("timestamp").isNotNull()).select(*RECORD_COLUMNS, "landing_id")
     kept = stored.select(*RECORD_COLUMNS).join(landed.select("city", "timestamp"), ["city", "timestamp"], "left_anti")
     return landed.unionByName(kept.withColumn("landing_id", F.lit(None).cast("bigint")))
 
@@ -367,3 +371,27 @@ def weather_stress_days(spark: SparkSession, data_dir: str, frost_below_c: float
         F.count_if(F.round("precipitation_sum", 6) >= wet_day_mm).alias("wet_days"),
         F.sum("precipitation_sum").alias("precipitation_sum"),
     )
+
+
+def farm_daily_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily temperature extremes of every farm, from the delivered grid point nearest to it.
+
+    A grid point counts if it has a valid date. Extremes are means over the
+    point's differing rows of a day, as delivered: exact repeats count once.
+    Each point's days are joined to all farms that take it.
+    """
+    daily = _table(spark, data_dir, "daily_weather")
+    daily = daily.select(F.col("latitude").alias("grid_lat"), F.col("longitude").alias("grid_lon"), parse_day("date").alias("date"),
+                         "temperature_2m_max", "temperature_2m_min").where(F.col("date").isNotNull()).distinct()
+    days = daily.groupBy("grid_lat", "grid_lon", "date").agg(F.avg("temperature_2m_max").alias("temp_max"), F.avg("temperature_2m_min").alias("temp_min"))
+    farms = farm_points(_table(spark, data_dir, "farm_sites"))
+    near = nearest_place(farms, daily.select(F.col("grid_lat").alias("lat"), F.col("grid_lon").alias("lon")))
+    near = near.withColumnsRenamed({"near_lat": "grid_lat", "near_lon": "grid_lon"})
+    return farms.join(near, ["lat", "lon"]).join(days, ["grid_lat", "grid_lon"]).select(
+        "city", "date", "grid_lat", "grid_lon", "distance_m", "temp_max", "temp_min")
+
+
+def hourly_weather_complete(spark: SparkSession, data_dir: str, max_gap_hours: int = MAX_GAP_HOURS) -> DataFrame:
+    """Every hour of each farm's weather, with missing values taken from landed responses or from neighbouring hours."""
+    landings = w.parse_landings(_table(spark, data_dir, "weather_landing")).where("valid")
+    return complete_hours(_table(spark, data_dir, "hourly_records"), w.merge_latest_hourly(w.hourly_rows(landings)), max_gap_hours)

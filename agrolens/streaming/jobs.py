@@ -138,7 +138,7 @@ def landing_records_stream(spark: SparkSession, source: str, table: str, quarant
 
 
 def landing_records_view(spark: SparkSession, table: str) -> DataFrame | None:
-    view = merged_view(spark, table, ["city", "timestamp"], ["landed_at", "landing_id"])
+    view = merged_view(spark, table, ["city", "timestamp"], ["landed_at", "landing_id", "position"])
     if view is None:
         return None
     return view.select("city", "timestamp", "temperature", "humidity", "wind_speed", "precipitation", "landing_id")

@@ -76,3 +76,16 @@ def test_refreshed_records_keep_hours_no_landing_offers(spark, out):
         got = refresh_hourly_records(spark, stored, df.withColumn("landed_at", df["landed_at"].cast("timestamp")), f"{out}/t")
     assert sorted((r.timestamp, r.temperature, r.landing_id) for r in got.collect()) == [
         ("2023-01-01T00:00", 8.0, None), ("2023-01-01T00:00", 8.0, None), ("2024-01-01T00:00", 1.0, 5), ("2024-02-01T00:00", 2.0, 6)]
+
+
+def test_refresh_takes_the_last_of_a_repeated_time_and_no_missing_one(spark, out):
+    # A made-up response that gives one hour twice and one without a time.
+    body = {"hourly": {"time": ["2024-01-01T00:00", None, "2024-01-01T00:00"], "temperature_2m": [1.0, 2.0, 3.0], "relative_humidity_2m": [50] * 3,
+                       "wind_speed_10m": [1.0] * 3, "precipitation": [0.0] * 3}}
+    path = landing(1, "01", "", 0.0)[1]
+    landings = spark.createDataFrame([(1, path, json.dumps(body))], "landing_id bigint, path string, body string").selectExpr("*", "timestamp'2024-02-01' AS landed_at")
+    stored = spark.createDataFrame([("Farm", "2024-01-01T00:00", 7.0)], "city string, timestamp string, temperature double")
+    stored = stored.selectExpr("*", "0D AS humidity", "0D AS wind_speed", "0D AS precipitation")
+    for _ in range(2):
+        got = refresh_hourly_records(spark, stored, landings, f"{out}/t")
+        assert [(r.timestamp, r.temperature, r.landing_id) for r in got.collect()] == [("2024-01-01T00:00", 3.0, 1)]

@@ -1,14 +1,19 @@
 """Streaming jobs: files arrive in two waves with a restart between; results equal the batch jobs."""
 
+import datetime as dt
+import json
 import os
+import random
 
+import duckdb
 from pyspark.sql import functions as F
 
 import compare as C
 from agrolens.plans import current, imagery, weather
 from agrolens.plans import expected_sql as sql
 from agrolens.sources.tables import read_table
-from agrolens.streaming import jobs
+from agrolens.sources.schemas import TABLES
+from agrolens.streaming import alerts, jobs
 from agrolens.streaming.batches import write_batch
 
 
@@ -104,3 +109,44 @@ def test_compaction_keeps_the_view_unchanged(spark, data_root, out):
     assert C.spark_rows(jobs.landing_records_view(spark, f"{out}/t")) == want
     assert compact(spark, f"{out}/t", keys, order) >= first
     assert C.spark_rows(jobs.landing_records_view(spark, f"{out}/t")) == want
+
+
+def test_alerts_follow_late_readings_in_any_order_and_across_restarts(spark, tmp_path):
+    """Made-up readings, every half day over 40 days, arrive in several orders; some observations come up to six days late."""
+    rng = random.Random(3)
+    start = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    calls = []
+    for i in range(160):
+        city, temp = f"farm {i % 2}", rng.choice([-5.0, -1.0, -1.0, 0.0, 12.0, 31.0, 35.0, None])
+        seen = start + dt.timedelta(hours=6 * i)
+        asked = seen + dt.timedelta(days=rng.choice([0, 0, 0, 2, 6]))
+        body = json.dumps({"dt": seen.timestamp(), "main": {"temp": temp}})
+        calls += [(2 * i, city, 1.0, 1.0, asked, 200, None, body)] + [(2 * i + 1, city, 1.0, 1.0, asked, 200, None, body)] * (i % 5 == 0)
+    rows = spark.createDataFrame(calls, TABLES["current_readings"])
+    rows.write.parquet(f"{tmp_path}/all/current_readings.parquet")
+    con = duckdb.connect()
+    con.execute(f"SET TimeZone = 'UTC'; CREATE VIEW current_readings AS SELECT * FROM read_parquet('{tmp_path}/all/current_readings.parquet/*.parquet')")
+    want = C.duck_rows(con, sql.TEMPERATURE_ALERTS)
+    assert {r[2] for r in want} == {"frost", "heat"} and max(r[5] for r in want) > 1
+    by_request = sorted(calls, key=lambda c: c[4])
+    for n, order in enumerate((by_request, by_request[::-1], rng.sample(calls, len(calls)))):
+        base = f"{tmp_path}/{n}"
+        for wave in range(3):  # a stop and a restart between waves
+            part = order[wave * len(order) // 3 : (wave + 1) * len(order) // 3]
+            spark.createDataFrame(part, TABLES["current_readings"]).repartition(2).write.parquet(f"{base}/source/{wave}")
+            alerts.temperature_alert_stream(spark, f"{base}/source", f"{base}/table", f"{base}/checkpoint", 1, late_days=50, slice_days=9)
+        got = C.spark_rows(alerts.temperature_alert_view(spark, f"{base}/table"))
+        assert got == want, C.diff(got, want)
+        assert alerts.late_alert_readings(spark, f"{base}/table").count() == 0
+
+
+def test_readings_after_the_last_date_are_listed_and_change_nothing(spark, tmp_path):
+    at = lambda day: dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(days=day)
+    body = lambda day, temp: json.dumps({"dt": at(day).timestamp(), "main": {"temp": temp}})
+    calls = [(1, "a", at(0), body(0, -3)), (2, "a", at(60), body(60, -4)), (3, "a", at(61), body(1, 5)), (4, "a", at(61), body(59, 5))]
+    for i, (reading, city, asked, text) in enumerate(calls):  # one wave per made-up call
+        row = [(reading, city, 1.0, 1.0, asked, 200, None, text)]
+        spark.createDataFrame(row, TABLES["current_readings"]).write.parquet(f"{tmp_path}/source/{i}")
+        alerts.temperature_alert_stream(spark, f"{tmp_path}/source", f"{tmp_path}/table", f"{tmp_path}/checkpoint", slice_days=2)
+    assert [r.reading_id for r in alerts.late_alert_readings(spark, f"{tmp_path}/table").collect()] == [3]
+    assert sorted(r.first_reading_id for r in alerts.temperature_alert_view(spark, f"{tmp_path}/table").collect()) == [1, 2]
