@@ -46,6 +46,22 @@ def spread_join(rows: DataFrame, small: DataFrame, on: str, by: str, parts: int
     return rows.withColumn("_part", part).join(spread, [on, "_part"], "left").drop("_part")
 
 
+def join_counted(rows: DataFrame, keys: DataFrame, on: list[str], count: str, by: list[str], shares: int = 1000) -> DataFrame:
+    """Inner join of `rows` with `keys`, which has one row per key and in `count` how many rows have it.
+
+    A key that more than one in `shares` rows have is split. Rows are dealt to
+    its parts by a hash of their columns `by` and, for rows alike in these, by
+    the task that reads them; the key is repeated for each part. There are
+    fewer than `shares` such keys, so their list is broadcast.
+    """
+    part, parts = free_names(rows.select(*rows.columns, *[F.lit(0).alias(c) for c in keys.columns if c not in on]), "_part", "_parts")
+    total = max(shares, keys.agg(F.sum(count)).first()[0] or 0)
+    number = F.ceil(F.col(count) * shares / total).cast("int")
+    frequent = F.broadcast(keys.where(number > 1).select(*on, number.alias(parts)))
+    dealt = rows.join(frequent, on, "left").withColumn(part, F.pmod(F.xxhash64(*by, F.spark_partition_id()), F.coalesce(parts, F.lit(1))).cast("int")).drop(parts)
+    return dealt.join(keys.withColumn(part, F.explode(F.sequence(F.lit(0), number - 1))), [*on, part]).drop(part)
+
+
 def free_names(df: DataFrame, *names: str) -> list[str]:
     """`names`, each with underscores in front until no column of `df` has it (in any case)."""
     taken = {c.lower() for c in df.columns}

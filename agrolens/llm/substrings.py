@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from agrolens.llm.common import free_names, stored
+from agrolens.llm.common import free_names, join_counted, stored
 
 GRAM = 32
 # Windows of a text that are cut up at a time, and segments that are sorted together.
@@ -143,10 +143,11 @@ def repeats_among(runs: DataFrame, docs: DataFrame, length: int, step: int = STE
     are alike or do not meet, so no task ever compares a crowd.
     """
     met = runs.groupBy("print").agg(F.count("*").alias("_n"), F.min("same").alias("_a"), F.max("same").alias("_b")).where("_n > 1")
-    met = stored(runs.join(met.select("print", (F.col("_a") != F.col("_b")).alias("differ")), "print"), "substring-met")
+    met = stored(met.select("print", "_n", (F.col("_a") != F.col("_b")).alias("differ")), "substring-prints")
+    met = stored(join_counted(runs, met, ["print"], "_n", ["row", "start"]).drop("_n"), "substring-met")
     kinds = met.groupBy("print", "same").agg(F.count("*").alias("copies"), F.first("differ").alias("differ"), F.min(F.struct("row", "start", "windows")).alias("one"))
     kinds = stored(kinds.where("copies > 1 or differ"), "substring-kinds")
-    found = met.join(kinds.where("copies > 1").select("print", "same"), ["print", "same"]).select("row", "start", "windows")
+    found = join_counted(met, kinds.where("copies > 1").select("print", "same", "copies"), ["print", "same"], "copies", ["row", "start"]).select("row", "start", "windows")
 
     different = kinds.where("differ")
     crowds = stored(different.groupBy("print").count().where(F.col("count") > CROWD).select("print"), "substring-crowds")

@@ -16,13 +16,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType
 
-from agrolens.llm.common import free_names, stored
+from agrolens.llm.common import free_names, join_counted, stored
 
 # Below this share of the total variance a component counts as constant.
 CONSTANT = 1e-11
-# A vector that has more than one in so many of all rows is joined by several tasks.
-SHARES = 1000
 # Entries up to this size can be summed over a batch in 64 bits.
 SAFE = 1 << 40
 EXACT = pa.decimal128(38, 0)
@@ -126,7 +125,7 @@ def whiten(rows: DataFrame, vector: str = "vector", components: int = 16, weigh_
     replaced.
     """
     new = ("n", "deviation", "whitened", "explained", "identity_error")
-    x, copies, weight, part = free_names(rows, "_x", "_copies", "_weight", "_part")
+    x, copies, weight = free_names(rows, "_x", "_copies", "_weight")
     rows = rows.where(F.col(vector).isNotNull()).select(*[F.col(f"`{c}`") for c in rows.columns if c.lower() not in new])
     distinct = rows.groupBy(F.col(vector).alias(x)).agg(F.count("*").alias(copies))
     distinct = stored(distinct.select(x, (F.col(copies) if weigh_copies else F.lit(1).cast("bigint")).alias(weight), copies), "distinct-vectors")
@@ -143,13 +142,7 @@ def whiten(rows: DataFrame, vector: str = "vector", components: int = 16, weigh_
     size = len(model.explained)
     error = np.abs(_covariance(done.select("whitened", weight), model.n, size, lambda v: _matrix(v, size)) - np.eye(size)).max() if size else 0.0
 
-    # A frequent vector, of which there are fewer than SHARES, is repeated so that each task that reads rows can join its own part.
-    total = max(SHARES, done.agg(F.sum(copies)).first()[0] or 0)
-    parts = F.ceil(F.col(copies) * SHARES / total).cast("int")
-    frequent = F.broadcast(done.where(parts > 1).select(F.col(x), parts.alias(copies)))
-    dealt = rows.join(frequent, F.col(f"`{vector}`") == F.col(x), "left").drop(x)
-    dealt = dealt.withColumn(part, F.spark_partition_id() % F.coalesce(copies, F.lit(1))).drop(copies)
-    to = done.select(x, "deviation", "whitened", F.explode(F.sequence(F.lit(0), parts - 1)).alias(copies))
-    return dealt.join(to, (F.col(f"`{vector}`") == F.col(x)) & (F.col(part) == F.col(copies))).select(
+    plain = [f.name for f in rows.schema if isinstance(f.dataType, AtomicType)]
+    return join_counted(rows.withColumn(x, F.col(f"`{vector}`")), done.drop(weight), [x], copies, plain).select(
         *[F.col(f"`{c}`") for c in rows.columns], F.lit(model.n).cast("bigint").alias("n"), "deviation", "whitened",
         F.lit(model.explained.tolist()).cast("array<double>").alias("explained"), F.lit(float(error)).alias("identity_error"))
