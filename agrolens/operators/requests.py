@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+from calendar import monthrange
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from agrolens.functions.geo import tile_box, tile_xy
-from agrolens.functions.text import fixed_decimals, request_url, tile_file_name, weather_landing_name
+from agrolens.functions.text import WEATHER_LANDING_ROOT, fixed_decimals, request_url, tile_file_name, weather_landing_name
+from agrolens.operators.imagery import is_accepted
+from agrolens.operators.weather import latest_landings, parse_landings
+from agrolens.sources.fetch import ARCHIVE_TIMEOUT_S, IMAGE_TIMEOUT_S
 
 # Hourly variables requested from the weather archive, in request order.
 ARCHIVE_VARIABLES = ["temperature_2m", "relative_humidity_2m", "rain", "wind_speed_10m", "precipitation"]
@@ -20,6 +25,9 @@ TILE_ENDPOINT = "https://tiles.example/wms"
 TILE_LAYER = "sentinel-2-l2a"
 TILE_SIZE = 512
 
+# Months for which farms need hourly weather.
+ARCHIVE_MONTHS = ("2023-01", "2024-12")
+
 
 def periods_frame(spark: SparkSession, periods) -> DataFrame:
     return spark.createDataFrame([(s, e) for s, e in periods], "start_date string, end_date string").select(
@@ -47,6 +55,38 @@ def weather_requests(farms: DataFrame, periods: DataFrame, endpoint: str = ARCHI
                      weather_landing_name("city", "start_date", "end_date").alias("path"))
 
 
+def months(first: str, last: str) -> list[tuple[str, str]]:
+    """First and last day of every calendar month from `first` to `last` ('yyyy-MM')."""
+    start, end = ((int(m[:4]) * 12 + int(m[5:]) - 1) for m in (first, last))
+    return [(f"{m // 12}-{m % 12 + 1:02}-01", f"{m // 12}-{m % 12 + 1:02}-{monthrange(m // 12, m % 12 + 1)[1]}") for m in range(start, end + 1)]
+
+
+def owed_archive_requests(requests: DataFrame, landings: DataFrame) -> DataFrame:
+    """The archive requests (city, start_date, end_date, path) whose latest landing is missing or unusable, with past attempts.
+
+    Only the latest response of a path is parsed. Attempts are counted per
+    path before the join, so a path fetched very often is one row.
+    """
+    usable = parse_landings(latest_landings(landings)).select("path", F.col("valid").alias("done"))
+    tried = landings.groupBy("path").agg(F.count("*").alias("attempts")).join(usable, "path")
+    return _owed(requests.withColumn("path", F.concat(F.lit(WEATHER_LANDING_ROOT), "path")), tried, ["path"], "archive", ARCHIVE_TIMEOUT_S)
+
+
+def owed_image_requests(tiles: DataFrame, files: DataFrame) -> DataFrame:
+    """The tile requests (city, filename) for which no image was accepted yet, with past attempts."""
+    tried = files.where(F.col("source") == "wms").groupBy("city", F.col("filename").alias("path")).agg(
+        F.count("*").alias("attempts"), F.max(is_accepted()).alias("done"))
+    no_date = F.lit(None).cast("date")
+    requests = tiles.select("city", no_date.alias("start_date"), no_date.alias("end_date"), F.col("filename").alias("path"))
+    return _owed(requests, tried, ["city", "path"], "image", IMAGE_TIMEOUT_S)
+
+
+def _owed(requests: DataFrame, tried: DataFrame, on: list[str], feed: str, timeout_s: int) -> DataFrame:
+    open_ = requests.join(tried, on, "left").where(~F.coalesce("done", F.lit(False)))
+    return open_.select(F.lit(feed).alias("feed"), "city", "start_date", "end_date", "path", F.coalesce("attempts", F.lit(0)).cast("bigint").alias("attempts"),
+                        F.lit(timeout_s).alias("timeout_s"))
+
+
 def current_weather_requests(farms: DataFrame, endpoint: str = CURRENT_ENDPOINT, units: str = "metric") -> DataFrame:
     """One current-conditions request per farm; the access key is added by the transport."""
     url = request_url(endpoint, [("lat", fixed_decimals("lat")), ("lon", fixed_decimals("lon")),

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from agrolens.functions.geo import AREA_RADIUS_M
-from agrolens.functions.time import format_day, in_periods
+from agrolens.functions.geo import AREA_RADIUS_M, tile_xy
+from agrolens.functions.time import format_day, in_periods, month_text
 from agrolens.functions.vegetation import normalized_difference
 from agrolens.operators.common import cap_per_group
 from agrolens.operators.sites import farm_areas
@@ -19,6 +19,8 @@ CLOUD_PERIODS = [("2024-01-01", "2024-12-31")]
 # Scenes kept per farm and year.
 NDVI_CAP = 500
 CLOUD_CAP = 300
+# Deepest zoom of the map tiles; a tile is then about 2 km wide.
+MAX_ZOOM = 14
 
 SCENE_ORDER = ["acquired_at", "scene_id"]
 
@@ -108,3 +110,20 @@ def valid_pixel_ndvi(scenes: DataFrame, pixels: DataFrame, sites: DataFrame, per
     kept = matched_scenes(scenes, sites, periods, cap, radius_m)
     d = distinct_clipped(clip_pixels(pixels, kept, radius_m, rows_per_task, keep=["year"]))
     return d.where(F.col("ndvi").isNotNull()).select("city", "year", "scene_id", "ndvi")
+
+
+def ndvi_tiles(scenes: DataFrame, pixels: DataFrame, max_zoom: int = MAX_ZOOM) -> DataFrame:
+    """Monthly NDVI per Web Mercator tile at every zoom from 0 to `max_zoom`: month, zoom, x, y, pixels, ndvi_mean.
+
+    Pixels are reduced once, to the tiles of the deepest zoom per scene. All
+    other levels are sums of these: a tile's index at a lower zoom is its own
+    without the last bits. Pixel rows count once however often they repeat.
+    """
+    seen = pixels.select("scene_id", "lat", "lon", "b4", "b8", normalized_difference("b8", "b4").alias("ndvi")).where(F.col("ndvi").isNotNull()).distinct()
+    tile = tile_xy("lat", "lon", max_zoom)
+    deep = seen.groupBy("scene_id", tile["x"].alias("x"), tile["y"].alias("y")).agg(F.count("*").alias("pixels"), F.sum("ndvi").alias("total"))
+    dated = deep.where("x is not null and y is not null").join(scenes.select("scene_id", month_text("acquired_at").alias("month")), "scene_id")
+    deep = dated.groupBy("month", "x", "y").agg(F.sum("pixels").alias("pixels"), F.sum("total").alias("total"))
+    levels = deep.withColumn("zoom", F.explode(F.sequence(F.lit(0), F.lit(max_zoom))))
+    up = lambda c: F.expr(f"shiftright({c}, {max_zoom} - zoom)").alias(c)
+    return levels.groupBy("month", "zoom", up("x"), up("y")).agg(F.sum("pixels").alias("pixels"), (F.sum("total") / F.sum("pixels")).alias("ndvi_mean"))

@@ -781,3 +781,29 @@ d AS (SELECT month, count(*) FILTER (WHERE old IS NULL) AS added, count(old) AS
 SELECT month, attempts, rejected, coalesce(added, 0) AS added, coalesce(replaced, 0) AS replaced,
        sum(coalesce(added, 0)) OVER (ORDER BY month) AS stored_files, sum(coalesce(grown, 0)) OVER (ORDER BY month) AS stored_bytes
 FROM m LEFT JOIN d USING (month)"""
+
+# --- requests still owed, and map tiles ------------------------------------------------------------
+
+COLLECTION_BACKFILL_REQUESTS = f"""
+WITH {_FARMS}, {_LANDINGS}, {_IMAGES},
+months AS (SELECT CAST(unnest(generate_series(DATE '2023-01-01', DATE '2024-12-01', INTERVAL 1 MONTH)) AS DATE) AS start_date),
+ar AS (SELECT city, start_date, last_day(start_date) AS end_date,
+              '/data/raw/weather/' || city || '/' || city || '_weather_' || strftime(start_date, '%Y-%m-%d') || '_'
+              || strftime(last_day(start_date), '%Y-%m-%d') || '.json' AS path FROM farms, months),
+im AS (SELECT city, city || '_satellite_' || CAST(lat AS VARCHAR) || '_' || CAST(lon AS VARCHAR) || '.jpg' AS path FROM farms)
+SELECT 'archive' AS feed, city, start_date, end_date, path, (SELECT count(*) FROM weather_landing w WHERE w.path = ar.path) AS attempts,
+       30 AS timeout_s
+FROM ar WHERE path NOT IN (SELECT path FROM lp WHERE latest AND valid)
+UNION ALL
+SELECT 'image', city, NULL, NULL, path,
+       (SELECT count(*) FROM image_files i WHERE i.source = 'wms' AND i.city = im.city AND i.filename = im.path), 20
+FROM im WHERE NOT EXISTS (SELECT 1 FROM landed l WHERE l.city = im.city AND l.filename = im.path)"""
+
+NDVI_TILE_PYRAMID = """
+WITH p AS (SELECT DISTINCT scene_id, lat, lon, b4, b8 FROM pixels WHERE b4 >= 0 AND b8 >= 0 AND b4 + b8 > 0),
+z AS (SELECT strftime(s.acquired_at AT TIME ZONE 'UTC', '%Y-%m') AS month, zoom, (b8 - b4) / CAST(b8 + b4 AS DOUBLE) AS ndvi,
+             CAST(floor((lon + 180) / 360 * pow(2, zoom)) AS BIGINT) AS x,
+             CAST(floor((1 - asinh(tan(radians(lat))) / pi()) / 2 * pow(2, zoom)) AS BIGINT) AS y
+      FROM p JOIN scenes s USING (scene_id), (SELECT unnest(range(15)) AS zoom)
+      WHERE lon >= -180 AND lon < 180 AND abs(lat) <= 85.0511)
+SELECT month, CAST(zoom AS INT) AS zoom, x, y, count(*) AS pixels, avg(ndvi) AS ndvi_mean FROM z GROUP BY ALL"""

@@ -262,3 +262,9 @@ def ndvi_series_incremental(spark: SparkSession, data_dir: str, table: str | Non
     scenes, pixels, sites = _inputs(spark, data_dir)
     table = table or run_dir(spark, "ndvi_series_incremental")
     return extend_ndvi_series(spark, scenes, pixels, sites, table)
+
+
+def ndvi_tile_pyramid(spark: SparkSession, data_dir: str, max_zoom: int = veg.MAX_ZOOM) -> DataFrame:
+    """Monthly NDVI map tiles for every zoom level of a web map."""
+    ensure_utc(spark)
+    return veg.ndvi_tiles(read_table(spark, data_dir, "scenes"), read_table(spark, data_dir, "pixels"), max_zoom)
