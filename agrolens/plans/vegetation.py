@@ -9,13 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from agrolens.functions.geo import AREA_RADIUS_M
+from agrolens.functions.time import month_text
 from agrolens.operators import vegetation as veg
+from agrolens.operators.quantile_store import extend_quantiles, stored_quantiles
 from agrolens.operators.sinks import write_collection_documents, write_feature_collections, write_missing_units
 from agrolens.operators.sites import farm_areas
 from agrolens.operators.spatial import clip_pixels
 from agrolens.operators.spatial import scene_farm_matches as match_scenes
 from agrolens.session import ensure_utc, run_dir
 from agrolens.sources.tables import read_table
+from agrolens.streaming.jobs import pixels_of
 
 # Cloud cover (percent) at or below which a scene counts as clear.
 CLEAR_MAX_CLOUD = 20.0
@@ -268,3 +271,19 @@ def ndvi_tile_pyramid(spark: SparkSession, data_dir: str, max_zoom: int = veg.MA
     """Monthly NDVI map tiles for every zoom level of a web map."""
     ensure_utc(spark)
     return veg.ndvi_tiles(read_table(spark, data_dir, "scenes"), read_table(spark, data_dir, "pixels"), max_zoom)
+
+
+def ndvi_quantile_store(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Long-term NDVI quantiles of each farm after every monthly run that brought it new pixels.
+
+    A run takes the scenes ingested in its month and reads only their pixels;
+    everything earlier comes from the stored sketches (see `extend_quantiles`).
+    """
+    scenes, pixels, sites = _inputs(spark, data_dir)
+    store = store or run_dir(spark, "ndvi_quantile_store")
+    scenes = scenes.withColumn("month", month_text("ingested_at"))
+    for month, in sorted(scenes.select("month").distinct().collect()):
+        kept = veg.matched_scenes(scenes.where(F.col("month") == month), sites).checkpoint()
+        seen = veg.distinct_clipped(clip_pixels(pixels_of(pixels, kept), kept)).where(F.col("ndvi").isNotNull())
+        extend_quantiles(seen, store, month)
+    return stored_quantiles(spark, store, {"p10": 0.1, "p50": 0.5, "p90": 0.9}).withColumnRenamed("run", "month")
