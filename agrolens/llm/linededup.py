@@ -2,13 +2,14 @@
 
 The lines to drop are numbered by a minimal perfect hash, shard by shard, so
 a shard is three plain arrays: fingerprint, document count and keeper. Tasks
-hold those arrays and look their documents' lines up in them; no line of
+hold those arrays and look their documents' lines up in them. Where the index
+is too large for that, the hashes of lines travel to their shards. No line of
 text is ever shuffled or joined.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -19,13 +20,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from agrolens.llm.common import stored
+from agrolens.llm.common import free_names, stored
 
 SPACE = " \t\n\x0b\f\r"
-# Keys per shard, and bytes of shards that tasks hold at once. A larger index
-# is probed in several passes over the documents.
+# Keys per shard, and bytes of index up to which every task holds all shards.
 SHARD_KEYS = 100_000
 INDEX_BYTES = 32 * 1024 * 1024
+# Lines that one task looks up in a shard of a larger index.
+PROBES = 1_000_000
 
 
 def line_hashes(lines: list[str], min_chars: int) -> list[int]:
@@ -114,43 +116,86 @@ def build_index(docs: DataFrame, min_chars: int = 20, min_docs: int = 3, key: st
         build, "shard int, shards int, levels array<binary>, fingerprints binary, counts binary, keepers binary"), "line-index")
 
 
-def _probe(docs: DataFrame, shards: dict, total: int, min_chars: int, key: str, text: str) -> DataFrame:
-    """One pass: drop the lines that `shards` hold, but for those in the line's keeper."""
-    held = docs.sparkSession.sparkContext.broadcast(shards)
+class Shards:
+    """Index shards held by a task: which of many line hashes are to go from their documents."""
 
-    def find(lines: np.ndarray, owner: np.ndarray) -> np.ndarray:
-        drop, home = np.zeros(len(lines), bool), (lines.view(np.int64) >> 20) % total
-        for shard, (levels, fingerprints, keepers) in held.value.items():
+    def __init__(self, rows: list, total: int):
+        self.total = total
+        self.held = {r["shard"]: (PerfectHash([np.frombuffer(x, "<u8") for x in r["levels"]]), np.frombuffer(r["fingerprints"], "<u8"), np.frombuffer(r["keepers"], "<i8")) for r in rows}
+
+    def drop(self, lines: np.ndarray, owner: np.ndarray) -> np.ndarray:
+        drop, home = np.zeros(len(lines), bool), home_shard(lines, self.total)
+        for shard, (table, fingerprints, keepers) in self.held.items():
             mine = np.flatnonzero((home == shard) & (lines != 0))
-            at = PerfectHash(levels).numbers(lines[mine])
+            at = table.numbers(lines[mine])
             mine, at = mine[at >= 0], at[at >= 0]
             drop[mine] = (fingerprints[at] == lines[mine]) & (keepers[at] != owner[mine])
         return drop
 
+
+def home_shard(lines: np.ndarray, total: int) -> np.ndarray:
+    return (lines.view(np.int64) >> 20) % total
+
+
+def _without(docs: DataFrame, min_chars: int, text: str, drop: Callable[[pa.RecordBatch, np.ndarray, np.ndarray], np.ndarray], spare: tuple = ()) -> DataFrame:
+    """`docs` without the lines that `drop(rows, line hashes, lines per row)` marks, and without the columns `spare`."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for lo in range(0, len(whole), 1000):
                 batch = whole.slice(lo, 1000)
-                names = batch.schema.names
-                split = [(t.as_py() or "").split("\n") for t in batch.column(names.index(text))]
-                n = np.array([len(x) for x in split])
-                ids = pc.fill_null(batch.column(names.index(key)).cast(pa.int64()), -(2**63)).to_numpy(zero_copy_only=False)
-                lines = np.array([h for x in split for h in line_hashes(x, min_chars)], np.uint64)
-                drop = find(lines, np.repeat(ids, n))
+                split = [(t.as_py() or "").split("\n") for t in batch.column(batch.schema.names.index(text))]
+                n = np.array([len(x) for x in split], np.int64)
+                marked = drop(batch, np.array([h for x in split for h in line_hashes(x, min_chars)], np.uint64), n)
                 ends = np.cumsum(n)
-                gone = np.add.reduceat(drop, ends - n, dtype=np.int64) if len(n) else n
-                texts = ["\n".join(x if not g else [y for y, d in zip(x, drop[e - len(x) : e]) if not d]) for x, g, e in zip(split, gone, ends)]
-                columns = dict(zip(names, batch.columns))
-                columns[text] = pa.array(texts, pa.string())
-                columns["n_lines"] = pc.fill_null(columns["n_lines"], pa.scalar(0, pa.int64())) if "n_lines" in columns else pa.array(n.astype("int64"))
-                columns["n_dropped"] = pc.add(columns["n_dropped"], pa.array(gone)) if "n_dropped" in columns else pa.array(gone)
+                gone = np.add.reduceat(marked, ends - n, dtype=np.int64) if len(n) else n
+                texts = ["\n".join(x if not g else [y for y, d in zip(x, marked[e - len(x) : e]) if not d]) for x, g, e in zip(split, gone, ends)]
+                columns = {name: c for name, c in zip(batch.schema.names, batch.columns) if name not in spare}
+                columns |= {text: pa.array(texts, pa.string()), "n_lines": pa.array(n), "n_dropped": pa.array(gone)}
                 yield pa.RecordBatch.from_arrays([*columns.values()], [*columns])
 
-    fields = [f for f in docs.schema if f.name not in ("n_lines", "n_dropped")]
-    fields = [T.StructField(f.name, T.StringType() if f.name == text else f.dataType) for f in fields]
+    fields = [T.StructField(f.name, T.StringType() if f.name == text else f.dataType) for f in docs.schema if f.name not in spare]
     return docs.mapInArrow(run, T.StructType([*fields, T.StructField("n_lines", T.LongType()), T.StructField("n_dropped", T.LongType())]))
 
 
+def _probe_by_shard(docs: DataFrame, index: DataFrame, total: int, min_chars: int, key: str, text: str) -> DataFrame:
+    """Drop lines by an index too large for one task: line hashes travel to their shard, and those to go come back."""
+    row, check, gone = free_names(docs, "row_key", "row_check", "gone_lines")
+    # Rows alike in id and text share these keys, and have the same lines to drop.
+    docs = docs.withColumns({row: F.xxhash64(key, text), check: F.hash(key, text)})
+
+    def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [list({*line_hashes((t.as_py() or "").split("\n"), min_chars)} - {0}) for t in batch.column(3)]
+            lines = np.array([h for x in found for h in x], np.uint64)
+            where = pa.array(np.repeat(np.arange(len(found)), [len(x) for x in found]))
+            yield pa.RecordBatch.from_arrays([*[batch.column(i).take(where) for i in range(3)], pa.array(lines.view(np.int64)), pa.array(home_shard(lines, total).astype(np.int32))],
+                                             ["row", "check", "doc", "line", "shard"])
+
+    source = docs.select(F.col(row).alias("row"), F.col(check).alias("check"), F.coalesce(F.col(key).cast("bigint"), F.lit(-(2**63))).alias("doc"), F.col(text).alias("text"))
+    lines = stored(source.mapInArrow(hashes, "row bigint, check int, doc bigint, line bigint, shard int"), "line-probes")
+    # A shard that very many lines ask for, such as one with a very common line, is repeated for several tasks.
+    parts = stored(lines.groupBy("shard").agg(F.ceil(F.count("*") / PROBES).cast("int").alias("parts")), "line-shards")
+    asked = lines.join(F.broadcast(parts), "shard").withColumn("part", F.pmod(F.xxhash64("row", "line"), "parts").cast("int")).drop("parts")
+    held = index.join(F.broadcast(parts), "shard").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+
+    def probe(asked: pd.DataFrame, shard: pd.DataFrame) -> pd.DataFrame:
+        marked = Shards(shard.to_dict("records"), total).drop(asked["line"].to_numpy().view(np.uint64), asked["doc"].to_numpy())
+        return asked.loc[marked, ["row", "check", "line"]]
+
+    found = asked.groupBy("shard", "part").cogroup(held.groupBy("shard", "part")).applyInPandas(probe, "row bigint, check int, line bigint")
+    found = found.groupBy(F.col("row").alias(row), F.col("check").alias(check)).agg(F.collect_set("line").alias(gone))
+
+    def drop(rows: pa.RecordBatch, lines: np.ndarray, n: np.ndarray) -> np.ndarray:
+        marked, ends = np.zeros(len(lines), bool), np.cumsum(n)
+        for i, listed in enumerate(rows.column(rows.schema.names.index(gone)).to_pylist()):
+            if listed:
+                part = slice(ends[i] - n[i], ends[i])
+                marked[part] = np.isin(lines[part].view(np.int64), np.array(listed, np.int64))
+        return marked
+
+    return _without(docs.join(stored(found, "lines-to-drop"), [row, check], "left"), min_chars, text, drop, (row, check, gone))
+
+
 def drop_common_lines(docs: DataFrame, min_chars: int = 20, min_docs: int = 3, key: str = "doc_id", text: str = "text") -> DataFrame:
     """`docs` without lines that at least `min_docs` documents hold, except in the largest id holding each.
 
@@ -165,17 +210,13 @@ def drop_common_lines(docs: DataFrame, min_chars: int = 20, min_docs: int = 3, k
     """
     docs = docs.drop(*[c for c in docs.columns if c.lower() in ("n_lines", "n_dropped")])
     index = build_index(docs, min_chars, min_docs, key, text)
-    sizes = index.select("shard", "shards", (F.length("fingerprints") + F.length("keepers")).alias("bytes")).orderBy("shard").toLocalIterator()
-    passes: list[list[int]] = [[]]
-    room, total = INDEX_BYTES, 1
-    for shard, total, size in sizes:
-        if passes[-1] and size > room:
-            passes.append([])
-            room = INDEX_BYTES
-        passes[-1].append(shard)
-        room -= size
-    for i, shards in enumerate(passes):
-        rows = index.where(F.col("shard").isin(shards)).select("shard", "levels", "fingerprints", "keepers").collect() if shards else []
-        held = {r[0]: ([np.frombuffer(x, "<u8") for x in r[1]], np.frombuffer(r[2], "<u8"), np.frombuffer(r[3], "<i8")) for r in rows}
-        docs = _probe(docs if i == 0 else stored(docs, "line-pass"), held, total, min_chars, key, text)
-    return docs
+    size, total = index.agg(F.sum(F.length("fingerprints") + F.length("keepers")), F.max("shards")).first()
+    if (size or 0) > INDEX_BYTES:
+        return _probe_by_shard(docs, index, total, min_chars, key, text)
+    shards = docs.sparkSession.sparkContext.broadcast(index.select("shard", "levels", "fingerprints", "keepers").collect())
+
+    def drop(rows: pa.RecordBatch, lines: np.ndarray, n: np.ndarray) -> np.ndarray:
+        ids = pc.fill_null(rows.column(rows.schema.names.index(key)).cast(pa.int64()), -(2**63)).to_numpy(zero_copy_only=False)
+        return Shards(shards.value, total or 1).drop(lines, np.repeat(ids, n))
+
+    return _without(docs, min_chars, text, drop)

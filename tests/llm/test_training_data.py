@@ -58,11 +58,35 @@ def test_lines_held_by_three_documents_stay_in_the_last(docs, empty):
     assert linededup.drop_common_lines(empty).count() == 0
 
 
-def test_line_index_in_several_passes(docs, monkeypatch):
-    want = sorted(map(str, linededup.drop_common_lines(docs, min_chars=3).collect()))
-    monkeypatch.setattr(linededup, "SHARD_KEYS", 1)
-    monkeypatch.setattr(linededup, "INDEX_BYTES", 1)
-    assert sorted(map(str, linededup.drop_common_lines(docs, min_chars=3).collect())) == want
+def lines_by_brute_force(rows, min_chars, min_docs=3):
+    """(id, text left, lines dropped) of each row of (id, text); a null id is the smallest."""
+    own = lambda i: -(2**63) if i is None else i
+    keys = [[line.strip(SPACE).translate({c: c + 32 for c in range(65, 91)}) for line in (t or "").split("\n")] for _, t in rows]
+    holders = defaultdict(list)
+    for (i, _), found in zip(rows, keys):
+        for line in set(found):
+            holders[line].append(own(i))
+    gone = {line for line, ids in holders.items() if len(line) >= min_chars and len(ids) >= min_docs}
+    out = []
+    for (i, t), found in zip(rows, keys):
+        kept = [x for x, line in zip((t or "").split("\n"), found) if line not in gone or max(holders[line]) == own(i)]
+        out.append((str(i), "\n".join(kept), len(found) - len(kept)))
+    return sorted(out)
+
+
+@pytest.mark.parametrize("index_bytes", [32 << 20, 1])
+def test_line_dedup_equals_brute_force(spark, monkeypatch, index_bytes):
+    rng = np.random.default_rng(7)
+    # Made-up texts of few different lines, with repeated rows, ids and lines, and null ids and texts.
+    lines = ["a common line", "A Common Line ", "\tanother one", "short", "", "é" * 12, *(f"line number {i}" for i in range(30))]
+    rows = [(int(i) if i % 11 else None, None if i % 13 == 5 else "\n".join(rng.choice(lines, rng.integers(0, 9)))) for i in rng.integers(0, 150, 300)]
+    rows += rows[:20]
+    monkeypatch.setattr(linededup, "SHARD_KEYS", 4)
+    monkeypatch.setattr(linededup, "PROBES", 50)
+    monkeypatch.setattr(linededup, "INDEX_BYTES", index_bytes)
+    got = linededup.drop_common_lines(spark.createDataFrame(rows, "doc_id bigint, text string").repartition(3), min_chars=8)
+    assert got.columns == ["doc_id", "text", "n_lines", "n_dropped"]
+    assert sorted((str(r.doc_id), r.text, r.n_dropped) for r in got.collect()) == lines_by_brute_force(rows, 8)
 
 
 def test_perfect_hash_numbers_keys_without_gaps():
