@@ -12,6 +12,9 @@ from agrolens.llm.common import free_names, stored, uniform, word_count
 # Sampling order is first summed in this many slices per source; only the
 # slice in which the target is reached is then ordered document by document.
 SLICES = 4096
+# Documents are weighted in steps of this share of a doubling (about 9%), so
+# that chances are worked out per step and not per document.
+STEPS = 8
 
 
 def source_targets(sizes: DataFrame, share: float, weights: Sequence[float], max_copies: int) -> DataFrame:
@@ -38,8 +41,29 @@ def source_targets(sizes: DataFrame, share: float, weights: Sequence[float], max
     return s.select("source", "source_size", F.least("_limit", F.col("_weight") * F.col("_level")).alias("target"))
 
 
+def expected_copies(steps: DataFrame, max_copies: int) -> DataFrame:
+    """`steps` with `whole`, the copies each document takes for certain, `chance`, that of one more, and `rest`, the words left to sampling.
+
+    One row per source and weight step holds `words`, `target` and `weight`.
+    Copies expected of a document are proportional to its weight, up to
+    `max_copies`, and add up to the target. As with sources, the common factor
+    is the largest that any cut-off point gives.
+    """
+    heaviest = Window.partitionBy("source").orderBy(F.col("weight").desc())
+    limited = max_copies * F.coalesce(F.sum("words").over(heaviest.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    others = F.sum(F.col("words") * F.col("weight")).over(heaviest.rowsBetween(0, Window.unboundedFollowing))
+    source = Window.partitionBy("source")
+    s = steps.withColumn("_factor", F.when(others > 0, (F.col("target") - limited) / others))
+    s = s.withColumn("_factor", F.coalesce(F.max("_factor").over(source), F.lit(0.0)))
+    s = s.withColumn("_copies", F.least(F.lit(float(max_copies)), F.col("_factor") * F.col("weight")))
+    s = s.withColumn("whole", F.floor(F.col("_copies") + 1e-9)).withColumn("chance", F.greatest(F.lit(0.0), F.col("_copies") - F.col("whole")))
+    rest = F.col("target") - F.sum(F.col("whole") * F.col("words")).over(source)
+    return s.withColumn("rest", F.greatest(F.lit(0.0), rest)).drop("_factor", "_copies")
+
+
 def _rank(u: Column, chance: Column) -> Column:
     """Pareto rank: odds of the random number over odds of inclusion, brought into 0 to 1."""
+    chance = F.greatest(F.lit(1e-9), F.least(F.lit(1 - 1e-9), chance))
     q = u / (1 - u) / (chance / (1 - chance))
     return q / (1 + q)
 
@@ -66,47 +90,46 @@ def with_random(docs: DataFrame, name: str, seed: int, *by: str) -> DataFrame:
 
 def mix_sources(docs: DataFrame, share: float = 1.5, weights: Sequence[float] = (5.0, 2.0, 1.0), max_copies: int = 2,
                 text: str = "text", key: str = "doc_id", source: str = "source", priority: str | None = None,
-                seed: int = 7) -> DataFrame:
+                length_power: float = 0.25, seed: int = 7) -> DataFrame:
     """Decide how many copies of each document a mix takes.
 
     Returns `docs` with `size` (words), `source_size` (words of its source),
     `target` (words the mix wants of that source) and `copies`. Columns of
     these names in `docs` are replaced.
 
-    A source whose target is r times its size takes floor(r) copies of every
-    document for certain. The rest is a Pareto sample: documents are ordered
-    by random odds over inclusion odds and taken from the front while the
-    remaining target has room; then the one document that best fits the
-    remaining gap is added. With `priority`, a column of positive numbers,
-    inclusion chances within a source are proportional to it (null or not
-    positive counts as 1).
+    Within a source, the copies expected of a document grow with its size to
+    the power `length_power`: long documents are rarer and cost more of the
+    target when left to chance. With `priority`, a column of positive numbers,
+    they are also proportional to that (null, not positive or not finite
+    counts as 1). Whole copies are taken for certain. The fractions are
+    inclusion chances of a Pareto sample: documents are ordered by random odds
+    over inclusion odds and taken from the front while the remaining target
+    has room; then the one document that best fits the remaining gap is added.
 
     Random numbers come from `seed` and a row's key, text, source and
     priority, so reruns agree. Each row is drawn by itself, also where keys
     are null or repeated and where whole rows are repeated. Null or empty texts have size 0; an empty table gives an
     empty result.
     """
-    columns, drawn = docs.columns, free_names(docs, "random_number")[0]
+    columns = docs.columns
+    drawn, size, step = free_names(docs, "random_number", "mix_size", "mix_step")
     docs = with_random(docs, drawn, seed, *dict.fromkeys(c for c in (key, text, source, priority) if c))
-    size, u, weight = word_count(F.col(text)), F.col(drawn), F.lit(1.0)
+    docs = docs.withColumn(size, word_count(F.col(text)))
+    doublings = length_power * F.log2(F.greatest(F.col(size), F.lit(1)).cast("double"))
     if priority:
-        weight = F.when(F.col(priority) > 0, F.col(priority).cast("double")).otherwise(1.0)
-    small = stored(docs.select(F.col(source).cast("string").alias("source"), size.alias("size"), u.alias("u"),
-                               weight.alias("weight")), "mix-sizes")
-    sums = small.groupBy("source").agg(F.sum("size").alias("source_size"),
-                                       F.sum(F.col("size") * F.col("weight")).alias("_weighted"))
-    plan = source_targets(sums.select("source", "source_size"), share, weights, max_copies)
-    plan = plan.join(sums.select(F.col("source").alias("_s"), "_weighted"), F.col("source").eqNullSafe(F.col("_s"))).drop("_s")
-    whole = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size") + 1e-12)).otherwise(0)
-    plan = plan.withColumn("whole", whole).withColumn("rest", F.greatest(F.lit(0.0), F.col("target") - F.col("whole") * F.col("source_size")))
-    plan = stored(plan.withColumn("scale", F.when(F.col("_weighted") > 0, F.col("rest") / F.col("_weighted")).otherwise(0.0)).drop("_weighted"), "mix-targets")
-
-    def rank(u: Column, weight: Column, scale: Column) -> Column:
-        return _rank(u, F.greatest(F.lit(1e-9), F.least(F.lit(1 - 1e-9), scale * weight)))
-
-    p = plan.select(F.col("source").alias("_s"), "rest", "scale")
-    ranked = small.join(p, F.col("source").eqNullSafe(F.col("_s"))).where("rest > 0").select(
-        "source", "size", "rest", rank(F.col("u"), F.col("weight"), F.col("scale")).alias("rank"))
+        p = F.col(priority).cast("double")
+        doublings = doublings + F.log2(F.when((p > 0) & (p < float("inf")), p).otherwise(1.0))
+    docs = docs.withColumn(step, F.round(doublings * STEPS).cast("int"))
+    small = stored(docs.select(F.col(source).cast("string").alias("source"), F.col(size).alias("size"), F.col(step).alias("step"), F.col(drawn).alias("u")), "mix-sizes")
+    steps = small.groupBy("source", "step").agg(F.sum("size").alias("words"))
+    targets = source_targets(steps.groupBy("source").agg(F.sum("words").alias("source_size")), share, weights, max_copies)
+    steps = steps.withColumn("weight", F.pow(F.lit(2.0), F.col("step") / STEPS)).join(
+        targets.withColumnRenamed("source", "_s"), F.col("source").eqNullSafe(F.col("_s"))).drop("_s")
+    plan = stored(expected_copies(steps, max_copies).drop("words", "weight"), "mix-targets")
+
+    p = plan.where("rest > 0 and chance > 0").select(F.col("source").alias("_s"), F.col("step").alias("_step"), "rest", "chance")
+    ranked = small.join(p, F.col("source").eqNullSafe(F.col("_s")) & (F.col("step") == F.col("_step"))).select(
+        "source", "size", "rest", _rank(F.col("u"), F.col("chance")).alias("rank"))
     ranked = ranked.withColumn("slice", F.floor(F.col("rank") * SLICES))
     slices = ranked.groupBy("source", "slice").agg(F.sum("size").alias("words"), F.first("rest").alias("rest"))
     earlier = Window.partitionBy("source").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
@@ -127,13 +150,13 @@ def mix_sources(docs: DataFrame, share: float = 1.5, weights: Sequence[float] =
 
     results = ("size", "source_size", "target", "copies")
     kept = [F.col(c) for c in columns if c.lower() not in results]
-    names = dict(zip(plan.columns, free_names(docs, *(f"mix_{c}" for c in plan.columns))))
+    names = dict(zip(plan.columns, free_names(docs, *(f"mix_plan_{c}" for c in plan.columns))))
     plan = stored(plan.select([F.col(c).alias(n) for c, n in names.items()]), "mix-plan")
     at = {c: F.col(n) for c, n in names.items()}
-    r = rank(u, weight, at["scale"])
-    sampled = (at["rest"] > 0) & ((r < F.coalesce(at["limit"], F.lit(0.0))) | F.coalesce(r == at["fill"], F.lit(False)))
-    return docs.join(plan, F.col(source).cast("string").eqNullSafe(at["source"])).select(
-        *kept, size.alias("size"), at["source_size"].alias("source_size"), at["target"].alias("target"),
+    r = _rank(F.col(drawn), at["chance"])
+    sampled = (at["rest"] > 0) & (at["chance"] > 0) & ((r < F.coalesce(at["limit"], F.lit(0.0))) | F.coalesce(r == at["fill"], F.lit(False)))
+    return docs.join(plan, F.col(source).cast("string").eqNullSafe(at["source"]) & (F.col(step) == at["step"])).select(
+        *kept, F.col(size).alias("size"), at["source_size"].alias("source_size"), at["target"].alias("target"),
         (at["whole"] + sampled.cast("int")).cast("int").alias("copies"))
 
 

@@ -287,6 +287,36 @@ def test_mix_samples_rows_with_repeated_ids_one_by_one(spark):
     assert Counter(map(tuple, results[0])) == Counter(map(tuple, results[1]))
 
 
+def test_mix_draws_documents_by_their_chances(spark):
+    # Made-up texts. Every source holds the same 20 documents, so each is one more draw from them.
+    draws, priorities = 1500, [1.0] * 8 + [2.0] * 8 + [8.0] * 4
+    rows = [(20 * d + i, "a b c d e", f"s{d}", p) for d in range(draws) for i, p in enumerate(priorities)]
+    table = spark.createDataFrame(rows, "doc_id bigint, text string, source string, worth double")
+    got = mixing.mix_sources(table, share=0.8, weights=(1.0,), max_copies=1, priority="worth").collect()
+    taken = np.zeros(20)
+    for r in got:
+        taken[r.doc_id % 20] += r.copies
+    # 16 of 20 documents: the four of priority 8 for certain, 12 among the others, those of priority 2 for certain as well.
+    assert taken.sum() == 16 * draws
+    assert np.allclose(taken / draws, [0.5] * 8 + [1.0] * 12, atol=0.06)
+    got = mixing.mix_sources(table, share=0.6, weights=(1.0,), max_copies=1, priority="worth").collect()
+    taken = np.zeros(20)
+    for r in got:
+        taken[r.doc_id % 20] += r.copies
+    assert taken.sum() == 12 * draws
+    assert np.allclose(taken / draws, [1 / 3] * 8 + [2 / 3] * 8 + [1.0] * 4, atol=0.06)
+
+
+def test_mix_prefers_long_documents_and_counts_odd_priorities_as_one(spark):
+    # Made-up texts.
+    rows = [(i, "w " * (10 if i % 2 else 160), "s", (1.0, None, -1.0, float("nan"), float("inf"))[i % 5]) for i in range(2000)]
+    table = spark.createDataFrame(rows, "doc_id bigint, text string, source string, worth double")
+    got = mixing.mix_sources(table, share=0.5, priority="worth").collect()
+    short, long = (np.mean([r.copies for r in got if r.size == n]) for n in (10, 160))
+    assert long / short == pytest.approx(2, rel=0.2)
+    assert abs(sum(r.size * r.copies for r in got) - got[0].target) <= 80  # one document fills the gap: half the longest may be missing
+
+
 def test_spans_of_repeated_rows_are_listed_once(spark, monkeypatch):
     # Made-up text.
     text, tables, stored = " ".join(map(str, range(300))), {}, substrings.stored
