@@ -3,14 +3,17 @@
 Pages of a host share a layout. Each page votes for the path (tags and
 classes, numbers left out) of the innermost container that holds its article
 as a whole; a host's most voted path then decides what is extracted from its
-pages, unless a page has more of its article around that path.
+pages, unless a page has more of its article around that path. Pages also tell
+what each container says: one that says the same across a host's pages is no
+part of their articles, whatever its name.
 """
 
 from __future__ import annotations
 
 import re
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
+from hashlib import blake2b
 from html import unescape
 
 import pyarrow as pa
@@ -34,6 +37,10 @@ ASIDE = frozenset("nav aside footer form dialog".split())
 MARKED = re.compile(r"/(?:article|main)(?=[./]|\Z)")
 # Share of an article's text that its container holds at least.
 NEARLY_ALL = 0.95
+# A container repeats itself if it says the same on this many different pages of a
+# host, and on this share of those that have it. It is only judged if this share of the
+# host's pages have it, so a host has at most ten times as many such paths as a page has containers.
+SAME_PAGES, SAME_SHARE, JUDGED_SHARE = 3, 0.8, 0.1
 NOT_TEXT = re.compile(r"(?:^|[^a-z])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|menu|nav(?:bar|igation)?|newsletter"
                       r"|notices?|pagination|popup|promo\w*|related|replies|respond|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:[^a-z]|$)")
 
@@ -141,9 +148,34 @@ def best_container(lines: list[tuple[str, bool, str, int, bool]]) -> tuple[str,
     return best, float(held[best][0])
 
 
-def main_text(html: str, host_path: str | None) -> str:
-    """The article's lines below the host's path; below the page's own container where that encloses the host's path or the page lacks it."""
+def digest(texts: list[str]) -> int:
+    """A 64-bit hash of some lines."""
+    return int.from_bytes(blake2b("\n".join(texts).encode("utf-8", "replace"), digest_size=8).digest(), "little", signed=True)
+
+
+def page_votes(html: str) -> list[tuple[str, float | None, int | None, int]]:
+    """The page's vote for the container of its article, as (path, score, None, article), and what each container says itself, as (path, None, text, article)."""
+    lines = article_lines(blocks(html))
+    path, score = best_container(lines)
+    if not path:
+        return []
+    article, said = digest([x[2] for x in lines]), defaultdict(list)
+    for x in lines:
+        if not x[4]:
+            said[x[0]].append(x[2])
+    return [(path, min(score, 1000.0), None, article), *((p, None, digest(texts), article) for p, texts in said.items())]
+
+
+def main_text(html: str, host_path: str | None, repeated: Collection[str] = ()) -> str:
+    """The article's lines below the host's path; below the page's own container where that encloses the host's path or the page lacks it.
+
+    Lines directly in a container that repeats itself across the host are left
+    out, but for titles, unless they are most of the page's text.
+    """
     lines = article_lines(blocks(html))
+    own_words = [x for x in lines if x[4] or x[0] not in repeated]
+    if 2 * sum(map(worth, own_words)) > sum(map(worth, lines)):
+        lines = own_words
     own = best_container(lines)[0]
     below = lambda path: [x[2] for x in lines if (x[0] + "/").startswith(path + "/")]
     if host_path and not (host_path + "/").startswith(own + "/") and (texts := below(host_path)):
@@ -151,6 +183,23 @@ def main_text(html: str, host_path: str | None) -> str:
     return " ".join(below(own))
 
 
+def host_paths(votes: DataFrame) -> DataFrame:
+    """Per host, the most voted `path` and the paths that are `repeated`, from the votes of its pages.
+
+    Pages with the same article count once when repetition is judged, so
+    copies of a page don't turn its article into a repeated text.
+    """
+    cast = votes.where("score is not null")
+    sums = cast.groupBy("host", "path").agg(F.sum("score").alias("score"))
+    winners = sums.groupBy("host").agg(F.max_by("path", F.struct("score", "path")).alias("path"))
+    articles = cast.select("host", "article").distinct().groupBy("host").agg(F.count("*").alias("articles"))
+    said = votes.where("text is not null").select("host", "path", "text", "article").distinct()
+    said = said.groupBy("host", "path", "text").agg(F.count("*").alias("n")).groupBy("host", "path").agg(F.max("n").alias("same"), F.sum("n").alias("pages"))
+    said = said.where((F.col("same") >= SAME_PAGES) & (F.col("same") >= SAME_SHARE * F.col("pages"))).join(articles, "host")
+    repeated = said.where(F.col("pages") >= JUDGED_SHARE * F.col("articles")).groupBy("host").agg(F.collect_list("path").alias("repeated"))
+    return winners.join(repeated, "host", "left")
+
+
 def extract_main_text(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
     """`pages` with `main_text`: the article without menus, headers, footers, sidebars, notices, adverts, forms and comments.
 
@@ -163,21 +212,21 @@ def extract_main_text(pages: DataFrame, url: str = "url", html: str = "html") ->
 
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            best = [best_container(article_lines(blocks(t.as_py() or ""))) for t in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([b[0] for b in best], pa.string()), pa.array([min(b[1], 1000.0) for b in best], pa.float64())], ["host", "path", "score"])
-
-    votes = pages.select(host.alias("host"), F.col(html).alias("html")).mapInArrow(vote, "host string, path string, score double")
-    sums = votes.where("path != ''").groupBy("host", "path").agg(F.sum("score").alias("score"))
-    winners = sums.groupBy("host").agg(F.max_by("path", F.struct("score", "path")).alias("path"))
-    host_name, winner, path = free_names(pages, "page_host", "winner_host", "winner_path")
-    winners = stored(winners.select(F.col("host").alias(winner), F.col("path").alias(path)), "html-paths")
+            found = [(h.as_py(), *v) for h, t in zip(*batch.columns) for v in page_votes(t.as_py() or "")]
+            kinds = [pa.string(), pa.string(), pa.float64(), pa.int64(), pa.int64()]
+            yield pa.RecordBatch.from_arrays([pa.array([v[i] for v in found], kind) for i, kind in enumerate(kinds)], ["host", "path", "score", "text", "article"])
+
+    votes = pages.select(host.alias("host"), F.col(html).alias("html")).mapInArrow(vote, "host string, path string, score double, text bigint, article bigint")
+    host_name, winner, path, repeated = free_names(pages, "page_host", "winner_host", "winner_path", "repeated_paths")
+    winners = host_paths(stored(votes, "html-votes"))
+    winners = stored(winners.select(F.col("host").alias(winner), F.col("path").alias(path), F.col("repeated").alias(repeated)), "html-paths")
     joined = pages.withColumn(host_name, host).join(winners, F.col(host_name) == F.col(winner), "left").drop(host_name, winner)
     columns = [c for c in pages.columns if c.lower() != "main_text"]
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [main_text(h.as_py() or "", p.as_py()) for h, p in zip(batch.column(batch.schema.names.index("_source")), batch.column(batch.schema.names.index("_path")))]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-2], pa.array(texts, pa.string())], [*columns, "main_text"])
+            texts = [main_text(h.as_py() or "", p.as_py(), r.as_py() or ()) for h, p, r in zip(*batch.columns[-3:])]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-3], pa.array(texts, pa.string())], [*columns, "main_text"])
 
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pages.select(*columns).schema)
-    return joined.select(*columns, F.col(html).alias("_source"), F.col(path).alias("_path")).mapInArrow(extract, f"{fields}, main_text string")
+    return joined.select(*columns, F.col(html).alias("_source"), F.col(path).alias("_path"), F.col(repeated).alias("_repeated")).mapInArrow(extract, f"{fields}, main_text string")

@@ -287,6 +287,25 @@ def test_mix_samples_rows_with_repeated_ids_one_by_one(spark):
     assert Counter(map(tuple, results[0])) == Counter(map(tuple, results[1]))
 
 
+def test_boxes_that_a_hosts_pages_share_are_no_text(spark):
+    # Made-up pages. The box has no telling name; only the other pages of its host give it away.
+    def page(i, box="Fresh seeds every spring, order yours today", lead=True):
+        body = " ".join(f"word{i * 50 + j}" for j in range(50))
+        return (f"<body><div class=page><h1>Weekly report</h1>" + f"<div class=lead>Lead of {i}</div>" * lead + f"<div class=x1>{box}</div>"
+                f"<div class=entry>{body}</div></div></body>"), f"Weekly report {f'Lead of {i} ' * lead}", body
+
+    pages_of = {"shared": [page(i) for i in range(6)], "copies": [page(1)] * 6, "own": [page(i, f"Box of {i}") for i in range(6)]}
+    rows = [(f"http://{h}.example/{i}", p[0], 1) for h, ps in pages_of.items() for i, p in enumerate(ps)]
+    got = {r.url: r.main_text for r in pages.extract_main_text(spark.createDataFrame(rows, "url string, html string, repeated_paths int")).collect()}
+    for i in range(6):
+        _, start, body = pages_of["shared"][i]
+        assert got[f"http://shared.example/{i}"] == start + body
+        assert got[f"http://copies.example/{i}"] == "Weekly report Lead of 1 Fresh seeds every spring, order yours today " + pages_of["copies"][i][2]
+        assert got[f"http://own.example/{i}"] == f"Weekly report Lead of {i} Box of {i} " + pages_of["own"][i][2]
+    html = pages_of["shared"][0][0]
+    assert "Fresh seeds" in pages.main_text(html, None)  # without the host's votes the box stays
+
+
 def test_mix_draws_documents_by_their_chances(spark):
     # Made-up texts. Every source holds the same 20 documents, so each is one more draw from them.
     draws, priorities = 1500, [1.0] * 8 + [2.0] * 8 + [8.0] * 4
