@@ -94,3 +94,19 @@ def test_lower_bounds_spare_most_alignments():
     limit = np.array([d for _, _, d in seasons.closest(names, x, np.full(400, np.inf), names, x, 5)[0]]).reshape(400, 5)[:, -1]
     top, compared = seasons.closest(names, x, limit, names, x, 5)
     assert compared.sum() < 0.2 * 400 * 399 and len(top) == 2000
+
+
+def test_outlines_are_drawn_once_per_comparison_and_pairs_count_both_ways(monkeypatch):
+    x = np.random.default_rng(3).random((60, 37))
+    names, calls, reach = [str(i) for i in range(60)], [], seasons.reach
+    monkeypatch.setattr(seasons, "reach", lambda *a: calls.append(1) or reach(*a))
+    top, _ = seasons.closest(names[:30], x[:30], np.full(30, np.inf), names[30:], x[30:], 5)
+    assert len(top) == 150 and len(calls) <= 2
+    limit = seasons.neighbour_limits(x, 5)
+    a, b, found = seasons.aligned_pairs(names[:30], x[:30], limit[:30], names[30:], x[30:], limit[30:])
+    got = {(i, j): d for i, j, d in zip(a.tolist(), b.tolist(), found.tolist()) if d < np.inf}
+    for i in range(30):
+        for j in range(30):
+            d = plain_distance(x[i], x[30 + j])
+            if d <= max(limit[i], limit[30 + j]):
+                assert abs(got[i, j] - d) < 1e-9
