@@ -13,29 +13,44 @@ INTERPOLATED = MEASURES[:3]
 # Longest time between two known values that a straight line may bridge.
 MAX_GAP_HOURS = 6
 HOUR_S, SLICE_HOURS = 3600, 30 * 24
+# Hours that one task lists and fills.
+HOURS_PER_TASK = 500_000
 
 
-def known_hours(records: DataFrame, landed: DataFrame) -> DataFrame:
-    """One row per city and hour from the first to the last of `records`, with values from there or else from `landed`.
+def hour_of(at: Column) -> Column:
+    return F.floor(F.unix_seconds(at) / HOUR_S) * HOUR_S
 
-    Columns: city, hour (epoch seconds), the measures and `landed` (whether
-    one came from there). Hours without any reading have null measures. All
-    three sources meet in one aggregate, so there is one shuffle by city and
-    hour and no join.
+
+def known_hours(records: DataFrame, landed: DataFrame, reach: int, length: int) -> DataFrame:
+    """One row per city, slice of time and hour, with values from `records` or else from `landed`.
+
+    A slice is `length` seconds long and also lists the hours up to `reach`
+    seconds before and after it, all between the city's first and last record.
+    Columns: city, slice, hour (epoch seconds), the measures and `landed`
+    (whether one came from there). Hours without any reading have null measures.
+
+    Slices are dealt out before their hours are listed, over as many tasks as
+    the number of hours needs; all that follows happens within a slice.
     """
     raw = records.select("city", parse_hour("timestamp").alias("at"), "timestamp", *MEASURES).where(F.col("at").isNotNull()).distinct()
-    raw = raw.withColumn("hour", F.floor(F.unix_seconds("at") / HOUR_S) * HOUR_S)
-    ends = raw.groupBy("city").agg(F.min("hour").alias("first"), F.max("hour").alias("last"))
-    # Hours are listed by slice, so that a long history is no long array.
-    step = HOUR_S * SLICE_HOURS
-    slices = ends.withColumn("low", F.explode(F.sequence("first", "last", F.lit(step))))
-    every = slices.select("city", F.explode(F.sequence("low", F.least(F.col("last"), F.col("low") + (step - HOUR_S)), F.lit(HOUR_S))).alias("hour"))
+    own = raw.groupBy("city", hour_of(F.col("at")).alias("hour")).agg(*[F.avg(m).alias(m) for m in MEASURES])
     at = parse_hour("timestamp")
     extra = landed.where(F.minute(at) == 0).select("city", F.unix_seconds(at).alias("hour"), *[F.col(m).alias(f"landed_{m}") for m in MEASURES])
-    union = raw.select("city", "hour", *MEASURES).unionByName(extra, True).unionByName(every.withColumn("due", F.lit(True)), True)
-    hours = union.groupBy("city", "hour").agg(F.max("due").alias("due"), *[F.avg(m).alias(m) for m in MEASURES], *[F.max(f"landed_{m}").alias(f"landed_{m}") for m in MEASURES])
+    valid = records.select("city", hour_of(parse_hour("timestamp")).alias("hour")).where(F.col("hour").isNotNull())
+    ends = valid.groupBy("city").agg(F.min("hour").alias("first"), F.max("hour").alias("last"))
+    total = ends.agg(F.sum((F.col("last") - F.col("first")) / HOUR_S + 1)).first()[0] or 0
+    tasks = max(int(records.sparkSession.conf.get("spark.sql.shuffle.partitions")), int(total // HOURS_PER_TASK))
+    slices = ends.withColumn("slice", F.explode(F.sequence(F.floor(F.col("first") / length), F.floor(F.col("last") / length))))
+    slices = slices.select("city", "slice", F.greatest("first", F.col("slice") * length - reach).alias("low"),
+                           F.least("last", (F.col("slice") + 1) * length - HOUR_S + reach).alias("high"))
+    near = F.array_distinct(F.array(*[F.floor((F.col("hour") + d) / length) for d in (-reach, 0, reach)]))
+    known = own.unionByName(extra, True).withColumn("slice", F.explode(near))
+    dealt = known.unionByName(slices, True).repartition(tasks, "city", "slice")
+    listed = F.when(F.col("hour").isNull(), F.sequence("low", "high", F.lit(HOUR_S))).otherwise(F.array("hour"))
+    rows = dealt.select("city", "slice", F.col("low").isNotNull().alias("due"), F.explode(listed).alias("hour"), *MEASURES, *[f"landed_{m}" for m in MEASURES])
+    hours = rows.groupBy("city", "slice", "hour").agg(F.max("due").alias("due"), *[F.max(m).alias(m) for m in [*MEASURES, *[f"landed_{m}" for m in MEASURES]]])
     from_landed = [F.col(m).isNull() & F.col(f"landed_{m}").isNotNull() for m in MEASURES]
-    return hours.where("due").select("city", "hour", *[F.coalesce(m, f"landed_{m}").alias(m) for m in MEASURES], F.greatest(*from_landed).alias("landed"))
+    return hours.where("due").select("city", "slice", "hour", *[F.coalesce(m, f"landed_{m}").alias(m) for m in MEASURES], F.greatest(*from_landed).alias("landed"))
 
 
 def complete_hours(records: DataFrame, landed: DataFrame, max_gap_hours: int = MAX_GAP_HOURS) -> DataFrame:
@@ -52,11 +67,8 @@ def complete_hours(records: DataFrame, landed: DataFrame, max_gap_hours: int = M
     known to both neighbours, so each hour finds all values in reach within
     its own slice, and no task holds a farm's whole history.
     """
-    hours = known_hours(records, landed)
     reach, length = max_gap_hours * HOUR_S, max(SLICE_HOURS, max_gap_hours) * HOUR_S
-    home = F.floor(F.col("hour") / length)
-    near = F.array_distinct(F.array(F.floor((F.col("hour") - reach) / length), home, F.floor((F.col("hour") + reach) / length)))
-    rows = hours.select("*", home.alias("home"), F.explode(near).alias("slice"))
+    rows = known_hours(records, landed, reach, length)
     order = Window.partitionBy("city", "slice").orderBy("hour")
 
     def between(m: str) -> Column:
@@ -67,7 +79,7 @@ def complete_hours(records: DataFrame, landed: DataFrame, max_gap_hours: int = M
         return F.when(F.col(m).isNull() & (after["at"] - before["at"] <= reach), line)
 
     lines = {m: f"line_{m}" for m in INTERPOLATED}
-    rows = rows.withColumns({name: between(m) for m, name in lines.items()}).where(F.col("slice") == F.col("home"))
+    rows = rows.withColumns({name: between(m) for m, name in lines.items()}).where(F.floor(F.col("hour") / length) == F.col("slice"))
     values = [F.coalesce(m, lines[m]).alias(m) if m in lines else F.col(m) for m in MEASURES]
     filled = F.greatest("landed", *[F.col(name).isNotNull() for name in lines.values()])
     return rows.select("city", F.timestamp_seconds("hour").alias("hour_start"), *values, filled.alias("filled"))

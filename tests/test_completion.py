@@ -57,3 +57,15 @@ def test_equals_plain_loop_across_slices(spark):
         got = {(r.city, r.hour_start): tuple(None if r[m] is None else round(r[m], 6) for m in MEASURES) + (r.filled,) for r in rows}
         assert len(rows) == len(got) and got == by_plain_loop(records, landed, gap)
     assert complete_hours(tables[0].limit(0), tables[1]).count() == 0
+
+
+def test_a_long_history_is_listed_by_many_tasks(spark, monkeypatch):
+    from pyspark.sql import functions as F
+
+    from agrolens.operators import completion
+
+    monkeypatch.setattr(completion, "HOURS_PER_TASK", 2000)
+    schema = "city string, timestamp string, " + ", ".join(f"{m} double" for m in MEASURES)
+    records = spark.createDataFrame([("a", "2020-01-01T00:00", 1.0, 1.0, 1.0, 1.0), ("a", "2023-12-31T23:00", 1.0, 1.0, 1.0, 1.0)], schema)
+    hours = complete_hours(records, records.limit(0)).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in hours) == 1461 * 24 and max(r["count"] for r in hours) < 1461 * 24 / 3
