@@ -37,3 +37,11 @@ def test_last_run_covers_every_valid_pixel(spark, data_root):
     got = {r.city: r.n for r in ndvi_quantile_store(spark, data).groupBy("city").agg(F.max("pixels").alias("n")).collect()}
     want = {r.city: r.n for r in zonal_pixel_stats(spark, data).groupBy("city").agg(F.sum("valid_pixels").alias("n")).where("n > 0").collect()}
     assert got == want
+
+
+def test_a_run_stores_only_its_own_values(spark, out):
+    for run, values in (("01", range(5000)), ("02", [1])):
+        extend_quantiles(spark.createDataFrame([("a", float(v)) for v in values], "city string, ndvi double"), out, run)
+    stored = {r.run: r for r in spark.read.schema("city string, pixels bigint, sketch binary, run string").parquet(out).collect()}
+    assert stored["02"].pixels == 1 and len(stored["02"].sketch) < 100
+    assert {r.run: r.pixels for r in stored_quantiles(spark, out, NAMES).collect()} == {"01": 5000, "02": 5001}
