@@ -262,3 +262,9 @@ def test_wet_day_does_not_depend_on_summation_order(spark, out):
              "precipitation double"
     spark.createDataFrame(rows, schema).repartition(3).write.parquet(f"{out}/hourly_records.parquet")
     assert [r.wet_days for r in weather.weather_stress_days(spark, out).collect()] == [1]
+
+
+def test_pixels_are_made_distinct_before_they_are_repeated_per_farm(spark, data_root):
+    plan = _plan(vegetation.monthly_ndvi_by_city(spark, _dir(data_root, "sf0.001")))
+    keys = [line.split("functions=")[0] for line in plan.splitlines() if "Aggregate(keys=" in line and "b4#" in line.split("functions=")[0]]
+    assert keys and not any("city#" in k for k in keys)
