@@ -18,7 +18,7 @@ from agrolens.operators import imagery as im
 from agrolens.operators import vegetation as veg
 from agrolens.operators import weather as w
 from agrolens.operators.common import hot_key_parts, latest_by
-from agrolens.operators.spatial import clip_pixels
+from agrolens.operators.spatial import clip_pixels, distinct_pixels
 from agrolens.session import ensure_utc, shared_dir
 from agrolens.sources.schemas import TABLES
 from agrolens.streaming.batches import merged_view, read_batches, run_available, write_batch
@@ -175,7 +175,7 @@ def scene_ndvi_stream(spark: SparkSession, source: str, pixels: DataFrame, sites
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         kept = veg.matched_scenes(batch, sites).checkpoint()
-        stats = veg.zonal_stats(clip_pixels(pixels_of(pixels, kept), kept, hot=hot))
+        stats = veg.zonal_stats(clip_pixels(pixels_of(pixels, kept), kept, hot=hot, reduce=distinct_pixels), repeats=False)
         out = kept.join(stats, ["city", "scene_id"], "left").select(
             "city", "scene_id", format_day("acquired_at").alias("date"), "ndvi_mean",
             F.coalesce(F.col("valid_pixels"), F.lit(0)).cast("bigint").alias("pixel_count"),
