@@ -1,8 +1,9 @@
 """Frost and heat alerts per farm, kept up to date from the stream of current-conditions calls.
 
-The stream keeps state per farm and slice of time, some weeks long: the
-slice's readings. Whatever a micro-batch brings, late or not, only the slices
-it touches are cut into runs again, and each gets a new version in the result
+The stream keeps state per group of farms and slice of time, some weeks long:
+the slice's readings. A farm alone has few of them, and a state entry costs far
+more than a reading. Whatever a micro-batch brings, late or not, only the farms'
+slices it touches are cut into runs again, and each gets a new version in the result
 table. The view takes every slice's newest version and joins runs that go on
 from one slice into the next. No task sees a farm's whole history.
 """
@@ -27,11 +28,13 @@ FROST_BELOW_C, HEAT_ABOVE_C = 0.0, 30.0
 LATE_DAYS = 7
 # Length of a slice. Longer ones mean fewer state entries, shorter ones less to rewrite per reading.
 SLICE_DAYS = 28
+# Groups that farms are dealt into. Fewer mean fewer state entries, more mean smaller ones and more tasks at a time.
+FARM_GROUPS = 256
 DAY_S = 86_400
 
 SLICE_KEY = ["city", "slice", "late_reading_id"]
-HELD = ["reading_id", "dt", "temp_c", "delivery"]
-STATE = "reading_id array<bigint>, dt array<double>, temp_c array<double>, delivery array<string>"
+HELD = ["reading_id", "dt", "temp_c", "city", "delivery"]
+STATE = "reading_id array<bigint>, dt array<double>, temp_c array<double>, city array<string>, delivery array<string>"
 RUNS = ["kind", "first_reading_id", "started", "ended", "readings", "extreme_c"]
 SLICE = ("city string, slice bigint, late_reading_id bigint, kind array<string>, first_reading_id array<bigint>, started array<double>, "
          "ended array<double>, readings array<bigint>, extreme_c array<double>")
@@ -51,7 +54,8 @@ def cut_into_runs(readings: list[tuple[int, float, float]], frost_below: float,
 
 
 def temperature_alert_stream(spark: SparkSession, source: str, table: str, checkpoint: str, max_files: int | None = None,
-                             frost_below: float = FROST_BELOW_C, heat_above: float = HEAT_ABOVE_C, late_days: int = LATE_DAYS, slice_days: int = SLICE_DAYS) -> None:
+                             frost_below: float = FROST_BELOW_C, heat_above: float = HEAT_ABOVE_C, late_days: int = LATE_DAYS, slice_days: int = SLICE_DAYS,
+                             farm_groups: int = FARM_GROUPS) -> None:
     """Update the runs of every farm and slice that newly arrived calls observe.
 
     Accepted calls with a temperature count, each delivery once, under its
@@ -59,24 +63,30 @@ def temperature_alert_stream(spark: SparkSession, source: str, table: str, check
     can be due for it any more: a timer removes them `late_days` after the
     slice's end, by the time of the newest call less `late_days`. A reading
     that comes later still changes nothing; `late_alert_readings` lists it.
-    `slice_days` must stay the same for one checkpoint.
+    `slice_days` and `farm_groups` must stay the same for one checkpoint.
     """
     def update(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         if state.hasTimedOut:
             state.remove()
             return
-        city, at = key
-        closes, now = ((int(at) + 1) * slice_days + late_days) * DAY_S * 1000, state.getCurrentWatermarkMs()
+        at = int(key[1])
+        closes, now = ((at + 1) * slice_days + late_days) * DAY_S * 1000, state.getCurrentWatermarkMs()
         new = [row for f in frames for row in zip(*(f[c].tolist() for c in HELD))]
-        if not state.exists and closes <= now:
-            yield pd.DataFrame([(city, at, row[0], *[None] * len(RUNS)) for row in new], columns=[*SLICE_KEY, *RUNS])
+        if closes <= now:
+            if state.exists:
+                state.remove()
+            yield pd.DataFrame([(row[3], at, row[0], *[None] * len(RUNS)) for row in new], columns=[*SLICE_KEY, *RUNS])
             return
         # Of one delivery recorded more than once, the lowest id stays.
         held = {row[-1]: row for row in sorted([*new, *(zip(*state.get) if state.exists else ())], reverse=True)}
         state.update(tuple(map(list, zip(*held.values()))))
-        state.setTimeoutTimestamp(max(closes, now + 1))
-        runs = cut_into_runs([row[:3] for row in held.values()], frost_below, heat_above)
-        yield pd.DataFrame([(city, at, None, *map(list, zip(*runs)))], columns=[*SLICE_KEY, *RUNS])
+        state.setTimeoutTimestamp(closes)
+        touched = {row[3]: [] for row in new}
+        for row in held.values():
+            if row[3] in touched:
+                touched[row[3]].append(row[:3])
+        runs = ((city, cut_into_runs(readings, frost_below, heat_above)) for city, readings in touched.items())
+        yield pd.DataFrame([(city, at, None, *map(list, zip(*found))) for city, found in runs], columns=[*SLICE_KEY, *RUNS])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch.withColumn("version", F.lit(batch_id).cast("bigint")), table, batch_id)
@@ -84,7 +94,8 @@ def temperature_alert_stream(spark: SparkSession, source: str, table: str, check
     calls = read_arrivals(spark, source, "current_readings", max_files).withWatermark("requested_at", f"{late_days} days")
     calls = parse_readings(calls).where("accepted and temp_c is not null").withColumn("slice", F.floor(F.col("dt") / (slice_days * DAY_S)))
     delivery = F.md5(F.to_json(F.struct(*DELIVERY_KEY)))
-    slices = calls.select("city", "slice", "requested_at", "reading_id", "dt", "temp_c", delivery.alias("delivery")).groupBy("city", "slice")
+    slices = calls.select("city", "slice", "requested_at", "reading_id", "dt", "temp_c", delivery.alias("delivery"))
+    slices = slices.withColumn("farms", F.pmod(F.xxhash64("city"), F.lit(farm_groups))).groupBy("farms", "slice")
     run_available(slices.applyInPandasWithState(update, SLICE, STATE, "update", GroupStateTimeout.EventTimeTimeout), handle, checkpoint, "update")
 
 

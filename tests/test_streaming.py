@@ -150,3 +150,15 @@ def test_readings_after_the_last_date_are_listed_and_change_nothing(spark, tmp_p
         alerts.temperature_alert_stream(spark, f"{tmp_path}/source", f"{tmp_path}/table", f"{tmp_path}/checkpoint", slice_days=2)
     assert [r.reading_id for r in alerts.late_alert_readings(spark, f"{tmp_path}/table").collect()] == [3]
     assert sorted(r.first_reading_id for r in alerts.temperature_alert_view(spark, f"{tmp_path}/table").collect()) == [1, 2]
+
+
+def test_alert_state_does_not_grow_with_every_farm(spark, tmp_path):
+    """Many made-up farms with one reading each share state entries, and each still gets its own alert."""
+    asked = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    body = json.dumps({"dt": asked.timestamp(), "main": {"temp": -2}})
+    calls = [(i, f"farm {i}", 1.0, 1.0, asked, 200, None, body) for i in range(900)]
+    spark.createDataFrame(calls, TABLES["current_readings"]).write.parquet(f"{tmp_path}/source/0")
+    alerts.temperature_alert_stream(spark, f"{tmp_path}/source", f"{tmp_path}/table", f"{tmp_path}/checkpoint")
+    found = alerts.temperature_alert_view(spark, f"{tmp_path}/table").collect()
+    assert sorted((r.first_reading_id, r.city, r.readings) for r in found) == [(i, f"farm {i}", 1) for i in range(900)]
+    assert spark.read.format("statestore").load(f"{tmp_path}/checkpoint").count() <= alerts.FARM_GROUPS
