@@ -67,6 +67,16 @@ def test_partition_files_follow_the_data(spark, out):
     assert len(glob.glob(f"{out}/t/city=*/*.parquet")) == 5
 
 
+def test_many_small_partitions_are_written_by_several_tasks(spark, out):
+    rows = spark.range(0, 200, 1, 4).selectExpr("id", "cast(id AS string) AS city")
+    least = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+    before = spark.conf.get(least, None)
+    write_partitions(rows, f"{out}/t", ["city"])
+    files = glob.glob(f"{out}/t/city=*/part-*.parquet")
+    assert len(files) == 200 and len({f.rsplit("/", 1)[1].split("-")[1] for f in files}) > 1
+    assert spark.conf.get(least, None) == before
+
+
 def test_refreshed_records_keep_hours_no_landing_offers(spark, out):
     stored = spark.createDataFrame([("Farm", "2024-01-01T00:00", 7.0), ("Farm", "2023-01-01T00:00", 8.0), ("Farm", "2023-01-01T00:00", 8.0)],
                                    "city string, timestamp string, temperature double")
