@@ -62,6 +62,21 @@ def test_ndvi_series_increment_adds_only_missing_city_years(spark, data_root, ou
     assert before <= {f for f in os.listdir(table) if not f.startswith((".", "_"))}
 
 
+def test_new_ndvi_series_table_has_one_folder_per_run(spark, data_root, out):
+    d = _dir(data_root)
+    scenes, pixels, sites = (read_table(spark, d, t) for t in ("scenes", "pixels", "farm_sites"))
+    want = C.duck_rows(C.duck(d), sql.NDVI_SCENE_SERIES)
+    table = f"{out}/series"
+    vegetation.extend_ndvi_series(spark, scenes.where(F.year("acquired_at") == 2023), pixels, sites, table)
+    first = sorted(os.listdir(f"{table}/run=0"))
+    for _ in range(2):
+        assert C.spark_rows(vegetation.extend_ndvi_series(spark, scenes, pixels, sites, table)) == want
+        assert sorted(os.listdir(table)) == ["run=0", "run=1"]
+        # A run that stopped before its end lacks this mark and is done again.
+        os.remove(f"{table}/run=1/_SUCCESS")
+    assert sorted(os.listdir(f"{table}/run=0")) == first
+
+
 def test_json_records_rewrite_only_their_partition(spark, out):
     path = f"{out}/records"
     df = spark.createDataFrame([("A", "2023", 1.0), ("A", "2024", 2.0), ("B", "2024", 3.0)], "city string, year string, v double")
