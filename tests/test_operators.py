@@ -251,6 +251,19 @@ def test_hot_scenes_are_split_without_changing_results(spark, data_root):
     assert sorted(map(key, whole.collect())) == sorted(map(key, split.collect()))
 
 
+def test_a_task_clips_few_pixels_whatever_the_shuffle_partitions(spark):
+    scenes = spark.range(40).selectExpr(
+        "id as scene_id", "timestamp'2024-05-01 10:00:00' as acquired_at", "30.0D as min_lat", "30.01D as max_lat",
+        "-8.01D as min_lon", "-8.0D as max_lon", "5.0D as cloud_cover")
+    # One scene holds a third of all pixels.
+    pixels = spark.range(12000).selectExpr(
+        "if(id % 3 = 0, 0, id % 40) as scene_id", "30.0D + id * 1e-7 as lat", "-8.005D as lon", "1000.0D as b4", "3000.0D as b8")
+    sites = spark.createDataFrame([(0, "Farm", 30.0, -8.005)], "ordinal bigint, name string, lat double, lon double")
+    seen = veg.valid_pixel_ndvi(scenes, pixels, sites, rows_per_task=500)
+    per_task = [r["count"] for r in seen.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 12000 and max(per_task) <= 2000
+
+
 def test_cluster_settings_scale_with_input():
     from agrolens.session import cluster_settings
 
