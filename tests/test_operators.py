@@ -262,6 +262,10 @@ def test_a_task_clips_few_pixels_whatever_the_shuffle_partitions(spark):
     seen = veg.valid_pixel_ndvi(scenes, pixels, sites, rows_per_task=500)
     per_task = [r["count"] for r in seen.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(per_task) == 12000 and max(per_task) <= 2000
+    series = veg.ndvi_scene_series(scenes, pixels, sites, rows_per_task=500)
+    plan = series._jdf.queryExecution().toString()
+    assert plan.count(", 24), REPARTITION_BY_NUM") >= 2
+    assert series.agg(F.sum("pixel_count")).first()[0] == 12000
 
 
 def test_cluster_settings_scale_with_input():
